@@ -1,0 +1,20 @@
+"""Shared inputs of the jobs: current (merged) feed rows and typed tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from campaignlake.operators.sales import fact_sales
+from campaignlake.operators.versioning import merge_latest
+from campaignlake.sources import feeds as fd
+
+
+def current(spark: SparkSession, base_dir: str, feed: fd.Feed) -> DataFrame:
+    """The feed's current rows: every landing batch merged, newest version per key."""
+    return merge_latest(fd.read_landing(spark, base_dir, feed), feed.keys)
+
+
+def current_fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fact_sales(
+        current(spark, base_dir, fd.SALE_LINES), current(spark, base_dir, fd.CATALOG)
+    )
