@@ -181,10 +181,17 @@ def unit_price_ceiling(
         F.trim("codsap").alias("_item"),
         (F.col("realvtamncatalogo").cast("double") / F.col("realuuvendidas")).alias("v"),
     )
-    valued = lines.join(attrs, "_item").join(
-        F.broadcast(groups), ["desmarca", "descategoria", "destipo"], "left_semi"
-    )
     g = ["desmarca", "descategoria", "destipo"]
+    in_groups = None
+    for c in g:
+        term = F.col(f"v.{c}").eqNullSafe(F.col(f"g.{c}"))
+        in_groups = term if in_groups is None else in_groups & term
+    # Groups are bounded by brands x categories x types of one catalogue.
+    valued = (
+        lines.join(attrs, "_item")
+        .alias("v")
+        .join(F.broadcast(groups).alias("g"), in_groups, "left_semi")
+    )
     stats = [
         F.count(F.lit(1)).alias("lines"),
         (F.avg("v") + spread * F.stddev_pop("v")).alias("price_ceiling"),

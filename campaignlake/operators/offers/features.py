@@ -136,7 +136,7 @@ def repurchase_cycle(sales: DataFrame, offers: DataFrame) -> DataFrame:
     Single offers count distinct (campaign, order) pairs; bundles count lines.
     """
     per_product = sales.groupBy("codebelista", "cuc").agg(
-        F.countDistinct("aniocampana", "nrodocumento").alias("_orders"),
+        F.countDistinct(F.struct("aniocampana", "nrodocumento")).alias("_orders"),
         F.count(F.lit(1)).alias("_lines"),
         F.max(campaign_ordinal("aniocampana")).alias("_last"),
         F.min(campaign_ordinal("aniocampana")).alias("_first"),
