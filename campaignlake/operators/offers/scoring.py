@@ -112,3 +112,73 @@ def default_offer_score(lift: DataFrame, offers: DataFrame) -> DataFrame:
     z = standardize(z.withColumn("_sum", F.col("_zl") + F.col("_zp")), "_sum", "_z")
     scored = z.withColumn("score", sigmoid(F.col("_z")) * F.col("unidades"))
     return scored.groupBy("codtactica").agg(F.max("score").alias("probability"))
+
+
+def cannibalization_gap(features: DataFrame, group_cols: tuple[str, ...] = ("codregion", "codcomportamientorolling")) -> DataFrame:
+    """A second sales gap that is -1 (suppressed) where the offer would displace a
+    normal purchase: bought once and not yet due (repurchase gap <= 0), or bought
+    repeatedly with a rising trend. Bundles left at 0 take the group's mean
+    minimum sale."""
+    displaces = ((F.col("own_frequency") == 1) & (F.col("repurchase_gap") <= 0)) | (
+        (F.col("own_frequency") > 1) & (F.col("trend") > 0)
+    )
+    means = features.where(F.col("tipotactica") == "Bundle").groupBy(*group_cols, "codtactica").agg(
+        F.avg("min_sale").alias("_m_min")
+    )
+    rows = features.join(means, [*group_cols, "codtactica"], "left")
+    base = F.when(F.col("tipotactica") == "Bundle", F.col("average")).otherwise(F.col("sales_gap"))
+    base = F.when(
+        (F.col("tipotactica") == "Bundle") & (base == 0) & F.col("_m_min").isNotNull(), F.col("_m_min")
+    ).otherwise(base)
+    return rows.withColumn(
+        "cannibalization_gap", F.when(displaces, F.lit(-1.0)).otherwise(base).cast("double")
+    ).drop("_m_min")
+
+
+def opportunity_score(features: DataFrame, cannibalization: bool = True) -> DataFrame:
+    """Score each (seller, offer) of a run.
+
+    Over rows with a non-negative sales gap: z(frequency) - z(recency) + z(gap)
+    - z(price gap) + z(trigger), where gap is the plain or the cannibalization
+    gap (its -1 values included); that sum is standardized again over rows
+    whose chosen gap is non-negative. score = sigmoid(z); probability =
+    sigmoid(min(z x units, 700)). Suppressed rows stay, with 0.
+    """
+    gap = "cannibalization_gap" if cannibalization else "sales_gap"
+    inside = F.col("sales_gap") >= 0
+    z = features
+    for col, out in (("frequency", "_zf"), ("recency", "_zr"), (gap, "_zg"), ("price_gap", "_zp"), ("trigger_rate", "_zt")):
+        z = standardize(z, col, out, where=inside)
+    z = z.withColumn("_sum", F.col("_zf") - F.col("_zr") + F.col("_zg") - F.col("_zp") + F.col("_zt"))
+    chosen = F.col(gap) >= 0
+    z = standardize(z, "_sum", "_z", where=chosen)
+    keep = F.coalesce(chosen, F.lit(False))
+    return z.select(
+        *features.columns,
+        F.when(keep, sigmoid(F.col("_z"))).otherwise(0.0).alias("score"),
+        F.when(keep, sigmoid(F.least(F.col("_z") * F.col("unidades"), F.lit(700.0)))).otherwise(0.0).alias("probability"),
+    )
+
+
+def new_seller_score(
+    cohort: DataFrame, offers: DataFrame, lift: DataFrame, recent_frequency: DataFrame
+) -> DataFrame:
+    """Score new sellers per offer: sigmoid(z(z(lift) - z(own frequency)) + z(price)) x units.
+
+    Price is standardized over the run's offer rows, the rest over the seller x
+    offer grid; a bundle takes the best of its products.
+    """
+    priced = offers.select("codtactica", "cuc", "unidades", F.col("preciooferta").cast("double").alias("price"))
+    priced = standardize(priced, "price", "_zp")
+    grid = (
+        cohort.select("codebelista")
+        .crossJoin(F.broadcast(priced))
+        .join(F.broadcast(lift.select("codtactica", "cuc", "lift")), ["codtactica", "cuc"], "left")
+        .join(recent_frequency, ["codebelista", "cuc"], "left")
+        .fillna({"lift": 0.0, "own_frequency": 0})
+    )
+    z = standardize(grid, "lift", "_zl", small_groups=True)
+    z = standardize(z, "own_frequency", "_zo", small_groups=True)
+    z = standardize(z.withColumn("_d", F.col("_zl") - F.col("_zo")), "_d", "_zd")
+    scored = z.withColumn("probability", sigmoid(F.col("_zd") + F.col("_zp")) * F.col("unidades"))
+    return scored.groupBy("codebelista", "codtactica").agg(F.max("probability").alias("probability"))

@@ -230,16 +230,14 @@ def fact_seller_status(
 ) -> DataFrame:
     """The seller-by-campaign status fact.
 
-    Status rows take their corporate status through the crosswalk (unmapped
+    Status rows take their corporate status from the status table (unmapped
     statuses stay, retired and registered sellers drop), then the invoice,
     category, lever and login flags of the same seller and campaign. Flags of
     sellers without invoices or lines stay NULL; logins default to 0.
     """
-    cross = status_crosswalk(current_status_codes).select(
-        "pt_country",
-        F.col("codstatus_sicc").alias("codstatus"),
-        F.col("codstatuscorp"),
-        F.col("desstatuscorp"),
+    # Status snapshots carry the local status code, the key of the status table.
+    cross = current_status_codes.select(
+        "pt_country", "codstatus", "codstatuscorp", "desstatuscorp"
     )
     status = current_status.join(cross, ["pt_country", "codstatus"], "left").where(
         ~F.coalesce(F.col("desstatuscorp").isin(*DROPPED_CORPORATE_STATUSES), F.lit(False))
