@@ -14,17 +14,15 @@ from pyspark.sql import functions as F
 
 from campaignlake.jobs.common import current, current_fact_sales
 from campaignlake.operators import dimensions as dims
-from campaignlake.operators.offers import allocation, cohorts, features, runs, scoring
+from campaignlake.operators.offers import allocation, cohorts, features, peers, runs, scoring
 from campaignlake.operators.sales import typed_sale_lines
+from campaignlake.plans import allocate
+from campaignlake.plans.run import CEILING_BRANDS, CEILING_CATEGORIES, recommend
+from campaignlake.plans.recommend import EstablishedScoring, NewSellerScoring, RunTables
 from campaignlake.sources import feeds as fd
 
 ESTABLISHED_RUN = runs.Run("PE", "202317", "202318", "E", "OPT")
 NEW_SELLER_RUN = runs.Run("PE", "202317", "202318", "N", "OPT")
-# Brands and categories the unit price ceiling is computed for.
-CEILING_BRANDS = ("AURELIA", "BRISENA", "CORALYN")
-CEILING_CATEGORIES = (
-    "FRAGANCIAS", "MAQUILLAJE", "CUIDADO PERSONAL", "TRATAMIENTO FACIAL", "TRATAMIENTO CORPORAL",
-)
 
 
 def offer_params(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,3 +188,114 @@ def unit_price_ceiling(spark: SparkSession, base_dir: str) -> DataFrame:
         CEILING_BRANDS,
         CEILING_CATEGORIES,
     )
+
+
+# Full-chain jobs: features, scores and allocations of the standard runs.
+
+DAILY_RUN = runs.Run("PE", "202317", "202318", "E", "ODD")
+FINAL_OFFER_RUN = runs.Run("PE", "202317", "202318", "E", "OF")
+SHOWROOM_RUN = runs.Run("PE", "202317", "202318", "E", "SR", load=0)
+
+
+def _established(spark: SparkSession, base_dir: str, run: runs.Run = ESTABLISHED_RUN) -> EstablishedScoring:
+    return EstablishedScoring(RunTables.from_landing(spark, base_dir), run)
+
+
+def feature_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _established(spark, base_dir).grid
+
+
+def peer_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _established(spark, base_dir).benchmarks
+
+
+def peer_impute(spark: SparkSession, base_dir: str) -> DataFrame:
+    e = _established(spark, base_dir)
+    return peers.peer_impute(e.grid, e.benchmarks)
+
+
+def sales_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _established(spark, base_dir).singles
+
+
+def bundle_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return peers.bundle_rollup(_established(spark, base_dir).grid)
+
+
+def bundle_peer_impute(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _established(spark, base_dir).bundles
+
+
+def offer_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _established(spark, base_dir).offer_features
+
+
+def gift_adjustment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _established(spark, base_dir).adjusted
+
+
+def cannibalization_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _established(spark, base_dir).cannibalized
+
+
+def opportunity_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _established(spark, base_dir).scores
+
+
+def new_seller_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return NewSellerScoring(RunTables.from_landing(spark, base_dir), NEW_SELLER_RUN).scores
+
+
+def personalized_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    e = _established(spark, base_dir)
+    return allocate.personalized(e.tables, e.run, e.scores)
+
+
+def forced_slots(spark: SparkSession, base_dir: str) -> DataFrame:
+    e = _established(spark, base_dir)
+    return allocate.forced_and_free(e.tables, e.run, e.scores)[0]
+
+
+def free_slots(spark: SparkSession, base_dir: str) -> DataFrame:
+    e = _established(spark, base_dir)
+    return allocate.forced_and_free(e.tables, e.run, e.scores)[1]
+
+
+def default_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    n = NewSellerScoring(RunTables.from_landing(spark, base_dir), NEW_SELLER_RUN)
+    return allocate.default_list(n.tables, n.run, n.default_scores)
+
+
+def final_offer_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    e = _established(spark, base_dir)
+    return allocate.final_offer_split(e.tables, e.run, e.scores)
+
+
+def final_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    e = _established(spark, base_dir, FINAL_OFFER_RUN)
+    return allocate.final_offers(e.tables, e.run, e.scores, unit_price_ceiling(spark, base_dir))
+
+
+def showroom_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    e = _established(spark, base_dir, SHOWROOM_RUN)
+    return allocate.showroom(e.tables, e.run, e.scores)
+
+
+def demand_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    e = _established(spark, base_dir, SHOWROOM_RUN)
+    return allocate.demand_estimate(e.tables, e.run, allocate.showroom(e.tables, e.run, e.scores))
+
+
+def offer_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return allocate.offer_catalog(RunTables.from_landing(spark, base_dir), ESTABLISHED_RUN)
+
+
+def offer_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    e = _established(spark, base_dir)
+    return allocate.offer_feed(e.tables, e.run, allocate.personalized(e.tables, e.run, e.scores))
+
+
+def recommend_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole established OPT run: checks, cohort, features, scores, slots, feed."""
+    tables = RunTables.from_landing(spark, base_dir)
+    return recommend(tables, ESTABLISHED_RUN)

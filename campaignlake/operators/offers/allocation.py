@@ -201,3 +201,212 @@ def unit_price_ceiling(
         F.lit(None).cast("string").alias("codebelista"), *g, "lines", "price_ceiling"
     )
     return per_seller.unionByName(fallback)
+
+
+def product_pairs(current_items: DataFrame) -> DataFrame:
+    """(cuc, pair): each product's brand-category pair, upper-cased and trimmed.
+
+    A product takes the greatest brand and category over its items.
+    """
+    return (
+        current_items.groupBy(F.trim("cuc").alias("cuc"))
+        .agg(F.max("desmarca").alias("_brand"), F.max("descategoria").alias("_category"))
+        .select("cuc", _pair("_brand", "_category").alias("pair"))
+    )
+
+
+def _pair(brand: str, category: str):
+    return F.concat_ws("|", F.upper(F.trim(brand)), F.upper(F.trim(category)))
+
+
+def rule_pairs(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(forced slots: one row with a sorted array of (slot, pairs)), (barred pairs)."""
+    forced = (
+        rules.where(F.col("tipoforzado") == 1)
+        .groupBy("vinculoespacio")
+        .agg(F.array_distinct(F.collect_list(_pair("marca", "categoria"))).alias("pairs"))
+        .agg(F.sort_array(F.collect_list(F.struct(F.col("vinculoespacio").alias("slot"), "pairs"))).alias("slots"))
+    )
+    barred = rules.where(F.col("tipoforzado") == 0).select(_pair("marca", "categoria").alias("pair")).distinct()
+    return forced, barred
+
+
+_FORCED_STEP = (
+    "CASE WHEN try_element_at(filter(cands, c -> NOT array_contains(transform(acc, x -> x.offer), c.offer) "
+    "AND arrays_overlap(c.pairs, s.pairs)), 1) IS NULL THEN acc "
+    "ELSE concat(acc, array(named_struct('offer', try_element_at(filter(cands, c -> NOT array_contains("
+    "transform(acc, x -> x.offer), c.offer) AND arrays_overlap(c.pairs, s.pairs)), 1).offer, "
+    "'slot', s.slot, 'probability', try_element_at(filter(cands, c -> NOT array_contains("
+    "transform(acc, x -> x.offer), c.offer) AND arrays_overlap(c.pairs, s.pairs)), 1).probability))) END"
+)
+
+
+def forced_slots(candidates: DataFrame, offer_pairs: DataFrame, forced: DataFrame) -> DataFrame:
+    """Fill each forced slot in order with the best unpicked offer having a product
+    of one of the slot's brand-category pairs.
+
+    ``candidates``: (codebelista, codtactica, probability), non-zero and not top.
+    ``offer_pairs``: (codtactica, pair) of the run. ``forced``: one row of slots.
+    Returns (codebelista, codtactica, slot, probability).
+    """
+    pairs = offer_pairs.groupBy("codtactica").agg(F.collect_set("pair").alias("pairs"))
+    per_seller = (
+        candidates.join(F.broadcast(pairs), "codtactica")
+        .groupBy("codebelista")
+        .agg(
+            F.sort_array(
+                F.collect_list(
+                    F.struct(
+                        (-F.col("probability")).alias("neg"),
+                        F.col("codtactica").alias("offer"),
+                        "probability",
+                        "pairs",
+                    )
+                )
+            ).alias("cands")
+        )
+        .crossJoin(F.broadcast(forced))
+    )
+    empty = "CAST(array() AS array<struct<offer:string,slot:int,probability:double>>)"
+    picked = per_seller.select(
+        "codebelista", F.expr(f"aggregate(slots, {empty}, (acc, s) -> {_FORCED_STEP})").alias("p")
+    )
+    return picked.select("codebelista", F.explode("p").alias("x")).select(
+        "codebelista",
+        F.col("x.offer").alias("codtactica"),
+        F.col("x.slot").alias("slot"),
+        F.col("x.probability").alias("probability"),
+    )
+
+
+def _free_step(total_minus_top: int, free: int) -> str:
+    available = (
+        "filter(rows, c -> NOT exists(acc.picked, p -> p.offer = c.offer AND p.product = c.product) "
+        "AND NOT exists(acc.blocked, b -> b.product = c.product AND b.owner != c.offer))"
+    )
+    best = f"try_element_at({available}, 1)"
+    offers = "size(array_distinct(transform(acc.picked, p -> p.offer)))"
+    allowed = (
+        f"(r <= {free} OR ((forced_count + {offers}) > 0 AND (forced_count + {offers}) < {total_minus_top}))"
+    )
+    return (
+        f"CASE WHEN NOT {allowed} OR {best} IS NULL THEN acc ELSE named_struct("
+        f"'picked', concat(acc.picked, array(named_struct('offer', {best}.offer, 'product', {best}.product, "
+        f"'probability', {best}.probability))), "
+        f"'blocked', concat(acc.blocked, array(named_struct('product', {best}.product, 'owner', {best}.offer)))) END"
+    )
+
+
+def free_slots(
+    candidates: DataFrame,
+    offer_products: DataFrame,
+    offer_pairs: DataFrame,
+    barred: DataFrame,
+    forced_picks: DataFrame,
+    total: int,
+    top: int,
+    forced: int,
+    free: int,
+    fill: bool = True,
+) -> DataFrame:
+    """Fill free slots round by round with the best (offer, product) row.
+
+    Barred pairs' rows are removed first. Each round picks the best remaining
+    row and removes the unpicked rows of other offers holding its product, so
+    a k-product bundle can take k rounds. With ``fill``, up to ``forced`` more
+    rounds serve sellers with at least one forced or free pick but fewer than
+    total - top offers. Returns (codebelista, codtactica, probability).
+    """
+    rows = (
+        candidates.join(forced_picks.select("codebelista", "codtactica"), ["codebelista", "codtactica"], "left_anti")
+        .join(F.broadcast(offer_products.select("codtactica", "cuc")), "codtactica")
+        .join(F.broadcast(offer_pairs.select("cuc", "pair").distinct()), "cuc", "left")
+        .join(F.broadcast(barred), "pair", "left_anti")
+    )
+    counts = forced_picks.groupBy("codebelista").agg(F.count(F.lit(1)).alias("forced_count"))
+    per_seller = (
+        rows.groupBy("codebelista")
+        .agg(
+            F.sort_array(
+                F.collect_list(
+                    F.struct(
+                        (-F.col("probability")).alias("neg"),
+                        F.col("codtactica").alias("offer"),
+                        F.col("cuc").alias("product"),
+                        "probability",
+                    )
+                )
+            ).alias("rows")
+        )
+        .join(counts, "codebelista", "left")
+        .fillna({"forced_count": 0})
+    )
+    rounds = free + (forced if fill else 0)
+    if rounds <= 0:
+        return candidates.limit(0).select("codebelista", "codtactica", "probability")
+    init = (
+        "named_struct('picked', CAST(array() AS array<struct<offer:string,product:string,probability:double>>), "
+        "'blocked', CAST(array() AS array<struct<product:string,owner:string>>))"
+    )
+    folded = per_seller.select(
+        "codebelista",
+        F.expr(
+            f"aggregate(sequence(1, {rounds}), {init}, (acc, r) -> {_free_step(total - top, free)})"
+        ).alias("state"),
+    )
+    return (
+        folded.select("codebelista", F.explode("state.picked").alias("x"))
+        .select("codebelista", F.col("x.offer").alias("codtactica"), F.col("x.probability").alias("probability"))
+        .distinct()
+    )
+
+
+def personalized_offers(
+    scores: DataFrame,
+    offer_products: DataFrame,
+    top_offers: DataFrame,
+    product_pair: DataFrame,
+    forced: DataFrame,
+    barred: DataFrame,
+    total: int,
+    top: int,
+    n_forced: int,
+    free: int,
+    resolve: bool = True,
+    fill: bool = True,
+) -> DataFrame:
+    """A seller's offer list: top, then free, then forced slots, numbered by
+    probability within each. Returns (codebelista, codtactica, slot_type, position, probability).
+
+    ``offer_products``: the run's (codtactica, cuc); ``top_offers``: offers
+    flagged top; ``product_pair``: (cuc, pair) from :func:`product_pairs`;
+    ``forced`` and ``barred`` from :func:`rule_pairs`.
+    """
+    prod_pairs = product_pair.join(
+        F.broadcast(offer_products.select("cuc").distinct()), "cuc", "left_semi"
+    )
+    offer_pairs = offer_products.select("codtactica", "cuc").join(prod_pairs, "cuc").select(
+        "codtactica", "pair"
+    )
+    cands = scores.where(F.col("probability") != 0).select("codebelista", "codtactica", "probability")
+    if resolve:
+        kept = resolve_overlaps(cands.withColumnRenamed("probability", "score"), offer_products)
+        cands = cands.join(kept, ["codebelista", "codtactica"], "left_semi")
+    # Top, forced and free slots all read the candidates: materialize them once.
+    cands = cands.checkpoint(eager=True)
+    tops = top_slots(cands.withColumnRenamed("probability", "score"), top_offers, top)
+    tops = tops.join(cands, ["codebelista", "codtactica"]).select(
+        "codebelista", "codtactica", "probability", F.lit("top").alias("slot_type"), F.lit(1).alias("_block")
+    )
+    rest = cands.join(F.broadcast(top_offers.select("codtactica").distinct()), "codtactica", "left_anti")
+    forced_picks = forced_slots(rest, offer_pairs, forced)
+    frees = free_slots(rest, offer_products, prod_pairs, barred, forced_picks, total, top,
+                       n_forced, free, fill)
+    picks = (
+        tops.unionByName(frees.select("codebelista", "codtactica", "probability",
+                                      F.lit("free").alias("slot_type"), F.lit(2).alias("_block")))
+        .unionByName(forced_picks.select("codebelista", "codtactica", "probability",
+                                         F.lit("forced").alias("slot_type"), F.lit(3).alias("_block")))
+    )
+    w = Window.partitionBy("codebelista").orderBy("_block", F.col("probability").desc(), "codtactica")
+    return picks.withColumn("position", F.row_number().over(w)).drop("_block")

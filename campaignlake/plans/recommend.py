@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from campaignlake.functions.calendar import shift_label
 from campaignlake.operators import dimensions as dims
 from campaignlake.operators.offers import cohorts, features, peers, runs, scoring
-from campaignlake.operators.sales import typed_sale_lines
+from campaignlake.operators.sales import fact_sales, typed_sale_lines
 from campaignlake.operators.versioning import merge_latest
 from campaignlake.sources import feeds as fd
 
@@ -39,24 +39,27 @@ class RunTables:
     status_codes: DataFrame
     params: DataFrame
     rules: DataFrame
+    fact: DataFrame
 
     @classmethod
     def from_landing(cls, spark: SparkSession, base_dir: str) -> RunTables:
         def cur(feed: fd.Feed) -> DataFrame:
             return merge_latest(fd.read_landing(spark, base_dir, feed), feed.keys)
 
+        raw_lines, raw_catalog = cur(fd.SALE_LINES), cur(fd.CATALOG)
         return cls(
-            lines=typed_sale_lines(cur(fd.SALE_LINES)),
+            lines=typed_sale_lines(raw_lines),
             sellers=cur(fd.SELLERS),
             status=cur(fd.SELLER_STATUS),
             offer_types=cur(fd.OFFER_TYPES),
             territories=cur(fd.TERRITORIES),
             items=cur(fd.PRODUCTS),
-            catalog=dims.dim_catalog(cur(fd.CATALOG)),
+            catalog=dims.dim_catalog(raw_catalog),
             invoices=cur(fd.INVOICES),
             status_codes=cur(fd.STATUS_CODES),
             params=fd.read_table(spark, base_dir, "offer_params"),
             rules=fd.read_table(spark, base_dir, "slot_rules"),
+            fact=fact_sales(raw_lines, raw_catalog),
         )
 
 
@@ -150,6 +153,7 @@ class EstablishedScoring:
 
     @cached_property
     def adjusted(self) -> DataFrame:
+        """Offer features after the gift adjustment."""
         t = self.tables
         gifts = (
             runs.run_rows(t.params, self.run)
@@ -157,12 +161,15 @@ class EstablishedScoring:
             .select("codtactica", F.trim("codcuc").alias("cuc"), "unidades")
         )
         share = peers.free_line_share(t.lines, t.offer_types, self.ordering, self.country, self.run.last_closed)
-        adjusted = peers.gift_adjustment(self.offer_features, gifts, self.catalog, t.items, share)
-        return scoring.cannibalization_gap(adjusted).checkpoint(eager=True)
+        return peers.gift_adjustment(self.offer_features, gifts, self.catalog, t.items, share)
+
+    @cached_property
+    def cannibalized(self) -> DataFrame:
+        return scoring.cannibalization_gap(self.adjusted).checkpoint(eager=True)
 
     @cached_property
     def scores(self) -> DataFrame:
-        return scoring.opportunity_score(self.adjusted, self.cannibalization)
+        return scoring.opportunity_score(self.cannibalized, self.cannibalization).checkpoint(eager=True)
 
 
 @dataclass
@@ -221,7 +228,9 @@ class NewSellerScoring:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return scoring.new_seller_score(self.cohort, self.offers, self.lift, self.recent_frequency)
+        return scoring.new_seller_score(
+            self.cohort, self.offers, self.lift, self.recent_frequency
+        ).checkpoint(eager=True)
 
     @cached_property
     def default_scores(self) -> DataFrame:
