@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campaignlake.jobs.common import current, current_fact_sales
 from campaignlake.operators import dimensions as dims
 from campaignlake.operators import sales
 from campaignlake.operators import seller_facts as sf
+from campaignlake.plans import ingest
+from campaignlake.plans import warehouse as wh
 from campaignlake.sources import feeds as fd
+from campaignlake.sources import lake
 
 # The clock of the standard warehouse build (ages are computed against it).
 AS_OF = dt.datetime(2024, 1, 15)
@@ -115,3 +119,45 @@ def dim_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return dims.dim_segment(current(spark, base_dir, fd.SELLER_STATUS))
+
+
+def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the feeds in two rounds (batches before and from 2023-07-01), build the
+    warehouse after the first and refresh it incrementally after the second;
+    return the sales fact as the refresh left it."""
+    root = lake.scratch_dir(spark, "warehouse-refresh")
+    stamp = (
+        F.col("pt_year").try_cast("int") * 10000
+        + F.col("pt_month").try_cast("int") * 100
+        + F.col("pt_day").try_cast("int")
+    )
+    old = stamp < F.lit(20230701)
+    landing = {f.name: fd.read_landing(spark, base_dir, f) for f in fd.FEEDS.values()}
+
+    def load(cond) -> dict[str, list[str]]:
+        touched = {}
+        for name, feed in fd.FEEDS.items():
+            rows = landing[name].where(cond)
+            if ingest.merge_into_work(spark, rows, feed, f"{root}/work/{name}"):
+                touched[name] = (
+                    [r[0] for r in rows.select(feed.campaign_column).distinct().collect() if r[0] is not None]
+                    if feed.campaign_column else []
+                )
+        return touched
+
+    def work() -> dict[str, DataFrame]:
+        out = {}
+        for name in fd.FEEDS:
+            schema = ingest.text_schema(landing[name].columns)
+            table = lake.read_table_or_none(spark, f"{root}/work/{name}", schema)
+            out[name] = (table if table is not None else spark.createDataFrame([], schema)).select(
+                *landing[name].columns
+            )
+        return out
+
+    load(old)
+    wh.refresh(spark, work(), f"{root}/warehouse", AS_OF)
+    touched = load(~old)
+    wh.refresh(spark, work(), f"{root}/warehouse", AS_OF, touched)
+    schema = current_fact_sales(spark, base_dir).schema
+    return lake.read_table_or_none(spark, f"{root}/warehouse/fact_sales", schema).select(*schema.names)
