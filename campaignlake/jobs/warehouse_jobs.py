@@ -161,3 +161,14 @@ def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     wh.refresh(spark, work(), f"{root}/warehouse", AS_OF, touched)
     schema = current_fact_sales(spark, base_dir).schema
     return lake.read_table_or_none(spark, f"{root}/warehouse/fact_sales", schema).select(*schema.names)
+
+
+def seed_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the category and brand seed tables once (a second write is ignored);
+    return the brand table as stored."""
+    root = lake.scratch_dir(spark, "seed")
+    brands = dims.dim_brand(current(spark, base_dir, fd.PRODUCTS))
+    for _ in range(2):
+        dims.write_once(dims.dim_category(spark), f"{root}/dim_category")
+        dims.write_once(brands, f"{root}/dim_brand")
+    return spark.read.parquet(f"{root}/dim_brand")

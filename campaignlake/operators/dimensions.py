@@ -103,3 +103,31 @@ def campaign_calendar(labels: DataFrame, last_closed: str, periods: int = 18) ->
 def seed_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A fixed seed dimension (categories, brands) from rows given by the caller."""
     return spark.createDataFrame(rows, schema)
+
+
+# Product classes the warehouse names as categories: class code -> label.
+CATEGORY_CLASSES = (
+    ("11", "FRAGANCIAS"),
+    ("12", "MAQUILLAJE"),
+    ("13", "CUIDADO PERSONAL"),
+    ("14", "TRATAMIENTO FACIAL"),
+    ("15", "TRATAMIENTO CORPORAL"),
+)
+
+
+def dim_brand(current_items: DataFrame) -> DataFrame:
+    """Brand codes and names as the item master carries them (one name per code)."""
+    return (
+        current_items.where(F.col("codmarca").isNotNull())
+        .groupBy(F.trim("codmarca").alias("codmarca"))
+        .agg(F.max(F.trim("desmarca")).alias("desmarca"))
+    )
+
+
+def dim_category(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(list(CATEGORY_CLASSES), "codcategoria string, descategoria string")
+
+
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a seed table only when nothing is at ``path`` yet."""
+    rows.coalesce(1).write.mode("ignore").parquet(path)
