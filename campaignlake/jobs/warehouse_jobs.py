@@ -135,15 +135,8 @@ def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     landing = {f.name: fd.read_landing(spark, base_dir, f) for f in fd.FEEDS.values()}
 
     def load(cond) -> dict[str, list[str]]:
-        touched = {}
-        for name, feed in fd.FEEDS.items():
-            rows = landing[name].where(cond)
-            if ingest.merge_into_work(spark, rows, feed, f"{root}/work/{name}"):
-                touched[name] = (
-                    [r[0] for r in rows.select(feed.campaign_column).distinct().collect() if r[0] is not None]
-                    if feed.campaign_column else []
-                )
-        return touched
+        loads = {name: rows.where(cond) for name, rows in landing.items()}
+        return ingest.ingest_system(spark, loads, fd.FEEDS, f"{root}/work", f"{root}/ledger")
 
     def work() -> dict[str, DataFrame]:
         out = {}

@@ -51,28 +51,23 @@ def merge_into_work(
     """
     if gate and feed.gated:
         rows = gated_rows(rows, feed.campaign_column or "aniocampana")
-    rows = rows.persist()
-    try:
-        if rows.isEmpty():
-            return 0
-        schema = text_schema(rows.columns)
-        current = lake.read_table_or_none(spark, work_path, schema)
-        if not feed.partitions:
-            merged = rows if current is None else current.unionByName(rows)
-            lake.replace_table(merge_latest(merged, feed.keys), work_path)
-            return 1
-        touched = [
-            tuple(r) for r in rows.select(*feed.partitions).distinct().collect()
-        ]
-        merged = rows
-        if current is not None:
-            merged = _touched_filter(current, touched, feed.partitions).unionByName(rows)
-        lake.overwrite_partitions(
-            merge_latest(merged, feed.keys), work_path, feed.partitions
-        )
-        return len(touched)
-    finally:
-        rows.unpersist()
+    # No caching of the load: the emptiness probe and the partition list read
+    # only what they need (a limit, two partition columns), which costs less
+    # than keeping a large backfill in executor storage.
+    if rows.isEmpty():
+        return 0
+    schema = text_schema(rows.columns)
+    current = lake.read_table_or_none(spark, work_path, schema)
+    if not feed.partitions:
+        merged = rows if current is None else current.unionByName(rows)
+        lake.replace_table(merge_latest(merged, feed.keys), work_path)
+        return 1
+    touched = [tuple(r) for r in rows.select(*feed.partitions).distinct().collect()]
+    merged = rows
+    if current is not None:
+        merged = _touched_filter(current, touched, feed.partitions).unionByName(rows)
+    lake.overwrite_partitions(merge_latest(merged, feed.keys), work_path, feed.partitions)
+    return len(touched)
 
 
 def record_loads(
@@ -93,22 +88,48 @@ def record_loads(
 def append_new_batches(
     spark: SparkSession, rows: DataFrame, history_path: str,
     partitions: tuple[str, ...] = (),
-) -> int:
+) -> None:
     """Append raw rows unchanged, each batch stamp once.
 
-    Stamps already in the history are skipped, so a rerun after a stop does
-    not double them. Returns the number of rows appended.
+    Stamps already in the history are skipped (an anti join on the stamp), so
+    a rerun after a stop does not double them.
     """
     current = lake.read_table_or_none(spark, history_path, text_schema(rows.columns))
     new = rows
     if current is not None:
         seen = current.select(*BATCH_COLUMNS).distinct()
         new = rows.join(seen, list(BATCH_COLUMNS), "left_anti")
-    new = new.persist()
-    try:
-        n = new.count()
-        if n:
-            lake.append(new.select(*rows.columns), history_path, partitions)
-        return n
-    finally:
-        new.unpersist()
+    lake.append(new.select(*rows.columns), history_path, partitions)
+
+
+def ingest_system(
+    spark: SparkSession,
+    loads: dict[str, DataFrame],
+    feeds: dict[str, Feed],
+    work_dir: str,
+    ledger_path: str | None = None,
+    gate: bool = False,
+) -> dict[str, list[str]]:
+    """Merge one load of every feed of a source system into its work table.
+
+    ``loads`` maps feed name -> the load's landing rows. Feeds with an empty
+    load (or a load the gate skips) are left alone. Returns, per touched feed,
+    the campaigns its load carried (empty for feeds without a campaign
+    column): the refresh scope of the warehouse. With ``ledger_path``, the
+    campaigns are also appended to the ledger once per batch.
+    """
+    touched: dict[str, list[str]] = {}
+    for name, rows in loads.items():
+        feed = feeds[name]
+        if not merge_into_work(spark, rows, feed, f"{work_dir}/{name}", gate=gate):
+            continue
+        if feed.campaign_column:
+            values = rows.select(feed.campaign_column).distinct().collect()
+            touched[name] = sorted(r[0] for r in values if r[0] is not None)
+        else:
+            touched[name] = []
+    if ledger_path is not None:
+        campaign_loads = {n: r for n, r in loads.items() if feeds[n].campaign_column and n in touched}
+        if campaign_loads:
+            record_loads(spark, campaign_loads, ledger_path)
+    return touched
