@@ -70,6 +70,24 @@ def seller_cohorts(
     members = new.select(*key, F.lit("N").alias("cohort")).unionByName(
         established.select(*key, F.lit("E").alias("cohort"))
     )
+    return with_attributes(members, current_sellers, current_status, current_territories, p)
+
+
+def with_attributes(
+    members: DataFrame,
+    current_sellers: DataFrame,
+    current_status: DataFrame,
+    current_territories: DataFrame,
+    last_closed: str,
+) -> DataFrame:
+    """Cohort members with region, zone, segment and tenure at P.
+
+    Members need to be current sellers with a status row at P whose territory
+    has a geography row at P; others drop.
+    """
+    p = last_closed
+    key = ["pt_country", "codebelista"]
+    sellers = current_sellers.select(*key, "aniocampanaingreso")
     at_p = current_status.where(F.col("aniocampana") == p).select(
         *key, "codterritorio", "codcomportamientorolling"
     )
@@ -94,6 +112,28 @@ def seller_cohorts(
     )
 
 
+def profile_cohort(
+    profiles: DataFrame,
+    current_sellers: DataFrame,
+    current_status: DataFrame,
+    current_territories: DataFrame,
+    last_closed: str,
+    profile: int,
+) -> DataFrame:
+    """Sellers holding external profile ``profile`` at P, all treated as established.
+
+    ``profiles``: (pt_country, aniocampana, codebelista, perfil) as the profile
+    model writes it.
+    """
+    members = (
+        profiles.where((F.col("aniocampana") == last_closed) & (F.col("perfil") == profile))
+        .select("pt_country", "codebelista")
+        .distinct()
+        .withColumn("cohort", F.lit("E"))
+    )
+    return with_attributes(members, current_sellers, current_status, current_territories, last_closed)
+
+
 def qualifying_sales(
     typed_lines: DataFrame,
     cohort: DataFrame,

@@ -264,3 +264,64 @@ def offer_catalog(tables: RunTables, run: runs.Run) -> DataFrame:
             "indicadorpadre", "paid_units",
         )
     )
+
+
+LAUNCH_SECTION = "LAN"
+# Magazine sections are delivered under their own lever code.
+SECTION_LABELS = {"BPT": "OPM"}
+
+
+def magazine(
+    tables: RunTables,
+    run: runs.Run,
+    scores: DataFrame,
+    sections: DataFrame,
+    cohort: DataFrame,
+    zones: list[str] | None = None,
+) -> DataFrame:
+    """Magazine-section lever: the slot rules over non-launch offers for sellers
+    in ``zones`` (all zones when None), each pick labelled by its section.
+
+    ``sections``: (codtactica, section) of the run's offers; ``cohort`` carries
+    each seller's zone.
+    """
+    sellers = cohort.select("codebelista", F.trim("codzona").alias("_zone"))
+    if zones is not None:
+        sellers = sellers.where(F.col("_zone").isin([z.strip() for z in zones]))
+    non_launch = sections.where(F.col("section") != LAUNCH_SECTION).select("codtactica", "section")
+    cands = scores.join(sellers.select("codebelista"), "codebelista", "left_semi").join(
+        F.broadcast(non_launch.select("codtactica")), "codtactica", "left_semi"
+    )
+    picks = personalized(tables, run, cands)
+    label = F.coalesce(
+        F.create_map(*[x for k, v in SECTION_LABELS.items() for x in (F.lit(k), F.lit(v))])[F.col("section")],
+        F.col("section"),
+    )
+    return picks.join(F.broadcast(non_launch), "codtactica").withColumn("section", label)
+
+
+def launch(
+    tables: RunTables,
+    run: runs.Run,
+    scores: DataFrame,
+    sections: DataFrame,
+    default_scores: DataFrame | None = None,
+) -> DataFrame:
+    """Launch offers: their own overlap resolution and an uncapped ranking per
+    seller; with ``default_scores`` (new-cohort runs) also the ranking for
+    unscored sellers under the placeholder seller."""
+    launches = sections.where(F.col("section") == LAUNCH_SECTION).select("codtactica")
+    products = offer_products(tables, run).join(F.broadcast(launches), "codtactica", "left_semi")
+    cands = scores.where(F.col("probability") != 0).join(F.broadcast(launches), "codtactica", "left_semi")
+    kept = allocation.resolve_overlaps(
+        cands.select("codebelista", "codtactica", F.col("probability").alias("score")), products
+    )
+    ranked = cands.join(kept, ["codebelista", "codtactica"], "left_semi")
+    if default_scores is not None:
+        ranked = ranked.unionByName(
+            default_scores.join(F.broadcast(launches), "codtactica", "left_semi").select(
+                F.lit(DEFAULT_SELLER).alias("codebelista"), "codtactica", "probability"
+            )
+        )
+    w = Window.partitionBy("codebelista").orderBy(F.col("probability").desc(), "codtactica")
+    return ranked.withColumn("position", F.row_number().over(w))
