@@ -19,6 +19,11 @@ DEFAULT_DAY_SCHEDULE = (0, -1, 1, 2, 3, 4)
 _EMPTY = "CAST(array() AS array<string>)"
 
 
+def _let(value: str, name: str, body: str) -> str:
+    """SQL that evaluates ``value`` once and binds it to ``name`` inside ``body``."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
 def product_visit_order(candidates: DataFrame) -> DataFrame:
     """(cuc, visit): products from most to fewest candidate rows, ties by code.
 
@@ -31,34 +36,32 @@ def product_visit_order(candidates: DataFrame) -> DataFrame:
 
 
 def _fold_step() -> str:
+    # Each intermediate value is bound once with _let, so a step costs a few
+    # passes over the seller's offers instead of re-evaluating nested filters.
     pending = (
         "filter(e.offers, o -> NOT array_contains(acc.kept, o.offer) "
         "AND NOT array_contains(acc.rejected, o.offer))"
     )
-    best = f"array_max(transform(filter({pending}, o -> o.score != 0), o -> o.score))"
-    new_kept = (
-        f"CASE WHEN array_contains(acc.kp, e.cuc) OR {best} IS NULL THEN {_EMPTY} "
-        f"ELSE transform(filter({pending}, o -> o.score != 0 AND o.score = {best}), o -> o.offer) END"
+    best = "array_max(transform(filter(pend, o -> o.score != 0), o -> o.score))"
+    keep_best = (
+        f"CASE WHEN b IS NULL THEN {_EMPTY} "
+        "ELSE transform(filter(pend, o -> o.score != 0 AND o.score = b), o -> o.offer) END"
     )
-    kept = f"concat(acc.kept, {new_kept})"
-    kp = (
-        f"array_distinct(concat(acc.kp, flatten(transform(filter({pending}, "
-        f"o -> array_contains({new_kept}, o.offer)), o -> o.prods))))"
-    )
-    rejected = (
-        f"concat(acc.rejected, transform(filter({pending}, "
-        f"o -> NOT array_contains({new_kept}, o.offer)), o -> o.offer))"
+    new_kept = f"CASE WHEN array_contains(acc.kp, e.cuc) THEN {_EMPTY} ELSE {_let(best, 'b', keep_best)} END"
+    partial = (
+        "named_struct("
+        "'kept', concat(acc.kept, nk), "
+        "'rejected', concat(acc.rejected, transform(filter(pend, o -> NOT array_contains(nk, o.offer)), o -> o.offer)), "
+        "'kp', array_distinct(concat(acc.kp, flatten(transform(filter(pend, o -> array_contains(nk, o.offer)), o -> o.prods)))))"
     )
     # Offers still pending anywhere in the seller's list that share a product
     # with a kept offer are rejected too.
-    sharing = (
-        f"transform(filter(all_offers, a -> NOT array_contains({kept}, a.offer) "
-        f"AND NOT array_contains({rejected}, a.offer) AND arrays_overlap(a.prods, {kp})), "
-        "a -> a.offer)"
-    )
-    return (
-        f"named_struct('kept', {kept}, 'rejected', concat({rejected}, {sharing}), 'kp', {kp})"
+    final = (
+        "named_struct('kept', st.kept, 'rejected', concat(st.rejected, transform(filter(all_offers, "
+        "a -> NOT array_contains(st.kept, a.offer) AND NOT array_contains(st.rejected, a.offer) "
+        "AND arrays_overlap(a.prods, st.kp)), a -> a.offer)), 'kp', st.kp)"
     )
+    return _let(pending, "pend", _let(new_kept, "nk", _let(partial, "st", final)))
 
 
 def resolve_overlaps(scores: DataFrame, offers: DataFrame) -> DataFrame:
@@ -76,8 +79,10 @@ def resolve_overlaps(scores: DataFrame, offers: DataFrame) -> DataFrame:
     run_offers = F.broadcast(products.join(prods, "codtactica"))
     candidates = scores.join(run_offers, "codtactica")
     order = F.broadcast(product_visit_order(candidates))
+    # One shuffle by seller serves both groupings below (seller first in both).
     per_product = (
         candidates.join(order, "cuc")
+        .repartition("codebelista")
         .groupBy("codebelista", "visit", "cuc")
         .agg(
             F.collect_list(
@@ -231,13 +236,15 @@ def rule_pairs(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     return forced, barred
 
 
-_FORCED_STEP = (
-    "CASE WHEN try_element_at(filter(cands, c -> NOT array_contains(transform(acc, x -> x.offer), c.offer) "
-    "AND arrays_overlap(c.pairs, s.pairs)), 1) IS NULL THEN acc "
-    "ELSE concat(acc, array(named_struct('offer', try_element_at(filter(cands, c -> NOT array_contains("
-    "transform(acc, x -> x.offer), c.offer) AND arrays_overlap(c.pairs, s.pairs)), 1).offer, "
-    "'slot', s.slot, 'probability', try_element_at(filter(cands, c -> NOT array_contains("
-    "transform(acc, x -> x.offer), c.offer) AND arrays_overlap(c.pairs, s.pairs)), 1).probability))) END"
+_FORCED_CHOICE = (
+    "try_element_at(filter(cands, c -> NOT array_contains(transform(acc, x -> x.offer), c.offer) "
+    "AND arrays_overlap(c.pairs, s.pairs)), 1)"
+)
+_FORCED_STEP = _let(
+    _FORCED_CHOICE,
+    "ch",
+    "CASE WHEN ch IS NULL THEN acc ELSE concat(acc, array(named_struct("
+    "'offer', ch.offer, 'slot', s.slot, 'probability', ch.probability))) END",
 )
 
 
@@ -282,19 +289,19 @@ def forced_slots(candidates: DataFrame, offer_pairs: DataFrame, forced: DataFram
 def _free_step(total_minus_top: int, free: int) -> str:
     available = (
         "filter(rows, c -> NOT exists(acc.picked, p -> p.offer = c.offer AND p.product = c.product) "
-        "AND NOT exists(acc.blocked, b -> b.product = c.product AND b.owner != c.offer))"
+        "AND NOT exists(acc.blocked, q -> q.product = c.product AND q.owner != c.offer))"
     )
-    best = f"try_element_at({available}, 1)"
     offers = "size(array_distinct(transform(acc.picked, p -> p.offer)))"
     allowed = (
         f"(r <= {free} OR ((forced_count + {offers}) > 0 AND (forced_count + {offers}) < {total_minus_top}))"
     )
-    return (
-        f"CASE WHEN NOT {allowed} OR {best} IS NULL THEN acc ELSE named_struct("
-        f"'picked', concat(acc.picked, array(named_struct('offer', {best}.offer, 'product', {best}.product, "
-        f"'probability', {best}.probability))), "
-        f"'blocked', concat(acc.blocked, array(named_struct('product', {best}.product, 'owner', {best}.offer)))) END"
+    pick = (
+        "CASE WHEN bst IS NULL THEN acc ELSE named_struct("
+        "'picked', concat(acc.picked, array(named_struct('offer', bst.offer, 'product', bst.product, "
+        "'probability', bst.probability))), "
+        "'blocked', concat(acc.blocked, array(named_struct('product', bst.product, 'owner', bst.offer)))) END"
     )
+    return f"CASE WHEN NOT {allowed} THEN acc ELSE {_let(f'try_element_at({available}, 1)', 'bst', pick)} END"
 
 
 def free_slots(
