@@ -50,3 +50,33 @@ def standardize(
         F.round((F.col(value).cast("double") - F.col("_m")) / F.col("_s"), digits),
     ).otherwise(F.lit(0.0))
     return joined.withColumn(out, z).drop("_in", "_m", "_s")
+
+
+def standardize_many(
+    df: DataFrame,
+    columns: dict[str, str],
+    where: Column | None = None,
+    digits: int = 4,
+) -> DataFrame:
+    """:func:`standardize` of several columns over the whole frame in one pass.
+
+    ``columns`` maps input column -> output column. All means and deviations
+    come out of a single global aggregation (one row, broadcast back).
+    """
+    inside = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    flagged = df.withColumn("_in", inside)
+    aggs = []
+    for i, value in enumerate(columns):
+        aggs.append(F.round(F.avg(F.col(value)), digits).cast("double").alias(f"_m{i}"))
+        aggs.append(F.round(F.stddev_pop(F.col(value).cast("double")), digits).alias(f"_s{i}"))
+    stats = flagged.where("_in").agg(*aggs)
+    joined = flagged.crossJoin(F.broadcast(stats))
+    outs = []
+    for i, (value, out) in enumerate(columns.items()):
+        m, s = F.col(f"_m{i}"), F.col(f"_s{i}")
+        outs.append(
+            F.when(F.col("_in") & (s != 0), F.round((F.col(value).cast("double") - m) / s, digits))
+            .otherwise(F.lit(0.0))
+            .alias(out)
+        )
+    return joined.select(*df.columns, *outs)

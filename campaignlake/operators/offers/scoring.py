@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.functions.calendar import campaign_ordinal, shift_label
-from campaignlake.functions.stats import sigmoid, standardize
+from campaignlake.functions.stats import sigmoid, standardize, standardize_many
 from campaignlake.operators.offers.cohorts import EXCLUDED_OFFER_TYPES, SALE_PROFIT_TYPE
 
 
@@ -146,9 +146,11 @@ def opportunity_score(features: DataFrame, cannibalization: bool = True) -> Data
     """
     gap = "cannibalization_gap" if cannibalization else "sales_gap"
     inside = F.col("sales_gap") >= 0
-    z = features
-    for col, out in (("frequency", "_zf"), ("recency", "_zr"), (gap, "_zg"), ("price_gap", "_zp"), ("trigger_rate", "_zt")):
-        z = standardize(z, col, out, where=inside)
+    z = standardize_many(
+        features,
+        {"frequency": "_zf", "recency": "_zr", gap: "_zg", "price_gap": "_zp", "trigger_rate": "_zt"},
+        where=inside,
+    )
     z = z.withColumn("_sum", F.col("_zf") - F.col("_zr") + F.col("_zg") - F.col("_zp") + F.col("_zt"))
     chosen = F.col(gap) >= 0
     z = standardize(z, "_sum", "_z", where=chosen)

@@ -165,3 +165,13 @@ def test_overwrite_partitions_keeps_untouched_files(spark):
     assert sorted(os.listdir(untouched)) == before
     got = sorted((r["k"], r["v"]) for r in spark.read.schema("v int, c string, k string").parquet(path).collect())
     assert got == [("202301", 9), ("202302", 2)]
+
+
+def test_standardize_many_matches_single(spark):
+    from campaignlake.functions.stats import standardize_many
+
+    df = spark.createDataFrame([(1.0, 10.0), (2.0, 10.0), (3.0, 40.0), (9.0, None)], "a double, b double")
+    where = F.col("a") < 9
+    many = standardize_many(df, {"a": "za", "b": "zb"}, where=where)
+    single = standardize(standardize(df, "a", "za", where=where), "b", "zb", where=where)
+    assert sorted(map(tuple, many.collect()), key=str) == sorted(map(tuple, single.select(*many.columns).collect()), key=str)
