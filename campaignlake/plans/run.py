@@ -64,3 +64,32 @@ def recommend(tables: RunTables, run: runs.Run, cannibalization: bool = True) ->
             allocate.offer_feed(tables, run, allocate.default_list(tables, run, default))
         )
     return feed
+
+
+def run_keys(params: DataFrame) -> list[runs.Run]:
+    """Every run key of the offer parameters (run-level, a short list)."""
+    rows = params.select(*runs.RUN_KEY).distinct().collect()
+    return [
+        runs.Run(r["codpais"], r["aniocampanaproceso"], r["aniocampanaexpo"], r["tipoarp"],
+                 r["tipopersonalizacion"], r["perfil"], r["flagcarga"])
+        for r in sorted(rows, key=lambda r: tuple(str(v) for v in r))
+    ]
+
+
+def recommend_all(
+    tables: RunTables, keys: list[runs.Run] | None = None, cannibalization: bool = True
+) -> DataFrame:
+    """The offer feeds of several runs (all runs of the parameters by default).
+
+    Runs are independent; each contributes its own feed, and a run that stops
+    contributes nothing. Profiles are part of the run key, so profile runs
+    1..n are simply n more keys.
+    """
+    keys = keys if keys is not None else run_keys(tables.params)
+    feeds = [recommend(tables, key, cannibalization) for key in keys]
+    if not feeds:
+        raise ValueError("no recommender runs to execute")
+    out = feeds[0]
+    for feed in feeds[1:]:
+        out = out.unionByName(feed)
+    return out
