@@ -31,11 +31,12 @@ def _read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, base_dir: str, feed: fd.Feed) -> DataFrame:
-    """Merge all landing batches of ``feed`` into a new work table; return it."""
+    """Merge all landing batches of ``feed`` into a new work table and record the
+    campaigns its batches carried in a ledger beside it; return the work table."""
     rows = fd.read_landing(spark, base_dir, feed)
-    path = lake.scratch_dir(spark, f"work-{feed.name}")
-    ingest.merge_into_work(spark, rows, feed, path)
-    return _read_back(spark, path, rows.columns)
+    root = lake.scratch_dir(spark, f"ingest-{feed.name}")
+    ingest.ingest_system(spark, {feed.name: rows}, {feed.name: feed}, f"{root}/work", f"{root}/ledger")
+    return _read_back(spark, f"{root}/work/{feed.name}", rows.columns)
 
 
 def ingest_sale_lines(spark: SparkSession, base_dir: str) -> DataFrame:
