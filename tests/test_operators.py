@@ -175,3 +175,12 @@ def test_standardize_many_matches_single(spark):
     many = standardize_many(df, {"a": "za", "b": "zb"}, where=where)
     single = standardize(standardize(df, "a", "za", where=where), "b", "zb", where=where)
     assert sorted(map(tuple, many.collect()), key=str) == sorted(map(tuple, single.select(*many.columns).collect()), key=str)
+
+
+def test_cast_failures_counted(spark):
+    # Made-up sales lines: one clean, one with junk money and units.
+    rows = spark.createDataFrame(
+        [("12.50", "2"), ("N/A", "x"), (None, None)], "realvtamnneto string, realuuvendidas string"
+    )
+    fields = (conform.Field("realvtamnneto", "money"), conform.Field("realuuvendidas", "units"))
+    assert conform.count_cast_failures(rows, fields) == 1
