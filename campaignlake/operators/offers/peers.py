@@ -184,6 +184,7 @@ def feature_grid(
         _zero("net_yoy6").alias("net_yoy6"),
         F.when(is_bundle, _zero("_b_trig")).otherwise(_zero("_trig")).cast("double").alias("trigger_rate"),
         cycle.cast("double").alias("cycle"),
+        F.coalesce(cycle_n, F.lit(0)).cast("int").alias("purchases"),
         F.when(is_bundle, _zero("_b_min")).otherwise(_zero("min_sale")).alias("min_sale"),
         _zero("optimal_price").cast("double").alias("optimal_price"),
         F.col("floor_price"),
@@ -254,7 +255,7 @@ def peer_benchmarks(
         F.sum(F.when(buyer, F.col("min_sale"))).alias("_sm"),
         F.avg(F.when(buyer, F.col("frequency"))).alias("_mf"),
         F.avg(F.when(buyer, F.col("recency"))).alias("_mr"),
-        F.avg(F.when((F.col("bought") == 1) & (F.col("_act") == 1) & (F.col("cycle") > 0), F.col("cycle"))).alias("_mc"),
+        F.avg(F.when((F.col("bought") == 1) & (F.col("_act") == 1) & (F.col("purchases") > 1), F.col("cycle"))).alias("_mc"),
         F.first("floor_price", ignorenulls=True).alias("_floor"),
     )
     b = sums.join(n, g).where(F.col("_b") > 0)
