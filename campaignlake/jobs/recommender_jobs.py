@@ -20,6 +20,7 @@ from campaignlake.plans import allocate
 from campaignlake.plans.run import CEILING_BRANDS, CEILING_CATEGORIES, recommend
 from campaignlake.plans.recommend import EstablishedScoring, NewSellerScoring, RunTables
 from campaignlake.sources import feeds as fd
+from campaignlake.sources import lake
 
 ESTABLISHED_RUN = runs.Run("PE", "202317", "202318", "E", "OPT")
 NEW_SELLER_RUN = runs.Run("PE", "202317", "202318", "N", "OPT")
@@ -291,8 +292,19 @@ def offer_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def offer_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliver the OPT run's feed into a feed table, replacing the run's previous
+    rows (delivering twice leaves one copy); return the table."""
     e = _established(spark, base_dir)
-    return allocate.offer_feed(e.tables, e.run, allocate.personalized(e.tables, e.run, e.scores))
+    feed = allocate.offer_feed(e.tables, e.run, allocate.personalized(e.tables, e.run, e.scores))
+    feed = feed.checkpoint(eager=True)
+    path = lake.scratch_dir(spark, "offer-feed")
+    scope = {
+        "country": e.run.country, "lever": e.run.lever, "campaign": e.run.target,
+        "cohort": e.run.cohort, "profile": e.run.profile,
+    }
+    for _ in range(2):
+        lake.replace_scope_table(feed, path, scope)
+    return spark.read.schema(feed.schema).parquet(path)
 
 
 def recommend_run(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -135,7 +135,8 @@ def refresh(
         if table.partitions:
             rows = rows.checkpoint(eager=True) if table.name == "dim_seller" else rows
             lake.overwrite_partitions(rows, path, table.partitions)
-        else:
+        elif not rows.isEmpty():
+            # A global table is replaced whole; an empty rebuild keeps the old one.
             lake.replace_table(rows, path)
         written.append(table.name)
     return written

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from campaignlake.operators.upserts import replace_scope as _replace_scope
+
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's intermediate tables, under the checkpoint dir."""
@@ -82,36 +84,15 @@ def replace_table(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def replace_scope_partitions(
-    df: DataFrame, path: str, partitions: Sequence[str], scope: dict[str, str]
-) -> None:
-    """Replace the partitions of one scope, even with an empty input.
+def replace_scope_table(df: DataFrame, path: str, scope: dict[str, object]) -> None:
+    """Delete one scope (e.g. a recommender run key) from the table at ``path`` and
+    insert ``df`` as its new rows; an empty ``df`` clears the scope.
 
-    ``scope`` fixes a prefix of the partition columns; the scope's old rows are
-    dropped and the new rows written, while other scopes keep their files.
+    Unlike a dynamic partition overwrite, the deletion also happens when the
+    new rows are empty. The table is staged through a checkpoint and rewritten.
     """
-    spark = df.sparkSession
-    schema = df.schema
-    old = read_table_or_none(spark, path, schema)
+    old = read_table_or_none(df.sparkSession, path, df.schema)
     if old is None:
-        append(df, path, partitions)
-        return
-    cond = None
-    for column, value in scope.items():
-        term = F.col(column) == F.lit(value)
-        cond = term if cond is None else cond & term
-    touched = old.where(cond).select(*partitions).distinct()
-    # Rows of touched partitions outside the scope must survive the overwrite.
-    keep = old.join(touched, list(partitions), "left_semi").where(~F.coalesce(cond, F.lit(False)))
-    staged = keep.unionByName(df.select(*old.columns)).checkpoint(eager=True)
-    if staged.isEmpty():
-        emptied = touched.collect()
-        # Every partition of the scope is emptied: write no rows but remove the
-        # old files by overwriting each emptied partition path.
-        for row in emptied:
-            sub = "/".join(f"{c}={row[c]}" for c in partitions)
-            spark.createDataFrame([], staged.drop(*partitions).schema).write.mode(
-                "overwrite"
-            ).parquet(f"{path}/{sub}")
+        append(df, path)
         return
-    overwrite_partitions(staged, path, partitions)
+    replace_table(_replace_scope(old.select(*df.columns), df, scope), path)

@@ -184,3 +184,13 @@ def test_cast_failures_counted(spark):
     )
     fields = (conform.Field("realvtamnneto", "money"), conform.Field("realuuvendidas", "units"))
     assert conform.count_cast_failures(rows, fields) == 1
+
+
+def test_replace_scope_table_round_trip(spark):
+    path = lake.scratch_dir(spark, "test-scope")
+    rows = spark.createDataFrame([("PE", "OPT", 1), ("PE", "OPT", 2), ("BO", "OF", 3)], "c string, l string, v int")
+    lake.replace_scope_table(rows, path, {"c": "PE", "l": "OPT"})
+    lake.replace_scope_table(rows.where("c = 'PE'").limit(1), path, {"c": "PE", "l": "OPT"})
+    lake.replace_scope_table(rows.limit(0), path, {"c": "BO", "l": "OF"})
+    got = sorted(tuple(r) for r in spark.read.schema(rows.schema).parquet(path).collect())
+    assert got == [("PE", "OPT", 1)]
