@@ -74,3 +74,21 @@ def test_free_slots_bundle_takes_rounds(spark):
     forced, barred = allocation.rule_pairs(barring)
     got = allocation.personalized_offers(scores, products, top, pairs, forced, barred, 2, 0, 0, 2).collect()
     assert [r["codtactica"] for r in got] == ["S"]
+
+
+def test_load_order_and_replay_do_not_matter(spark):
+    base = data_dir("sf0.001")
+    rows = fd.read_landing(spark, base, fd.INVOICES)
+    early = rows.where(F.col("pt_month").cast("int") <= 6)
+    late = rows.where(F.col("pt_month").cast("int") > 6)
+    a, b = lake.scratch_dir(spark, "order-a"), lake.scratch_dir(spark, "order-b")
+    for part in (early, late, early):  # a replayed load at the end
+        ingest.merge_into_work(spark, part, fd.INVOICES, a)
+    for part in (late, early):
+        ingest.merge_into_work(spark, part, fd.INVOICES, b)
+    schema = ingest.text_schema(rows.columns)
+    got_a = spark.read.schema(schema).parquet(a).select(*rows.columns).toPandas()
+    got_b = spark.read.schema(schema).parquet(b).select(*rows.columns).toPandas()
+    want = merge_latest(rows, fd.INVOICES.keys).toPandas()
+    cols = list(rows.columns)
+    assert rows_of(got_a, cols) == rows_of(got_b, cols) == rows_of(want, cols)
