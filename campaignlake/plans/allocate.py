@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from campaignlake.operators.offers import allocation, runs
 from campaignlake.plans.recommend import RunTables
 
+# Placeholder seller code under which the default list for unscored sellers is delivered.
 DEFAULT_SELLER = "XXXXXXXXX"
 # Final-offer positions taken by ranks 1..3 per country (rank order -> position).
 FINAL_OFFER_ORDER = {"MX": (2, 1, 3), "CR": (2, 1, 3), "BO": (1, 2, 3)}
