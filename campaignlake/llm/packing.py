@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignlake.llm.pieces import BARE_PIECES, PieceCoder, ids_as_bytes
-from campaignlake.llm.textbytes import filled, row_ranges
+from campaignlake.llm.pieces import WordCoder, kept_in_worker
+from campaignlake.llm.textbytes import text_slices
 
 #: Pieces of one length that are ranked together in one group.
 RANKED_TOGETHER = 200_000
@@ -131,19 +131,19 @@ def token_pieces(
     ``ids`` holds the piece's tokens as little-endian unsigned 32-bit numbers.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end = ids_as_bytes([end_id])
+    end = end_id.to_bytes(4, "little")
     width = 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = PieceCoder(shared.value, BARE_PIECES, ids_as_bytes, b"".join, lower=True)
+        content = shared.value
+        encode = kept_in_worker(f"ids {hash(content)}", lambda: WordCoder(content))
         for batch in batches:
-            texts = filled(batch.column(1))
-            for start, stop in row_ranges(texts, 1 << 22):
+            for part in text_slices(batch.column(1)):
                 row, piece, ids = [], [], []
-                for k, tokens in enumerate(encode(texts.slice(start, stop - start).to_pylist())):
-                    tokens += end
+                for k, found in enumerate(encode(part), part.first_row):
+                    tokens = found.astype("<u4").tobytes() + end
                     for at in range(0, len(tokens), width):
-                        row.append(start + k)
+                        row.append(k)
                         piece.append(at // width)
                         ids.append(tokens[at : at + width])
                 yield pa.RecordBatch.from_arrays(

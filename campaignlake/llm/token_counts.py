@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from campaignlake.llm.pieces import SPACED_PIECES, PieceCoder
+from campaignlake.llm.pieces import SPACED_PIECES, PieceCoder, kept_in_worker
 from campaignlake.llm.textbytes import filled, row_ranges
 
 
@@ -43,10 +43,12 @@ def count_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, frequent = shared.value
-        lengths = PieceCoder(content, SPACED_PIECES, len, sum, frequent)
+        lengths = kept_in_worker(
+            f"lengths {hash(content)}", lambda: PieceCoder(content, SPACED_PIECES.findall, len, sum, frequent)
+        )
         for batch in batches:
             texts = filled(batch.column(1))
-            for start, end in row_ranges(texts, 1 << 22):
+            for start, end in row_ranges(texts, 1 << 20):
                 part = texts.slice(start, end - start)
                 tokens = pa.array(lengths(part.to_pylist()), pa.int64())
                 sizes = pc.binary_length(part).cast(pa.int64())

@@ -13,7 +13,7 @@ from campaignlake.llm.token_counts import count_tokens
 # Made up for the test: plain and accented prose, contractions, white space, other scripts, a special token's string.
 TEXTS = [
     None, "", " ", "\n\n  x", "It's  the dog's 42nd day!\n\tWe'll see...  ", "Ça été où straße œuvre №5", "Привет мир 你好 é",
-    "a<|endoftext|>b <|startoftext|> c", "tab\x1cfile\x85line\xa0end", "don'T STOP 1234 ''' ---", "word " * 5000, "x" * 3000, "It's  the dog's 42nd day!\n\tWe'll see...  ",
+    "a<|endoftext|>b <|startoftext|> c", "tab\x1cfile\x85line\xa0end", "don'T STOP 1234 ''' ---", "!'sabc x'LLama 're' 'd ''ll '", "×3÷2 İstanbul ÉTÉ ŒUVRE œuvre a1b2", "word " * 5000, "x" * 3000, "It's  the dog's 42nd day!\n\tWe'll see...  ",
 ]
 
 
