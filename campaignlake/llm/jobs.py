@@ -6,8 +6,9 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from campaignlake.llm import packing, token_counts
+from campaignlake.llm import conversations, decontamination, languages, packing, quality, token_counts, toxicity
 
 SEQUENCE_TOKENS = 2048
 
@@ -31,3 +32,42 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = _table(spark, sf_dir, "documents")
     pieces = packing.token_pieces(documents, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS).drop("ids")
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model trained on labelled documents outside the held-out fold."""
+    documents = _table(spark, sf_dir, "documents")
+    return toxicity.score_toxicity(documents, toxicity.train_on_labels(documents, _table(spark, sf_dir, "labels")))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main language of every document, by n-grams of the documents outside the held-out fold."""
+    documents = _table(spark, sf_dir, "documents")
+    return languages.identify_languages(documents, languages.train(documents))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether base rules and learned rules keep it."""
+    statistics = quality.text_statistics(_table(spark, sf_dir, "documents")).checkpoint()
+    judged = quality.judge_quality(statistics, quality.learn_from_labels(statistics, _table(spark, sf_dir, "labels")))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that repeat benchmark items, and whether they contaminate it."""
+    matches = decontamination.find_matches(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return decontamination.judge_contamination(matches).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def chat_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Training texts of all conversations that are no snapshot of a longer one."""
+    return conversations.render_chat(conversations.maximal_conversations(_table(spark, sf_dir, "conversations")))
