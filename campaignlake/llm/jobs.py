@@ -8,7 +8,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlake.llm import conversations, decontamination, languages, packing, quality, token_counts, toxicity
+from campaignlake.llm import (
+    conversations,
+    decontamination,
+    languages,
+    packing,
+    quality,
+    repeated_spans,
+    token_counts,
+    toxicity,
+)
 
 SEQUENCE_TOKENS = 2048
 
@@ -71,3 +80,15 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training texts of all conversations that are no snapshot of a longer one."""
     return conversations.render_chat(conversations.maximal_conversations(_table(spark, sf_dir, "conversations")))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur anywhere else."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return repeated_spans.remove_repeats(_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
