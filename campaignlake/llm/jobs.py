@@ -15,6 +15,7 @@ from campaignlake.llm import (
     packing,
     quality,
     repeated_spans,
+    secrets,
     token_counts,
     toxicity,
 )
@@ -92,3 +93,16 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each known shape, and where all of them are."""
+    found = secrets.find_secrets(_table(spark, sf_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in secrets.SHAPES],
+        F.sha2(secrets.listed(known), 256).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"),
+    )
