@@ -12,6 +12,7 @@ from campaignlake.llm import (
     conversations,
     decontamination,
     languages,
+    near_duplicates,
     packing,
     quality,
     repeated_spans,
@@ -106,3 +107,8 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(secrets.listed(known), 256).alias("base_sha256"),
         secrets.listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by four fifths of their five-word sequences."""
+    return near_duplicates.near_duplicates(_table(spark, sf_dir, "documents"))
