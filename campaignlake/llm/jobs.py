@@ -59,8 +59,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text statistics of every document, and whether base rules and learned rules keep it."""
-    statistics = quality.text_statistics(_table(spark, sf_dir, "documents")).checkpoint()
-    judged = quality.judge_quality(statistics, quality.learn_from_labels(statistics, _table(spark, sf_dir, "labels")))
+    documents = _table(spark, sf_dir, "documents")
+    rules = quality.learn_from_labels(documents, _table(spark, sf_dir, "labels"))
+    judged = quality.judge_quality(quality.text_statistics(documents), rules)
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by"
     )

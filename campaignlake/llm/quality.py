@@ -186,10 +186,11 @@ def rejecting_rule(rules: list[Rule]) -> Column:
     return out
 
 
-def learn_from_labels(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id", most: int = 20_000) -> list[Rule]:
-    """Learn rules from about ``most`` labelled rows, where a ``quality`` of 0 marks a bad text."""
+def learn_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 20_000) -> list[Rule]:
+    """Learn rules from about ``most`` labelled texts, where a ``quality`` of 0 marks a bad one."""
     known = labels.where(F.col("quality").isNotNull()).select(id_col, F.col("quality").cast("int").alias("_quality"))
-    rows = statistics.join(F.broadcast(bounded_sample(known, id_col, most)), id_col)
+    chosen = F.broadcast(bounded_sample(known, id_col, most))
+    rows = text_statistics(docs.select(id_col, text_col).join(chosen, id_col, "left_semi"), id_col, text_col).join(chosen, id_col)
     table = rows.select(id_col, "_quality", *[_feature(f).alias(f"_{f}") for f in FEATURES]).toArrow().sort_by([(id_col, "ascending")])
     return learn_rules({f: table[f"_{f}"].to_numpy() for f in FEATURES}, table["_quality"].to_numpy() == 0)
 
