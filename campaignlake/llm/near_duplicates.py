@@ -30,6 +30,8 @@ LEADERS = 4
 #: Shingles whose frequency is known to all tasks. The others count as equally rare, which costs time only.
 FREQUENT = 100_000
 _COUNTED_TOGETHER = 2_000_000
+#: Ids are sieved by a hash of so many values before their sets are built. Ids that pass by chance do no harm.
+SIEVE = 1 << 22
 
 
 def _shingles(text: TextSlice, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +96,6 @@ def _enough(shared: Column, percent: int, n: Column, m: Column) -> Column:
     return (100 + percent) * shared >= percent * (n + m)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``shared``, the number of elements that the sets of ``a`` and ``b`` have in common."""
-    first, second = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"_{c}")) for c in "ab")
-    return pairs.join(first, "a").join(second, "b").withColumn("shared", F.size(F.array_intersect("_a", "_b"))).drop("_a", "_b")
-
-
 def near_duplicates(
     docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -130,23 +126,39 @@ def near_duplicates(
                 ids = batch.column(0).slice(part.first_row, part.n_rows)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(n), *keys, first], ["id", "n", "key1", "key2", "first"])
 
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column(1)):
-                shingles, starts = _sets(part, words, shared.value)
-                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(shingles.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first_row, part.n_rows), lists], ["id", "shingles"])
+    def compared(pairs: DataFrame) -> DataFrame:
+        """Add ``shared``, the number of elements that the sets of ``a`` and ``b`` have in common."""
+        pairs = pairs.checkpoint()
+        slot = F.pmod(F.xxhash64("id"), F.lit(SIEVE)).cast("int").alias("slot")
+        wanted = np.zeros(SIEVE, np.bool_)
+        ids = pairs.select("a").unionAll(pairs.select("b")).toDF("id")
+        wanted[ids.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
+        sieve = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            passing = np.unpackbits(sieve.value).astype(np.bool_)
+            for batch in batches:
+                batch = batch.filter(pa.array(passing[batch.column(2).to_numpy()]))
+                for part in text_slices(batch.column(1)):
+                    shingles, starts = _sets(part, words, shared.value)
+                    lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(shingles.view(np.int64)))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first_row, part.n_rows), lists], ["id", "shingles"])
+
+        spelt = texts.select("id", "text", slot).mapInArrow(spell_out, f"id {kind}, shingles array<long>")
+        sets = spelt.dropDuplicates(["id"]).checkpoint()
+        first, second = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"_{c}")) for c in "ab")
+        return pairs.join(first, "a").join(second, "b").withColumn("shared", F.size(F.array_intersect("_a", "_b"))).drop("_a", "_b")
 
     signed = texts.mapInArrow(sign, f"id {kind}, n long, key1 long, key2 long, first array<long>").checkpoint()
     same = ["n", "key1", "key2"]
-    classes = signed.where("n > 0 and id is not null").groupBy(same).agg(F.min(F.struct("id", "first")).alias("one"))
+    known = signed.where("n > 0 and id is not null")
+    classes = known.groupBy(same).agg(F.min("id").alias("one"))
 
-    postings = classes.select(F.col("one.id").alias("id"), "n", F.posexplode("one.first").alias("place", "shingle"))
-    several = postings.groupBy("shingle").count().where("count > 1").select("shingle")
     block = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int").alias("block")
-    index = postings.join(several, "shingle", "left_semi").select("*", block).checkpoint()
-    sets = texts.join(index.select("id").distinct(), "id", "left_semi").mapInArrow(spell_out, f"id {kind}, shingles array<long>")
-    sets = sets.dropDuplicates(["id"]).checkpoint()
+    postings = known.select("id", "n", F.posexplode("first").alias("place", "shingle"))
+    several = postings.groupBy("shingle").count().where("count > 1").select("shingle")
+    index = postings.join(several, "shingle", "left_semi").join(classes.select(F.col("one").alias("id")), "id", "left_semi")
+    index = index.dropDuplicates(["id", "shingle"]).select("*", block).checkpoint()
 
     entry = F.struct("id", "n", "place")
     leaders = index.groupBy("shingle", "block").agg(
@@ -160,7 +172,7 @@ def near_duplicates(
 
     led = index.join(leaders, ["shingle", "block"]).select(F.col("id").alias("a"), "n", "place", F.explode("leaders.entry").alias("leader"))
     led = led.where("a != leader.id").select("a", "n", "place", F.col("leader.id").alias("b"), F.col("leader.n").alias("m"), F.col("leader.place").alias("place_b"))
-    answers = _compared(possible(led), sets).checkpoint()
+    answers = compared(possible(led)).checkpoint()
     linked = _enough(F.col("shared"), percent, F.col("n"), F.col("m"))
     links = answers.where(linked).select("a", "b")
     groups = components(links)
@@ -196,10 +208,10 @@ def near_duplicates(
     excluded = F.coalesce(same_leader & ~_enough(most, percent, F.col("n"), F.col("m")), F.lit(False))
     rest = left.where(~excluded).select(F.col("id").alias("a"), "b", "n", "m", "place", "place_b", follows.alias("follows")).checkpoint()
     asked = possible(rest.where(~F.col("follows"))).join(answers.select("a", "b"), ["a", "b"], "left_anti")
-    further = rest.where("follows").select("a", "b").unionAll(_compared(asked, sets).where(linked).select("a", "b"))
+    further = rest.where("follows").select("a", "b").unionAll(compared(asked).where(linked).select("a", "b"))
     groups = components(links.unionAll(further))
 
-    members = signed.join(classes.select(*same, F.col("one.id").alias("_class")), same, "left").join(
+    members = signed.join(classes.select(*same, F.col("one").alias("_class")), same, "left").join(
         groups.select(F.col("id").alias("_class"), "component"), "_class", "left"
     )
     return members.select(
