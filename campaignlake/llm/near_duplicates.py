@@ -26,7 +26,7 @@ from campaignlake.llm.components import components
 from campaignlake.llm.textbytes import IS_SPACE, LOWER, ByteHashes, TextSlice, mixed, sequence_hashes, text_slices, word_bounds
 
 SHINGLE_WORDS = 5
-LEADERS = 4
+LEADERS = 2
 #: Shingles whose frequency is known to all tasks. The others count as equally rare, which costs time only.
 FREQUENT = 100_000
 _COUNTED_TOGETHER = 2_000_000
@@ -127,7 +127,11 @@ def near_duplicates(
                 yield pa.RecordBatch.from_arrays([ids, pa.array(n), *keys, first], ["id", "n", "key1", "key2", "first"])
 
     def compared(pairs: DataFrame) -> DataFrame:
-        """Add ``shared``, the number of elements that the sets of ``a`` and ``b`` have in common."""
+        """Add ``shared``, the number of elements that the sets of ``a`` and ``b`` have in common.
+
+        Within a pair, 32 bits of each element are enough: of 20,000 pairs with sets of 500, about one
+        counts a further shared element by chance.
+        """
         pairs = pairs.checkpoint()
         slot = F.pmod(F.xxhash64("id"), F.lit(SIEVE)).cast("int").alias("slot")
         wanted = np.zeros(SIEVE, np.bool_)
@@ -141,13 +145,13 @@ def near_duplicates(
                 batch = batch.filter(pa.array(passing[batch.column(2).to_numpy()]))
                 for part in text_slices(batch.column(1)):
                     shingles, starts = _sets(part, words, shared.value)
-                    lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(shingles.view(np.int64)))
+                    lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(shingles.astype(np.uint32).view(np.int32)))
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first_row, part.n_rows), lists], ["id", "shingles"])
 
-        spelt = texts.select("id", "text", slot).mapInArrow(spell_out, f"id {kind}, shingles array<long>")
-        sets = spelt.dropDuplicates(["id"]).checkpoint()
+        sets = texts.select("id", "text", slot).mapInArrow(spell_out, f"id {kind}, shingles array<int>")
         first, second = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"_{c}")) for c in "ab")
-        return pairs.join(first, "a").join(second, "b").withColumn("shared", F.size(F.array_intersect("_a", "_b"))).drop("_a", "_b")
+        joined = pairs.join(first, "a").join(second, "b").withColumn("shared", F.size(F.array_intersect("_a", "_b")))
+        return joined.drop("_a", "_b").distinct()
 
     signed = texts.mapInArrow(sign, f"id {kind}, n long, key1 long, key2 long, first array<long>").checkpoint()
     same = ["n", "key1", "key2"]
@@ -158,7 +162,8 @@ def near_duplicates(
     postings = known.select("id", "n", F.posexplode("first").alias("place", "shingle"))
     several = postings.groupBy("shingle").count().where("count > 1").select("shingle")
     index = postings.join(several, "shingle", "left_semi").join(classes.select(F.col("one").alias("id")), "id", "left_semi")
-    index = index.dropDuplicates(["id", "shingle"]).select("*", block).checkpoint()
+    different = index.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    index = index.join(different.select("shingle"), "shingle", "left_semi").select("*", block).checkpoint()
 
     entry = F.struct("id", "n", "place")
     leaders = index.groupBy("shingle", "block").agg(
@@ -181,12 +186,10 @@ def near_duplicates(
     nearest = answers.select(F.col("a").alias("id"), "shared", F.col("b").alias("leader"), F.col("m").alias("leader_n"))
     nearest = nearest.unionAll(answers.select("b", "m", "b", "m").distinct())
     nearest = nearest.groupBy("id").agg(F.max(F.struct("shared", "leader", "leader_n")).alias("near"))
-    grouped = (
-        index.join(groups, "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .join(groups.groupBy("component").agg(F.count("*").alias("members")), "component", "left")
-        .join(nearest, "id", "left")
-    )
+    members = groups.groupBy("component").agg(F.count("*").alias("members"))
+    placed = nearest.join(groups.join(members, "component"), "id", "left")
+    grouped = index.join(placed, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
     # In each list, members of its largest group need comparing with the others only.
     split = grouped.groupBy("shingle").agg(
         F.max(F.struct(F.coalesce("members", F.lit(1)), "component")).alias("largest"),
