@@ -26,7 +26,7 @@ from campaignlake.llm.components import components
 from campaignlake.llm.textbytes import IS_SPACE, LOWER, ByteHashes, TextSlice, mixed, sequence_hashes, text_slices, word_bounds
 
 SHINGLE_WORDS = 5
-LEADERS = 2
+LEADERS = 8
 #: Shingles whose frequency is known to all tasks. The others count as equally rare, which costs time only.
 FREQUENT = 100_000
 _COUNTED_TOGETHER = 2_000_000
@@ -175,8 +175,14 @@ def near_duplicates(
         bounded = pairs.groupBy("a", "b", "n", "m").agg(F.least(F.col("n") - F.min("place"), F.col("m") - F.min("place_b")).alias("most"))
         return bounded.where(_enough(F.col("most"), percent, F.col("n"), F.col("m"))).drop("most")
 
-    led = index.join(leaders, ["shingle", "block"]).select(F.col("id").alias("a"), "n", "place", F.explode("leaders.entry").alias("leader"))
-    led = led.where("a != leader.id").select("a", "n", "place", F.col("leader.id").alias("b"), F.col("leader.n").alias("m"), F.col("leader.place").alias("place_b"))
+    def may_follow(n: Column, place: Column, m: Column, place_b: Column) -> Column:
+        return _enough(F.least(n - place, m - place_b), percent, n, m)
+
+    suited = F.filter(
+        "leaders.entry", lambda b: (b["id"] != F.col("id")) & may_follow(F.col("n"), F.col("place"), b["n"], b["place"])
+    )
+    led = index.join(leaders, ["shingle", "block"]).select(F.col("id").alias("a"), "n", "place", F.explode(suited).alias("leader"))
+    led = led.select("a", "n", "place", F.col("leader.id").alias("b"), F.col("leader.n").alias("m"), F.col("leader.place").alias("place_b"))
     answers = compared(possible(led)).checkpoint()
     linked = _enough(F.col("shared"), percent, F.col("n"), F.col("m"))
     links = answers.where(linked).select("a", "b")
@@ -202,8 +208,7 @@ def near_duplicates(
         F.col("id").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"), F.col("component").alias("component_b"), F.col("near").alias("near_b"),
     )
     apart = (F.col("component") != F.col("component_b")) & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("b")))
-    may_follow = _enough(F.least(F.col("n") - F.col("place"), F.col("m") - F.col("place_b")), percent, F.col("n"), F.col("m"))
-    left = open_lists.join(others, ["shingle", "block"]).where(apart & may_follow)
+    left = open_lists.join(others, ["shingle", "block"]).where(apart & may_follow(F.col("n"), F.col("place"), F.col("m"), F.col("place_b")))
     same_leader = F.col("near.leader") == F.col("near_b.leader")
     one, other = F.col("near.shared"), F.col("near_b.shared")
     most = F.least(one + F.col("m") - other, other + F.col("n") - one)
