@@ -40,12 +40,12 @@ def to_units(text: Column | str) -> Column:
     ).cast("int")
 
 
-def to_int(text: Column | str) -> Column:
-    """Integer of integer text ('03' gives 3); NULL when not an integer."""
+def to_int(text: Column | str, kind: str = "int") -> Column:
+    """Integer of integer text ('03' gives 3); NULL when not an integer of that kind."""
     text = F.trim(_col(text))
     return F.when(
-        F.coalesce(text.rlike(_PLAIN_INTEGER), F.lit(False)), text.try_cast("int")
-    ).cast("int")
+        F.coalesce(text.rlike(_PLAIN_INTEGER), F.lit(False)), text.try_cast(kind)
+    ).cast(kind)
 
 
 def to_day(text: Column | str) -> Column:

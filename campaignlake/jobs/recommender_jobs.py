@@ -72,7 +72,7 @@ class RunInputs:
         )
 
     def offers(self) -> DataFrame:
-        return runs.checked_broadcast(runs.paid_offers(self.params, self.run))
+        return runs.paid_offers(self.params, self.run)
 
     def qualifying_sales(self) -> DataFrame:
         return cohorts.qualifying_sales(

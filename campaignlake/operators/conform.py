@@ -34,6 +34,7 @@ _READERS: dict[str, Callable[[Column], Column]] = {
     "money": parse.to_decimal,
     "units": parse.to_units,
     "int": parse.to_int,
+    "long": lambda c: parse.to_int(c, "long"),
     "day": parse.to_day,
     "event_time": parse.to_event_time,
 }

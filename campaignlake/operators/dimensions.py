@@ -34,7 +34,7 @@ def dim_invoice(current_invoices: DataFrame) -> DataFrame:
 
 def fact_portal_login(current_logins: DataFrame) -> DataFrame:
     """One typed row per login of a known seller (NULL or blank sellers drop)."""
-    known = F.trim(F.coalesce(F.col("codebelista"), F.lit(""))) != ""
+    known = F.coalesce(F.col("codebelista"), F.lit("")).rlike(r"\S")
     return c.conform(current_logins.where(known), c.PORTAL_LOGIN_FIELDS)
 
 

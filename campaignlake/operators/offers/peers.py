@@ -322,18 +322,21 @@ def peer_impute(grid: DataFrame, benchmarks: DataFrame, group_cols: Sequence[str
     )
 
 
+def _trend() -> Column:
+    """Change of a repeat buyer's sales: against a year earlier, or the six campaigns before for newer sellers."""
+    before = F.when(F.col("tenure") > 24, F.col("net_yoy6")).otherwise(F.col("net_prev6"))
+    return F.when(F.col("own_frequency") > 1, F.col("net_last6") - before).otherwise(0.0)
+
+
 def sales_gap(singles: DataFrame) -> DataFrame:
     """The sales a single offer could add: the total if bought in one campaign,
     the average (with its trend) if in several, the peer minimum sale if never."""
-    trend = F.when(
-        F.col("tenure") > 24, F.col("net_last6") - F.col("net_yoy6")
-    ).otherwise(F.col("net_last6") - F.col("net_prev6"))
     gap = (
         F.when(F.col("own_frequency") == 1, F.col("total"))
         .when(F.col("own_frequency") > 1, F.col("average"))
         .otherwise(F.col("min_sale"))
     )
-    return singles.withColumn("trend", F.when(F.col("own_frequency") > 1, trend).otherwise(0.0)).withColumn(
+    return singles.withColumn("trend", _trend()).withColumn(
         "sales_gap", gap.cast("double")
     )
 
@@ -355,7 +358,8 @@ def bundle_rollup(grid: DataFrame, group_cols: Sequence[str] = PEER_GROUP) -> Da
             F.col("optimal_price")
         ),
     )
-    return rows.groupBy("codebelista", *group_cols, "tenure", "codtactica", "tipotactica", "unidades").agg(
+    return rows.groupBy("codebelista", *group_cols, "tenure", "codtactica", "tipotactica").agg(
+        F.sum("unidades").alias("unidades"),
         F.max("bought").alias("bought"),
         F.max("frequency").cast("double").alias("frequency"),
         F.max("recency").cast("double").alias("recency"),
@@ -372,7 +376,7 @@ def bundle_rollup(grid: DataFrame, group_cols: Sequence[str] = PEER_GROUP) -> Da
         F.max("average").alias("average"),
     ).withColumn("sales_gap", F.col("average")).withColumn(
         "price_gap", F.round(F.col("offer_price") - F.col("optimal_price"), 4)
-    ).withColumn("trend", F.lit(0.0)).withColumn("own_frequency", F.col("frequency").cast("int"))
+    ).withColumn("own_frequency", F.col("frequency").cast("int")).withColumn("trend", _trend())
 
 
 def bundle_peer_impute(bundles: DataFrame, group_cols: Sequence[str] = PEER_GROUP) -> DataFrame:

@@ -2,9 +2,8 @@
 
 A run is one (country, last closed campaign P, target campaign, cohort, lever,
 profile, load-or-estimate) combination of the offer parameter table. Its offer
-set is small (tens to hundreds of rows, bounded by what a catalogue can show),
-which is why run-level tables are broadcast to the seller-sized joins, behind
-an explicit row-count check.
+set is small (tens to hundreds of rows, bounded by what a catalogue can show), so
+adaptive execution broadcasts run-level tables to the seller-sized joins.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ RUN_KEY = (
     "codpais", "aniocampanaproceso", "aniocampanaexpo", "tipoarp",
     "tipopersonalizacion", "perfil", "flagcarga",
 )
-# Upper bound on rows of a run-level table (offers, rules) that may be broadcast.
-MAX_RUN_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -53,12 +50,6 @@ class Run:
         return cond
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_RUN_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it under ``max_rows``; else leave it
-    to a shuffle join. Meant for run-level tables, counted once."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def run_rows(params: DataFrame, run: Run) -> DataFrame:
     return params.where(run.condition())
 

@@ -47,7 +47,7 @@ FINAL_OFFER_FIELDS = (
 WEB_ORDER_LINE_FIELDS = (
     *COUNTRY,
     Field("aniocampana"), Field("aniocampanaweb", source="aniocampana"), Field("codebelista"),
-    Field("pedidoid", "int"), Field("pedidodetalleid", "int"), Field("codventa"),
+    Field("pedidoid", "long"), Field("pedidodetalleid", "long"), Field("codventa"),
     Field("cantidad", "int"), Field("importetotal", "money"), Field("flagofertaweb", "int"),
     Field("flagprocesado", "int"), Field("ordenpedidowd", "int"), Field("origenpedidoweb", "int"),
     Field("fechacreacion", "day"),

@@ -37,7 +37,7 @@ def offer_products(tables: RunTables, run: runs.Run) -> DataFrame:
     rows = runs.run_rows(tables.params, run).where(F.col("preciooferta") > 0).select(
         "codtactica", F.trim("codcuc").alias("cuc")
     ).distinct()
-    return runs.checked_broadcast(rows)
+    return rows
 
 
 def top_offers(tables: RunTables, run: runs.Run) -> DataFrame:
@@ -209,7 +209,7 @@ def offer_feed(
     ceiling = F.col(price_ceiling).cast("double") if price_ceiling else F.lit(None).cast("double")
     return (
         assignments.join(F.broadcast(parents), "codtactica")
-        .join(F.broadcast(target_items), "sale_code", "left")
+        .join(target_items, "sale_code", "left")
         .select(
             F.lit(run.country).alias("country"),
             F.lit(run.lever).alias("lever"),
@@ -222,7 +222,7 @@ def offer_feed(
             F.lit(run.cohort).alias("cohort"),
             F.lit(run.profile).alias("profile"),
             day.alias("start_day"),
-            day.alias("end_day"),
+            F.when(day.isNotNull(), 0).alias("end_day"),
             F.col("position").cast("int").alias("position"),
             F.lit(0).alias("manual"),
             F.col("link_code").cast("int").alias("link_code"),
@@ -257,7 +257,7 @@ def offer_catalog(tables: RunTables, run: runs.Run) -> DataFrame:
     return (
         rows.join(items, "cuc", "left")
         .join(names, "cuc", "left")
-        .join(F.broadcast(target), "codventa", "left")
+        .join(target, "codventa", "left")
         .join(paid_units, "codtactica", "left")
         .select(
             "codtactica", "tipotactica", "kind", "cuc", "codsap", "descripcuc", "desmarca",

@@ -125,7 +125,7 @@ def ingest_system(
             continue
         if feed.campaign_column:
             values = rows.select(feed.campaign_column).distinct().collect()
-            touched[name] = sorted(r[0] for r in values if r[0] is not None)
+            touched[name] = sorted((r[0] for r in values), key=lambda c: (c is None, c))
         else:
             touched[name] = []
     if ledger_path is not None:

@@ -71,7 +71,7 @@ def run_offer_rows(params: DataFrame, run: runs.Run) -> DataFrame:
         .groupBy("codtactica", F.trim("codcuc").alias("cuc"), "tipotactica")
         .agg(F.max("unidades").alias("unidades"), F.max("preciooferta").alias("preciooferta"))
     )
-    return runs.checked_broadcast(rows)
+    return rows
 
 
 @dataclass

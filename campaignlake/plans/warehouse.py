@@ -16,7 +16,7 @@ import datetime as dt
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlake.operators import dimensions as dims
@@ -82,14 +82,20 @@ def warehouse_tables(as_of: dt.datetime) -> tuple[WarehouseTable, ...]:
     )
 
 
+def in_campaigns(column: Column, campaigns: list[str | None]) -> Column:
+    """Whether a row belongs to one of ``campaigns``; None stands for rows without a campaign."""
+    named = column.isin([c for c in campaigns if c is not None])
+    return F.coalesce(named, F.lit(False)) | column.isNull() if None in campaigns else named
+
+
 def referring_campaigns(lines: DataFrame, catalog_campaigns: list[str]) -> list[str]:
     """Campaigns of lines that refer to one of ``catalog_campaigns``: a catalogue
     change reprices them, so their fact partitions are rebuilt too."""
     if not catalog_campaigns:
         return []
     ref = sales.resolved_ref_campaign(F.col("aniocampana"), F.col("aniocampanaref"))
-    rows = lines.where(ref.isin(catalog_campaigns)).select("aniocampana").distinct().collect()
-    return [r[0] for r in rows if r[0] is not None]
+    rows = lines.where(in_campaigns(ref, catalog_campaigns)).select("aniocampana").distinct().collect()
+    return [r[0] for r in rows]
 
 
 def refresh(
@@ -117,12 +123,13 @@ def refresh(
             if previous is not None:
                 inputs["_previous"] = previous.select("pt_country", "codebelista", "aniocampanaprimerpedidoweb")
         campaigns: list[str] | None = None
-        if touched is not None and table.campaign_scoped:
-            campaigns = sorted({c for f in table.feeds if f.campaign_column for c in touched.get(f.name, [])})
+        # A change of items or codes carries no campaign but can reach any, so the table is rebuilt whole.
+        whole = any(f.name in touched and not f.campaign_column for f in table.feeds) if touched is not None else True
+        if not whole and table.campaign_scoped:
+            campaigns = list({c for f in table.feeds if f.campaign_column for c in touched.get(f.name, [])})
             if table.name == "fact_sales":
-                campaigns = sorted(set(campaigns) | set(
-                    referring_campaigns(work[fd.SALE_LINES.name], touched.get(fd.CATALOG.name, []))
-                ))
+                referring = referring_campaigns(work[fd.SALE_LINES.name], touched.get(fd.CATALOG.name, []))
+                campaigns = list({*campaigns, *referring})
             if not campaigns:
                 continue
             for f in table.feeds:
@@ -130,7 +137,7 @@ def refresh(
                 # refer to, so only its lines are cut to the touched campaigns.
                 scoped = f.campaign_column and (table.name != "fact_sales" or f is fd.SALE_LINES)
                 if scoped:
-                    inputs[f.name] = work[f.name].where(F.col(f.campaign_column).isin(campaigns))
+                    inputs[f.name] = work[f.name].where(in_campaigns(F.col(f.campaign_column), campaigns))
         rows = table.build(inputs)
         if table.partitions:
             rows = rows.checkpoint(eager=True) if table.name == "dim_seller" else rows

@@ -26,7 +26,7 @@ OBSERVATION = (*SELLER_KEY, "fechahora", "iporigen")
 
 def login_observations(rows: DataFrame) -> DataFrame:
     """Distinct (seller-campaign, event time text, address) of known sellers."""
-    known = F.trim(F.coalesce(F.col("codebelista"), F.lit(""))) != ""
+    known = F.coalesce(F.col("codebelista"), F.lit("")).rlike(r"\S")
     return rows.where(known).select(*OBSERVATION).distinct()
 
 

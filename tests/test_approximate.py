@@ -4,7 +4,7 @@ import math
 
 from campaignlake.jobs import warehouse_jobs
 from campaignlake.jobs.reference_sql import reference_sql
-from conftest import data_dir, duck_for
+from table_compare import data_dir, duck_for
 
 
 def test_distinct_buyers_within_ten_percent(spark):

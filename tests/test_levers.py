@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from campaignlake.operators.offers import cohorts, runs
 from campaignlake.plans import allocate
 from campaignlake.plans.recommend import EstablishedScoring, RunTables
-from conftest import data_dir
+from table_compare import data_dir
 
 RUN = runs.Run("PE", "202317", "202318", "E", "OPT")
 

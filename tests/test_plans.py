@@ -11,7 +11,7 @@ from campaignlake.operators.versioning import merge_latest
 from campaignlake.plans import ingest
 from campaignlake.sources import feeds as fd
 from campaignlake.sources import lake
-from conftest import data_dir, rows_of
+from table_compare import data_dir, rows_of
 
 
 def plan_text(df) -> str:

@@ -3,7 +3,7 @@
 from campaignlake.operators.offers import runs
 from campaignlake.plans.recommend import RunTables
 from campaignlake.plans.run import recommend_all
-from conftest import data_dir
+from table_compare import data_dir
 
 DAYS = {1: 0, 2: -1, 3: 1, 4: 2, 5: 3, 6: 4}
 

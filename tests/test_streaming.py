@@ -11,7 +11,7 @@ from campaignlake.plans.ingest import text_schema
 from campaignlake.sources import feeds as fd
 from campaignlake.streaming.login_counts import start_login_counts
 from campaignlake.streaming.merge_stream import start_merge_stream
-from conftest import assert_same, data_dir, duck_for, rows_of
+from table_compare import assert_same, data_dir, duck_for, rows_of
 
 
 def _arrivals(spark, base, feed, pieces, seed):

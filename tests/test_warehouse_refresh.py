@@ -1,7 +1,7 @@
 """An incremental warehouse refresh equals a full rebuild of the sales fact."""
 
 from campaignlake.jobs import warehouse_jobs
-from conftest import data_dir, rows_of
+from table_compare import data_dir, rows_of
 
 
 def test_incremental_refresh_equals_full_build(spark):
