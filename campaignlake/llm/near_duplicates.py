@@ -27,9 +27,11 @@ from campaignlake.llm.textbytes import IS_SPACE, LOWER, ByteHashes, TextSlice, m
 
 SHINGLE_WORDS = 5
 LEADERS = 8
+#: Indexed shingles that similar sets must share. Each set puts as many more into the index, less one.
+WITNESSES = 3
 #: Shingles whose frequency is known to all tasks. The others count as equally rare, which costs time only.
 FREQUENT = 100_000
-_COUNTED_TOGETHER = 2_000_000
+_COUNTED_TOGETHER = 1_000_000
 #: Ids are sieved by a hash of so many values before their sets are built. Ids that pass by chance do no harm.
 SIEVE = 1 << 22
 
@@ -119,7 +121,7 @@ def near_duplicates(
                 sums = np.zeros((2, len(shingles) + 1), np.uint64)
                 np.cumsum([mixed(shingles), mixed(shingles ^ np.uint64(0x5DEECE66D))], axis=1, out=sums[:, 1:])
                 keys = [pa.array((s[starts[1:]] - s[starts[:-1]]).view(np.int64)) for s in sums]
-                length = np.where(n, n + (-percent * n) // 100 + 1, 0)
+                length = np.minimum(n, n + (-percent * n) // 100 + WITNESSES)
                 ends = np.cumsum(length)
                 at = np.arange(ends[-1]) + np.repeat(starts[:-1] - ends + length, length)
                 first = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(shingles[at].view(np.int64)))
@@ -167,19 +169,25 @@ def near_duplicates(
 
     entry = F.struct("id", "n", "place")
     leaders = index.groupBy("shingle", "block").agg(
-        F.array_distinct(F.array(*[F.min(F.struct(F.xxhash64(F.lit(k), "id").alias("hash"), entry.alias("entry"))) for k in range(LEADERS)])).alias("leaders")
+        F.array_distinct(F.array(*[F.min_by(entry, F.xxhash64(F.lit(k), "id")) for k in range(LEADERS)])).alias("leaders")
     )
 
     def possible(pairs: DataFrame) -> DataFrame:
-        """Pairs ``(a, b, n, m)`` that may share enough, judged by the first shingle they share."""
-        bounded = pairs.groupBy("a", "b", "n", "m").agg(F.least(F.col("n") - F.min("place"), F.col("m") - F.min("place_b")).alias("most"))
-        return bounded.where(_enough(F.col("most"), percent, F.col("n"), F.col("m"))).drop("most")
+        """Pairs ``(a, b, n, m)`` that may share enough, judged by what they share in the index.
+
+        That must be ``WITNESSES`` shingles, or all that small sets need, and enough must follow the first.
+        """
+        most = F.least(F.col("n") - F.min("place"), F.col("m") - F.min("place_b"))
+        bounded = pairs.groupBy("a", "b", "n", "m").agg(most.alias("most"), F.count("*").alias("found"))
+        needed = F.least(F.lit(WITNESSES), F.ceil(F.greatest("n", "m") * percent / 100))
+        return bounded.where(_enough(F.col("most"), percent, F.col("n"), F.col("m")) & (F.col("found") >= needed)).drop("most", "found")
 
     def may_follow(n: Column, place: Column, m: Column, place_b: Column) -> Column:
-        return _enough(F.least(n - place, m - place_b), percent, n, m)
+        """Whether a shingle at these places can be among the first ``WITNESSES`` that similar sets share."""
+        return _enough(F.least(n - place, m - place_b) + (WITNESSES - 1), percent, n, m)
 
     suited = F.filter(
-        "leaders.entry", lambda b: (b["id"] != F.col("id")) & may_follow(F.col("n"), F.col("place"), b["n"], b["place"])
+        "leaders", lambda b: (b["id"] != F.col("id")) & may_follow(F.col("n"), F.col("place"), b["n"], b["place"])
     )
     led = index.join(leaders, ["shingle", "block"]).select(F.col("id").alias("a"), "n", "place", F.explode(suited).alias("leader"))
     led = led.select("a", "n", "place", F.col("leader.id").alias("b"), F.col("leader.n").alias("m"), F.col("leader.place").alias("place_b"))
@@ -214,8 +222,12 @@ def near_duplicates(
     most = F.least(one + F.col("m") - other, other + F.col("n") - one)
     follows = F.coalesce(same_leader & _enough(one + other - F.col("near.leader_n"), percent, F.col("n"), F.col("m")), F.lit(False))
     excluded = F.coalesce(same_leader & ~_enough(most, percent, F.col("n"), F.col("m")), F.lit(False))
-    rest = left.where(~excluded).select(F.col("id").alias("a"), "b", "n", "m", "place", "place_b", follows.alias("follows")).checkpoint()
-    asked = possible(rest.where(~F.col("follows"))).join(answers.select("a", "b"), ["a", "b"], "left_anti")
+    ordered = F.col("id") < F.col("b")
+    in_order = [F.when(ordered, F.col(x)).otherwise(F.col(y)).alias(c) for x, y, c in (("id", "b", "a"), ("n", "m", "n"), ("place", "place_b", "place"))]
+    in_order += [F.when(ordered, F.col(y)).otherwise(F.col(x)).alias(c) for x, y, c in (("id", "b", "b"), ("n", "m", "m"), ("place", "place_b", "place_b"))]
+    rest = left.where(~excluded).select(*in_order, follows.alias("follows")).checkpoint()
+    known_pairs = answers.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    asked = possible(rest.where(~F.col("follows"))).join(known_pairs, ["a", "b"], "left_anti")
     further = rest.where("follows").select("a", "b").unionAll(compared(asked).where(linked).select("a", "b"))
     groups = components(links.unionAll(further))
 
