@@ -30,8 +30,8 @@ LEADERS = 8
 #: Indexed shingles that similar sets must share. Each set puts as many more into the index, less one.
 WITNESSES = 3
 #: Shingles whose frequency is known to all tasks. The others count as equally rare, which costs time only.
-FREQUENT = 100_000
-_COUNTED_TOGETHER = 1_000_000
+FREQUENT = 500_000
+_COUNTED_TOGETHER = 4_000_000
 #: Ids are sieved by a hash of so many values before their sets are built. Ids that pass by chance do no harm.
 SIEVE = 1 << 22
 
@@ -58,7 +58,7 @@ def _frequent(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
 
     def often(seen: list[np.ndarray]) -> pa.RecordBatch:
         value, n = np.unique(np.concatenate(seen), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(value[n > 3].view(np.int64)), pa.array(n[n > 3])], ["shingle", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(value[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[np.ndarray] = []
