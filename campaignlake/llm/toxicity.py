@@ -64,8 +64,8 @@ def _passages(text: TextSlice) -> _Passages:
         count = np.maximum(ends - begins + 2 - length + 1, 0)  # with the spaces around the word
         first = np.cumsum(count) - count
         at = np.arange(count.sum()) + np.repeat(begins - 1 - first, count)
-        grams.append((hashes.of(at, at + length) + np.uint64(k)) % np.uint64(BUCKETS))
-        words.append(np.repeat(np.arange(len(begins)), count))
+        grams.append(((hashes.of(at, at + length) + np.uint64(k)) % np.uint64(BUCKETS)).astype(np.int32))
+        words.append(np.repeat(np.arange(len(begins), dtype=np.int32), count))
     row = np.searchsorted(starts, begins, "right") - 1
     per_row = np.bincount(row, minlength=text.n_rows)
     nth = np.arange(len(begins)) - (np.cumsum(per_row) - per_row)[row]
@@ -76,7 +76,7 @@ def _passages(text: TextSlice) -> _Passages:
     in_word = np.bincount(np.concatenate(words), minlength=len(begins))
     weight = 1 / (np.maximum(size, PASSAGE_WORDS // 2)[passage] * np.maximum(in_word, 1))
     return _Passages(
-        np.concatenate(grams).astype(np.int64), np.concatenate(words), weight, passage, np.repeat(np.arange(text.n_rows), parts)
+        np.concatenate(grams), np.concatenate(words), weight, passage, np.repeat(np.arange(text.n_rows), parts)
     )
 
 
@@ -100,7 +100,7 @@ def _evidence(batches: list[tuple[_Passages, np.ndarray]], share: float) -> np.n
     found = np.zeros((2, BUCKETS))
     for p, label in batches:
         text_of_gram = p.text_of_passage[p.passage_of_word[p.word_of_gram]]
-        in_text = np.unique(p.grams * len(label) + text_of_gram)
+        in_text = np.unique(p.grams.astype(np.int64) * len(label) + text_of_gram)
         for k in (0, 1):
             found[k] += np.bincount(in_text[label[in_text % len(label)] == k] // len(label), minlength=BUCKETS)
     evidence = np.log((found[1] + PRIOR_TEXTS * share) / (found.sum(0) + PRIOR_TEXTS) / share)
@@ -153,7 +153,7 @@ def train(texts: pa.Array, toxic: np.ndarray, dimensions: int = 8, epochs: int =
     return Model(vectors.astype(np.float32), direction.astype(np.float32), offset)
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 8000) -> Model:
+def train_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 6000) -> Model:
     """Train on about ``most`` labelled texts outside the held-out fold."""
     known = labels.where(~held_out(id_col) & F.col("toxic").isNotNull()).select(id_col, F.col("toxic").cast("int").alias("_toxic"))
     chosen = bounded_sample(known, id_col, most)
