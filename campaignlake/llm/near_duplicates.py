@@ -121,12 +121,20 @@ def near_duplicates(
                 sums = np.zeros((2, len(shingles) + 1), np.uint64)
                 np.cumsum([mixed(shingles), mixed(shingles ^ np.uint64(0x5DEECE66D))], axis=1, out=sums[:, 1:])
                 keys = [pa.array((s[starts[1:]] - s[starts[:-1]]).view(np.int64)) for s in sums]
+                ids = batch.column(0).slice(part.first_row, part.n_rows)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(n), *keys], ["id", "n", "key1", "key2"])
+
+    def index_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(1)):
+                shingles, starts = _sets(part, words, shared.value)
+                n = np.diff(starts)
                 length = np.minimum(n, n + (-percent * n) // 100 + WITNESSES)
                 ends = np.cumsum(length)
                 at = np.arange(ends[-1]) + np.repeat(starts[:-1] - ends + length, length)
                 first = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(shingles[at].view(np.int64)))
                 ids = batch.column(0).slice(part.first_row, part.n_rows)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(n), *keys, first], ["id", "n", "key1", "key2", "first"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(n), first], ["id", "n", "first"])
 
     def compared(pairs: DataFrame) -> DataFrame:
         """Add ``shared``, the number of elements that the sets of ``a`` and ``b`` have in common.
@@ -155,13 +163,15 @@ def near_duplicates(
         joined = pairs.join(first, "a").join(second, "b").withColumn("shared", F.size(F.array_intersect("_a", "_b")))
         return joined.drop("_a", "_b").distinct()
 
-    signed = texts.mapInArrow(sign, f"id {kind}, n long, key1 long, key2 long, first array<long>").checkpoint()
+    signed = texts.mapInArrow(sign, f"id {kind}, n long, key1 long, key2 long").checkpoint()
     same = ["n", "key1", "key2"]
     known = signed.where("n > 0 and id is not null")
     classes = known.groupBy(same).agg(F.min("id").alias("one"))
 
     block = F.floor(F.log("n") / F.log(F.lit(100 / percent))).cast("int").alias("block")
-    postings = known.select("id", "n", F.posexplode("first").alias("place", "shingle"))
+    # The indexed shingles are derived from the texts each time: kept, they would take as much room as the texts.
+    indexed = texts.where("id is not null").mapInArrow(index_shingles, f"id {kind}, n long, first array<long>")
+    postings = indexed.select("id", "n", F.posexplode("first").alias("place", "shingle"))
     several = postings.groupBy("shingle").count().where("count > 1").select("shingle")
     index = postings.join(several, "shingle", "left_semi").join(classes.select(F.col("one").alias("id")), "id", "left_semi")
     different = index.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
