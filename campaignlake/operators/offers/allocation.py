@@ -128,16 +128,18 @@ def top_slots(kept_scores: DataFrame, top_offers: DataFrame, k: int) -> DataFram
 
 
 def daily_offers(
-    scores: DataFrame, n: int, schedule: tuple[int, ...] = DEFAULT_DAY_SCHEDULE
+    scores: DataFrame, n: int | None, schedule: tuple[int, ...] = DEFAULT_DAY_SCHEDULE
 ) -> DataFrame:
-    """Daily-offer lever: each seller's top ``n`` offers, zeros included, with start day.
+    """Daily-offer lever: each seller's top ``n`` offers (all if None), zeros included, with start day.
 
     Ranks map to start days through ``schedule``; later ranks get NULL. The rank
     filter compares with a literal, so Spark plans a per-seller group limit.
     """
     w = Window.partitionBy("codebelista").orderBy(F.col("score").desc(), F.col("codtactica").asc())
     days = F.array(*[F.lit(d) for d in schedule])
-    ranked = scores.withColumn("offer_rank", F.row_number().over(w)).where(F.col("offer_rank") <= n)
+    ranked = scores.withColumn("offer_rank", F.row_number().over(w))
+    if n is not None:
+        ranked = ranked.where(F.col("offer_rank") <= n)
     return ranked.select(
         "codebelista",
         "codtactica",
@@ -395,9 +397,11 @@ def personalized_offers(
     offer_pairs = offer_products.select("codtactica", "cuc").join(prod_pairs, "cuc").select(
         "codtactica", "pair"
     )
-    cands = scores.where(F.col("probability") != 0).select("codebelista", "codtactica", "probability")
+    scores = scores.select("codebelista", "codtactica", "probability")
+    cands = scores.where(F.col("probability") != 0)
     if resolve:
-        kept = resolve_overlaps(cands.withColumnRenamed("probability", "score"), offer_products)
+        # Offers with a zero score are never kept, but count in the order products are visited.
+        kept = resolve_overlaps(scores.withColumnRenamed("probability", "score"), offer_products)
         cands = cands.join(kept, ["codebelista", "codtactica"], "left_semi")
     # Top, forced and free slots all read the candidates: materialize them once.
     cands = cands.checkpoint(eager=True)

@@ -189,6 +189,7 @@ def feature_grid(
         _zero("optimal_price").cast("double").alias("optimal_price"),
         F.col("floor_price"),
         F.when(is_bundle, _zero("_b_total")).otherwise(F.lit(0.0)).alias("bundle_total"),
+        F.coalesce(F.col("_rec") - cycle, F.lit(0.0)).cast("double").alias("product_gap"),
     )
     out = out.withColumn("average", F.coalesce(F.col("_avg"), F.lit(0.0))).drop("_avg")
     return out.where(~is_bundle | F.col("floor_price").isNotNull())
@@ -347,7 +348,8 @@ def bundle_rollup(grid: DataFrame, group_cols: Sequence[str] = PEER_GROUP) -> Da
 
     Cycles take the ceiled group mean (zeros included) and a zero optimal price
     takes the floor, before rolling up. Sales gap = the bundle's average sale;
-    price gap = sum of offer prices - summed optimal prices.
+    price gap = sum of offer prices - summed optimal prices. The repurchase gap sums
+    each bought product's recency less the seller's own cycle.
     """
     g = [*group_cols, "codtactica", "cuc"]
     rows = grid.where(F.col("tipotactica") == "Bundle")
@@ -370,7 +372,7 @@ def bundle_rollup(grid: DataFrame, group_cols: Sequence[str] = PEER_GROUP) -> Da
         F.max("trigger_rate").alias("trigger_rate"),
         F.avg("cycle").alias("cycle"),
         F.max("min_sale").alias("min_sale"),
-        F.sum(F.col("recency") - F.col("cycle")).alias("repurchase_gap"),
+        F.sum("product_gap").alias("repurchase_gap"),
         F.sum("optimal_price").alias("optimal_price"),
         F.sum("offer_price").alias("offer_price"),
         F.max("average").alias("average"),
@@ -424,9 +426,9 @@ def offer_features(singles: DataFrame, bundles: DataFrame) -> DataFrame:
     """One row per (seller, offer): single offers (one product each) and bundles."""
     cols = list(OFFER_FEATURES)
     single_rows = singles.groupBy(
-        "codebelista", "codregion", "codcomportamientorolling", "tenure", "codtactica",
-        "tipotactica", "unidades",
+        "codebelista", "codregion", "codcomportamientorolling", "tenure", "codtactica", "tipotactica",
     ).agg(
+        F.sum("unidades").alias("unidades"),
         F.max("bought").alias("bought"),
         F.max("own_frequency").alias("own_frequency"),
         *[F.sum(c).alias(c) for c in ("total", "net_last6", "net_prev6", "net_yoy6", "repurchase_gap",

@@ -84,6 +84,12 @@ def daily(scores: DataFrame, tables: RunTables, run: runs.Run) -> DataFrame:
     return allocation.daily_offers(scores.withColumnRenamed("probability", "score"), n)
 
 
+def default_daily(default_scores: DataFrame) -> DataFrame:
+    """Daily offers for sellers without a score: every offer of the run, under one placeholder seller."""
+    scores = default_scores.select(F.lit(DEFAULT_SELLER).alias("codebelista"), "codtactica", F.col("probability").alias("score"))
+    return allocation.daily_offers(scores, None)
+
+
 def final_offers(
     tables: RunTables, run: runs.Run, scores: DataFrame, ceilings: DataFrame, n: int | None = None
 ) -> DataFrame:
@@ -97,12 +103,14 @@ def final_offers(
     links = singles.groupBy("codtactica").agg(
         F.max("codvinculoof").alias("codvinculoof"), F.max(F.trim("codcuc")).alias("cuc")
     )
-    cands = scores.where(F.col("probability") != 0).join(F.broadcast(links.select("codtactica")), "codtactica", "left_semi")
+    # Bundles and zero scores take part in overlap resolution and drop out after it.
     kept = allocation.resolve_overlaps(
-        cands.select("codebelista", "codtactica", F.col("probability").alias("score")),
+        scores.select("codebelista", "codtactica", F.col("probability").alias("score")),
         offer_products(tables, run),
     )
-    cands = cands.join(kept, ["codebelista", "codtactica"], "left_semi")
+    cands = scores.join(kept, ["codebelista", "codtactica"], "left_semi").join(
+        links.select("codtactica"), "codtactica", "left_semi"
+    )
     w = Window.partitionBy("codebelista").orderBy(F.col("probability").desc(), "codtactica")
     ranked = cands.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
     attrs = tables.items.groupBy(F.trim("cuc").alias("cuc")).agg(
@@ -141,12 +149,11 @@ def final_offer_split(
     the personalized list, the other two copied); positions 4-12 take the best
     unused non-zero offers."""
     order = positions or FINAL_OFFER_ORDER.get(run.country, DEFAULT_FINAL_OFFER_ORDER)
-    cands = scores.where(F.col("probability") != 0)
     kept = allocation.resolve_overlaps(
-        cands.select("codebelista", "codtactica", F.col("probability").alias("score")),
+        scores.select("codebelista", "codtactica", F.col("probability").alias("score")),
         offer_products(tables, run),
     )
-    cands = cands.join(kept, ["codebelista", "codtactica"], "left_semi")
+    cands = scores.join(kept, ["codebelista", "codtactica"], "left_semi")
     w = Window.partitionBy("codebelista").orderBy(F.col("probability").desc(), "codtactica")
     ranked = cands.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= FINAL_OFFER_POSITIONS)
     mapping = F.create_map(*[x for i, r in enumerate(order, start=1) for x in (F.lit(r), F.lit(i))])

@@ -22,7 +22,7 @@ def recommend(tables: RunTables, run: runs.Run, cannibalization: bool = True) ->
     The run stops (no rows) when the offer checks find anything or its slots
     do not add up. Established runs score with purchase-history features, new
     runs with penetration lift; the lever picks the allocation rules. New-cohort
-    slot-based runs also carry the default list for unscored sellers.
+    slot-based and daily-offer runs also carry the default list for unscored sellers.
     """
     no_picks = tables.params.limit(0).select(
         F.lit(None).cast("string").alias("codebelista"), "codtactica", F.lit(1).alias("position")
@@ -40,7 +40,10 @@ def recommend(tables: RunTables, run: runs.Run, cannibalization: bool = True) ->
         new = NewSellerScoring(tables, run)
         scores, default = new.scores, new.default_scores
     if run.lever == "ODD":
-        picks = allocate.daily(scores, tables, run).withColumnRenamed("offer_rank", "position")
+        picks = allocate.daily(scores, tables, run)
+        if default is not None:
+            picks = picks.unionByName(allocate.default_daily(default))
+        picks = picks.withColumnRenamed("offer_rank", "position")
         return allocate.offer_feed(tables, run, picks, start_day="start_day")
     if run.lever == "OF":
         if run.cohort != "E":
