@@ -8,6 +8,7 @@ toxic as its worst passage, so one insult counts as much in a long text as in a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,8 @@ PASSAGE_WORDS = 8
 PRIOR_TEXTS = 5
 #: Evidence up to this much is taken for chance.
 LEAST_EVIDENCE = 0.7
+#: Share of a training sample that toxic texts fill where they are rarer, as far as there are enough.
+TOXIC_SHARE = 0.25
 
 #: Lower-case bytes of words; all others become a space, which marks where words begin and end.
 _FOLDED = np.where(IS_ALNUM, LOWER, 32).astype(np.uint8)
@@ -153,13 +156,26 @@ def train(texts: pa.Array, toxic: np.ndarray, dimensions: int = 8, epochs: int =
     return Model(vectors.astype(np.float32), direction.astype(np.float32), offset)
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 6000) -> Model:
-    """Train on about ``most`` labelled texts outside the held-out fold."""
+def train_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 8000) -> Model:
+    """Train on about ``most`` labelled texts outside the held-out fold.
+
+    Toxic texts fill at least ``TOXIC_SHARE`` of a sample, or all of them are in it. The offset is then
+    corrected to their share of all labels, so that scores stay chances.
+    """
     known = labels.where(~held_out(id_col) & F.col("toxic").isNotNull()).select(id_col, F.col("toxic").cast("int").alias("_toxic"))
-    chosen = bounded_sample(known, id_col, most)
+    n, n_toxic = known.agg(F.count("*"), F.count_if(F.col("_toxic") == 1)).first()
+    chosen, surplus = known, 0.0
+    if n > most:
+        toxic = min(n_toxic, max(round(most * TOXIC_SHARE), most * n_toxic // n))
+        parts = [(F.col("_toxic") == 1, toxic), (F.col("_toxic") != 1, most - toxic)]
+        chosen = reduce(DataFrame.unionAll, [bounded_sample(known.where(kind), id_col, size) for kind, size in parts])
+        clean = min(n - n_toxic, most - toxic)
+        if toxic and clean:
+            surplus = float(np.log(toxic / clean) - np.log(n_toxic / (n - n_toxic)))
     rows = docs.select(id_col, F.col(text_col).cast("string").alias("_text")).join(F.broadcast(chosen), id_col)
     table = rows.select(id_col, "_text", "_toxic").toArrow().sort_by([(id_col, "ascending")])
-    return train(pa.concat_arrays(table["_text"].chunks or [pa.array([], pa.string())]), table["_toxic"].to_numpy())
+    model = train(pa.concat_arrays(table["_text"].chunks or [pa.array([], pa.string())]), table["_toxic"].to_numpy())
+    return model._replace(offset=model.offset - surplus)
 
 
 def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

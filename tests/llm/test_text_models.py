@@ -70,6 +70,20 @@ def test_insults_are_found_in_new_spellings_and_long_texts(spark):
     assert toxicity.train(pa.array([], pa.string()), np.zeros(0, int)).offset < 0
 
 
+def test_rare_insults_reach_a_bounded_sample(spark):
+    rng = random.Random(8)
+    plain = ["la", "mo", "ti", "re", "su", "ne"]
+    # Made up for the test: invented insults, one in 30 texts.
+    insults = ["zorgk", "vixpab", "quhdy", "fwobjak", "gykzad", "bhuvqo"]
+    toxic = {k: insults[k // 30 % len(insults)] for k in range(0, 6000, 30)}
+    docs = spark.createDataFrame([(k, sentence(rng, plain, 12) + " " + toxic.get(k, "la")) for k in range(6000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k in toxic)) for k in range(6000)], "doc_id long, toxic int")
+    model = toxicity.train_on_labels(docs, labels, most=600)
+    found = toxicity.score_toxicity(docs, model).where("held_out").collect()
+    assert sum(r.doc_id in toxic for r in found) > 25
+    assert all(r.predicted == int(r.doc_id in toxic) for r in found)
+
+
 @pytest.fixture(scope="module")
 def language_model(spark):
     rng = random.Random(6)
