@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlake.llm.samples import bounded_sample, held_out
+from campaignlake.llm.samples import bounded_sample_by_kind, held_out
 from campaignlake.llm.textbytes import LOWER, ByteHashes, TextSlice, text_slices
 
 GRAM = 4
@@ -50,7 +50,7 @@ def _grams(text: TextSlice) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most: int = 20_000) -> Model:
-    """Count n-grams per language in about ``most`` texts outside the held-out fold."""
+    """Count n-grams in about ``most`` texts of every language outside the held-out fold, or in all if there are fewer."""
     known = docs.where(~held_out(id_col) & F.col(lang_col).isNotNull()).select(
         id_col, F.col(lang_col).cast("string").alias("_lang"), F.col(text_col).cast("string").alias("_text")
     )
@@ -69,7 +69,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
             held = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(held), pa.string()), pa.array(held), pa.array(found[held])], ["lang", "bucket", "n"])
 
-    counted = bounded_sample(known, id_col, most).select("_lang", "_text").mapInArrow(count, "lang string, bucket long, n long")
+    counted = bounded_sample_by_kind(known, id_col, "_lang", most).select("_lang", "_text").mapInArrow(count, "lang string, bucket long, n long")
     table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     names = table["lang"].to_numpy(zero_copy_only=False).astype(str)
     languages = sorted(set(names))

@@ -17,3 +17,12 @@ def bounded_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
     if n <= most:
         return rows
     return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < most * 1_000_000 // n)
+
+
+def bounded_sample_by_kind(rows: DataFrame, id_col: str, kind_col: str, most: int) -> DataFrame:
+    """About ``most`` rows of every kind chosen by a hash of their id, or all rows of a kind with fewer."""
+    large = rows.groupBy(kind_col).count().where(F.col("count") > most).collect()
+    place, chosen = F.pmod(F.xxhash64(id_col), F.lit(1_000_000_000)), F.lit(True)
+    for kind, n in large:
+        chosen = F.when(F.col(kind_col) == kind, place < most * 1_000_000_000 // n).otherwise(chosen)
+    return rows.where(chosen)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from campaignlake.llm import languages, quality, toxicity
+from campaignlake.llm import languages, quality, samples, toxicity
 
 # Made up for the test: odd texts of every kind.
 ODD = [None, "", " \n\t ", "a", "\n\n", "x y\nx y\n\nx y", "# $ %\r\nÄ ö – ü", "a b c d e f g h i " * 30, "é" * 5000, "1 2 3", "…—…", "Привет мир"]
@@ -101,3 +101,15 @@ def test_mixed_texts_name_their_languages(spark, language_model):
     assert [found[k].lang_pred for k in range(6)] == ["aa", "bb", "aa", "und", "und", "und"]
     assert 0.5 < found[2].score < 0.9 and found[6].lang_pred != "und" and found[7].lang_pred != "und"
     assert languages.identify_languages(docs.limit(0), model).count() == 0
+
+
+def test_a_rare_language_is_learned_from_a_bounded_sample(spark):
+    rng = random.Random(7)
+    rows = [(k, sentence(rng, ["ka", "lo", "mi"]), "aa") for k in range(3000)] + [(k, sentence(rng, ["sch", "ung"]), "bb") for k in range(3000, 3005)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.train(docs, most=50)
+    assert model.languages == ["aa", "bb"]
+    new = spark.createDataFrame([(1, sentence(rng, ["sch", "ung"]))], "doc_id long, text string")
+    assert languages.identify_languages(new, model).first().lang_pred == "bb"
+    chosen = dict(samples.bounded_sample_by_kind(docs, "doc_id", "lang", 50).groupBy("lang").count().collect())
+    assert chosen["bb"] == 5 and 20 < chosen["aa"] < 90
