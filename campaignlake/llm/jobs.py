@@ -14,6 +14,7 @@ from campaignlake.llm import (
     languages,
     near_duplicates,
     packing,
+    passage_quality,
     quality,
     repeated_spans,
     secrets,
@@ -67,6 +68,13 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, by a model of its passages trained on labelled documents outside the held-out fold."""
+    documents = _table(spark, sf_dir, "documents")
+    model = passage_quality.train_on_labels(documents, _table(spark, sf_dir, "labels"))
+    return passage_quality.score_quality(documents, model)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of every document that repeat benchmark items, and whether they contaminate it."""
     matches = decontamination.find_matches(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
