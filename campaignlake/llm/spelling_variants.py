@@ -27,11 +27,14 @@ FIRST_ACCENTED = 0xC0
 GROUPS = ("e", "n", "t", "a", "i", "r", "o", "s", "h", "l", "d", "u", "c", "mg", "pbf", "vwykjxqz")
 #: Branches have about as many words as the vocabulary divided by this, but no fewer than ``BRANCH_WORDS``.
 BRANCHES = 2000
-BRANCH_WORDS = 4000
-LEAF_WORDS = 12
+BRANCH_WORDS = 10_000
+LEAF_WORDS = 64
+#: Words up to this length are compared in one go, longer ones with others of about their length.
+PADDED = 24
+ENDS = 3
 #: Words searched for together, and candidates verified together.
 _BATCH = 1 << 15
-_VERIFIED_BYTES = 1 << 24
+_VERIFIED_BYTES = 1 << 20
 
 _GROUP_OF = np.zeros(256, np.int64)
 for _k, _letters in enumerate(GROUPS):
@@ -87,21 +90,47 @@ def _counted(text: TextSlice, least_letters: int) -> pa.RecordBatch:
 
 
 class _Words(NamedTuple):
-    """Words as Latin-1 bytes, and how many letters of each group they have."""
+    """Words as Latin-1 bytes, and what tells words apart that are not near.
+
+    That is how many letters of each group they have, which letters an odd number of times, and their first and last
+    letters.
+    """
 
     letters: np.ndarray
     starts: np.ndarray
+    size: np.ndarray
+    short: np.ndarray
     counts: np.ndarray
+    odd: np.ndarray
+    head: np.ndarray
+    tail: np.ndarray
 
     @staticmethod
     def of(column: pa.Array) -> _Words:
         encoded = [w.encode("latin-1") for w in column.to_pylist()]
         size = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        starts = np.append(0, np.cumsum(size))
+        starts = np.cumsum(size) - size
         letters = np.frombuffer(b"".join(encoded), np.uint8)
-        cell = np.repeat(np.arange(len(size)) * len(GROUPS), size) + _GROUP_OF[letters]
-        counts = np.bincount(cell, minlength=len(size) * len(GROUPS)).reshape(-1, len(GROUPS))
-        return _Words(letters, starts, np.minimum(counts, 255).astype(np.int16))
+        word = np.repeat(np.arange(len(size)), size)
+        counts = np.bincount(word * len(GROUPS) + _GROUP_OF[letters], minlength=len(size) * len(GROUPS)).reshape(-1, len(GROUPS))
+        short = np.zeros((len(size), PADDED), np.uint8)
+        place = np.arange(len(letters)) - np.repeat(starts, size)
+        short[word[place < PADDED], place[place < PADDED]] = letters[place < PADDED]
+        odd = np.bitwise_xor.reduceat(np.uint64(1) << (letters & 63).astype(np.uint64), starts) if len(size) else np.zeros(0, np.uint64)
+        ends = [np.zeros(len(size), np.int32), np.zeros(len(size), np.int32)]
+        for k in range(ENDS if len(size) else 0):
+            ends[0] = ends[0] * 256 + letters[starts + np.minimum(k, size - 1)]
+            ends[1] = ends[1] * 256 + letters[starts + np.maximum(size - 1 - k, 0)]
+        return _Words(letters, starts, size, short, np.minimum(counts, 255).astype(np.int16), odd, *ends)
+
+    def padded(self, words: np.ndarray, width: int) -> np.ndarray:
+        """The letters of some words of up to ``width``, filled up with zeros."""
+        if width == PADDED:
+            return self.short[words]
+        out = np.zeros((len(words), width), np.uint8)
+        for row, word in enumerate(words):
+            out[row, : self.size[word]] = self.letters[self.starts[word] : self.starts[word] + self.size[word]]
+        return out
 
 
 Trie = dict[bytes, list[tuple[int, bytes]]]
@@ -144,25 +173,21 @@ def _branch_trie(counts: np.ndarray) -> tuple[Trie, dict[bytes, np.ndarray]]:
 
 
 def _one_edit_apart(one: _Words, a: np.ndarray, other: _Words, b: np.ndarray) -> np.ndarray:
-    """Whether words ``a`` and ``b`` differ by exactly one inserted, deleted or replaced letter."""
-    size_a, size_b = np.diff(one.starts)[a], np.diff(other.starts)[b]
-    apart = np.zeros(len(a), np.bool_)
-    order = np.argsort(size_a, kind="stable")
-    order = order[np.abs(size_a - size_b)[order] <= 1]
+    """Whether words ``a`` and ``b``, of which neither is two letters longer, differ by exactly one edit."""
+    apart, longest = np.zeros(len(a), np.bool_), np.maximum(one.size[a], other.size[b])
+    order = np.argsort(longest, kind="stable") if longest.max(initial=0) > PADDED else np.arange(len(a))
     while len(order):
-        width = int(size_a[order[0]]) + 1
-        fitting = np.searchsorted(size_a[order], 2 * width, "right")
-        some, order = order[: max(1, min(fitting, _VERIFIED_BYTES // (2 * width)))], order[max(1, min(fitting, _VERIFIED_BYTES // (2 * width))) :]
-        place = np.arange(max(size_a[some].max(), size_b[some].max()))
-        n, m = size_a[some], size_b[some]
-        at = lambda words, which, size, place: words.letters[np.minimum(words.starts[which][:, None] + np.clip(place, 0, size[:, None] - 1), len(words.letters) - 1)]
-        least = np.minimum(n, m)[:, None]
-        inside = place < least
-        ahead = (at(one, a[some], n, place) != at(other, b[some], m, place)) & inside
-        back = (at(one, a[some], n, n[:, None] - 1 - place) != at(other, b[some], m, m[:, None] - 1 - place)) & inside
-        prefix = np.where(ahead.any(1), ahead.argmax(1), least[:, 0])
-        suffix = np.where(back.any(1), back.argmax(1), least[:, 0])
-        apart[some] = np.where(n == m, ahead.sum(1) == 1, prefix + suffix >= least[:, 0])
+        width = max(PADDED, 2 * int(longest[order[0]]))
+        n = min(np.searchsorted(longest[order], width, "right"), max(1, _VERIFIED_BYTES // width))
+        some, order = order[:n], order[n:]
+        x, y = one.padded(a[some], width), other.padded(b[some], width)
+        unequal, size = x != y, one.size[a[some]] - other.size[b[some]]
+        verdict = unequal.sum(1) == 1
+        for longer, shorter, rows in ((x, y, np.flatnonzero(size == 1)), (y, x, np.flatnonzero(size == -1))):
+            # From the first unequal letter on, the shorter word goes on with the longer one's next letter.
+            from_there = np.arange(width - 1) >= unequal[rows].argmax(1)[:, None]
+            verdict[rows] = ~((longer[rows, 1:] != shorter[rows, :-1]) & from_there).any(1)
+        apart[some] = verdict
     return apart
 
 
@@ -172,12 +197,17 @@ def _near_words(known: pa.RecordBatch, trie: Trie, leaves: dict[bytes, np.ndarra
     pairs = [np.zeros((2, 0), np.int64)]
     for leaf, reached in _reached(trie, words.counts):
         here = leaves[leaf]
-        for some in np.array_split(reached, -(-len(reached) * len(here) // _BATCH)):
-            over = words.counts[some][:, None] - held.counts[here][None]
-            within = (np.maximum(over, 0).sum(2) <= 1) & (np.maximum(-over, 0).sum(2) <= 1)
-            a, b = np.nonzero(within)
+        odd = held.odd[here]
+        for k in range(0, len(reached), _BATCH // len(here) + 1):
+            some = reached[k : k + _BATCH // len(here) + 1]
+            a, b = np.nonzero(np.bitwise_count(words.odd[some][:, None] ^ odd) <= 2)
             pairs.append(np.stack([some[a], here[b]]))
     a, b = np.concatenate(pairs, 1)
+    # One edit leaves the first or the last half of a word as it is.
+    close = (words.head[a] == held.head[b]) | (words.tail[a] == held.tail[b]) | (np.minimum(words.size[a], held.size[b]) < 2 * ENDS)
+    a, b = a[close], b[close]
+    close = np.abs(words.size[a] - held.size[b]) <= 1
+    a, b = a[close], b[close]
     near = _one_edit_apart(words, a, held, b)
     a, b = a[near], b[near]
     order = np.lexsort((b, a))  # known words come most frequent first
