@@ -10,8 +10,12 @@ from campaignlake.sources import feeds as fd
 
 
 def current(spark: SparkSession, base_dir: str, feed: fd.Feed) -> DataFrame:
-    """The feed's current rows: every landing batch merged, newest version per key."""
-    return merge_latest(fd.read_landing(spark, base_dir, feed), feed.keys)
+    """The feed's current rows: every landing batch merged, newest version per key.
+
+    Only the key, the batch stamp and the columns that are used afterwards are read.
+    """
+    rows = fd.read_landing(spark, base_dir, feed, fd.row_place())
+    return merge_latest(rows, feed.keys, ties=[fd.ROW_PLACE])
 
 
 def current_fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,23 +22,25 @@ def version_order() -> list[Column]:
     return [F.col(c).try_cast("long").desc_nulls_last() for c in VERSION_COLUMNS]
 
 
-def merge_latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_latest(rows: DataFrame, keys: Sequence[str], ties: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the newest batch stamp.
 
     NULL key values group together. Exact replays collapse; a late, older
     version never wins. Ties between distinct rows at the same stamp are broken
-    by the remaining columns so reruns pick the same row. The plan is one
+    by the columns ``ties``, which are then dropped, or else by all remaining
+    columns, so reruns pick the same row. With ``ties`` the plan reads, shuffles
+    and sorts only the columns that its reader asks for. The plan is one
     shuffle on the key; Spark inserts a partial ``WindowGroupLimit`` before the
     exchange, so replays of a hot key collapse map-side.
     """
     keys = list(keys)
-    rest = [c for c in rows.columns if c not in keys and c not in VERSION_COLUMNS]
+    rest = [c for c in rows.columns if c not in keys and c not in VERSION_COLUMNS] if ties is None else list(ties)
     order = version_order() + [F.col(c).asc_nulls_first() for c in rest]
     w = Window.partitionBy(*keys).orderBy(*order)
     return (
         rows.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
-        .drop("_rank")
+        .drop("_rank", *(ties or ()))
     )
 
 

@@ -44,7 +44,7 @@ class RunTables:
     @classmethod
     def from_landing(cls, spark: SparkSession, base_dir: str) -> RunTables:
         def cur(feed: fd.Feed) -> DataFrame:
-            return merge_latest(fd.read_landing(spark, base_dir, feed), feed.keys)
+            return merge_latest(fd.read_landing(spark, base_dir, feed, fd.row_place()), feed.keys, ties=[fd.ROW_PLACE])
 
         raw_lines, raw_catalog = cur(fd.SALE_LINES), cur(fd.CATALOG)
         return cls(

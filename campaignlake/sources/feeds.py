@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMNS = ("pt_country", "pt_year", "pt_month", "pt_day", "pt_secs")
@@ -95,8 +95,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_landing(spark: SparkSession, base_dir: str, feed: Feed | str) -> DataFrame:
-    """Read a landing feed with every column as text."""
+#: Name of the column that tells rows of a table apart by their place in its files.
+ROW_PLACE = "_row_place"
+
+
+def row_place() -> Column:
+    """A number for the place of a row in its table's files; it costs no column read."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(ROW_PLACE)
+
+
+def read_landing(spark: SparkSession, base_dir: str, feed: Feed | str, *also: Column) -> DataFrame:
+    """Read a landing feed with every column as text, and further columns as given."""
     name = feed.name if isinstance(feed, Feed) else feed
     df = read_table(spark, base_dir, name)
-    return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
+    return df.select([F.col(c).cast("string").alias(c) for c in df.columns] + list(also))
