@@ -12,6 +12,18 @@ def sigmoid(x: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
+def _moments(value: str, digits: int, weight: str | None) -> tuple[Column, Column]:
+    """Rounded mean and population deviation; ``weight`` says how many rows each row stands for."""
+    v = F.col(value).cast("double")
+    if weight is None:
+        return F.round(F.avg(F.col(value)), digits).cast("double"), F.round(F.stddev_pop(v), digits)
+    n = F.sum(F.when(v.isNotNull(), F.col(weight)))
+    mean = F.sum(v * F.col(weight)) / n
+    spread = F.sqrt(F.greatest(F.sum(v * v * F.col(weight)) / n - mean * mean, F.lit(0.0)))
+    # Equal values have no deviation, whatever their squares round to.
+    return F.round(mean, digits), F.round(F.when(F.min(v) == F.max(v), 0.0).otherwise(spread), digits)
+
+
 def standardize(
     df: DataFrame,
     value: str,
@@ -20,6 +32,7 @@ def standardize(
     where: Column | None = None,
     digits: int = 4,
     small_groups: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """Rounded population z-score of ``value`` within groups ``by``.
 
@@ -31,14 +44,8 @@ def standardize(
     """
     inside = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
     flagged = df.withColumn("_in", inside)
-    stats = (
-        flagged.where("_in")
-        .groupBy(*by)
-        .agg(
-            F.round(F.avg(F.col(value)), digits).cast("double").alias("_m"),
-            F.round(F.stddev_pop(F.col(value).cast("double")), digits).alias("_s"),
-        )
-    )
+    mean, spread = _moments(value, digits, weight)
+    stats = flagged.where("_in").groupBy(*by).agg(mean.alias("_m"), spread.alias("_s"))
     if not by:
         joined = flagged.crossJoin(F.broadcast(stats))
     elif small_groups:
@@ -57,20 +64,22 @@ def standardize_many(
     columns: dict[str, str],
     where: Column | None = None,
     digits: int = 4,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
-    """:func:`standardize` of several columns over the whole frame in one pass.
+    """:func:`standardize` of several columns in one pass.
 
     ``columns`` maps input column -> output column. All means and deviations
-    come out of a single global aggregation (one row, broadcast back).
+    come out of a single aggregation (one row per group, broadcast back).
     """
     inside = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
     flagged = df.withColumn("_in", inside)
     aggs = []
     for i, value in enumerate(columns):
-        aggs.append(F.round(F.avg(F.col(value)), digits).cast("double").alias(f"_m{i}"))
-        aggs.append(F.round(F.stddev_pop(F.col(value).cast("double")), digits).alias(f"_s{i}"))
-    stats = flagged.where("_in").agg(*aggs)
-    joined = flagged.crossJoin(F.broadcast(stats))
+        mean, spread = _moments(value, digits, weight)
+        aggs += [mean.alias(f"_m{i}"), spread.alias(f"_s{i}")]
+    stats = F.broadcast(flagged.where("_in").groupBy(*by).agg(*aggs))
+    joined = flagged.join(stats, list(by), "left") if by else flagged.crossJoin(stats)
     outs = []
     for i, (value, out) in enumerate(columns.items()):
         m, s = F.col(f"_m{i}"), F.col(f"_s{i}")

@@ -203,7 +203,8 @@ def _established(spark: SparkSession, base_dir: str, run: runs.Run = ESTABLISHED
 
 
 def feature_grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _established(spark, base_dir).grid
+    e = _established(spark, base_dir)
+    return e.per_seller(e.grid)
 
 
 def peer_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,31 +213,37 @@ def peer_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def peer_impute(spark: SparkSession, base_dir: str) -> DataFrame:
     e = _established(spark, base_dir)
-    return peers.peer_impute(e.grid, e.benchmarks)
+    return e.per_seller(peers.peer_impute(e.grid, e.benchmarks))
 
 
 def sales_gap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _established(spark, base_dir).singles
+    e = _established(spark, base_dir)
+    return e.per_seller(e.singles)
 
 
 def bundle_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return peers.bundle_rollup(_established(spark, base_dir).grid)
+    e = _established(spark, base_dir)
+    return e.per_seller(peers.bundle_rollup(e.grid))
 
 
 def bundle_peer_impute(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _established(spark, base_dir).bundles
+    e = _established(spark, base_dir)
+    return e.per_seller(e.bundles)
 
 
 def offer_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _established(spark, base_dir).offer_features
+    e = _established(spark, base_dir)
+    return e.per_seller(e.offer_features)
 
 
 def gift_adjustment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _established(spark, base_dir).adjusted
+    e = _established(spark, base_dir)
+    return e.per_seller(e.adjusted)
 
 
 def cannibalization_gap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _established(spark, base_dir).cannibalized
+    e = _established(spark, base_dir)
+    return e.per_seller(e.cannibalized)
 
 
 def opportunity_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,8 +275,12 @@ def default_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def final_offer_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both lists of the run: personalized offers, and the final offers moved or copied from them."""
     e = _established(spark, base_dir)
-    return allocate.final_offer_split(e.tables, e.run, e.scores)
+    personal, final = allocate.final_offer_split(e.tables, e.run, e.scores_of(e.run))
+    columns = ["list", "codebelista", "position", "codtactica", "probability", "origin"]
+    personal = personal.select(F.lit("personalized").alias("list"), "*", F.col("slot_type").alias("origin"))
+    return personal.select(columns).unionByName(final.select(F.lit("final").alias("list"), "*").select(columns))
 
 
 def final_offers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
-"""The established cohort's dense feature grid and its peer-group imputation.
-
-The grid holds every cohort seller x offered product of a run: sellers are
-seller-sized, the run's offers are run-sized and broadcast, so densifying is a
-broadcast cross join with no shuffle. Per-product history is aggregated once
-from the qualifying sales and joined in by (seller, product). Peer benchmarks
-are aggregated per (peer group, offer, product) and joined back; a NULL peer
-group matches nothing, so those sellers keep their own zeros.
+"""The established cohort's feature grid and its peer-group imputation.
+
+Scoring needs every cohort seller x offered product, but sellers without a
+history of an offer differ only by peer group. The grid is therefore sparse: one
+row for each seller with a history, and for each peer group and offer one row that
+stands for all its other members, with their number as ``weight``. Group means and
+z-scores weigh rows accordingly; ``per_seller`` writes the rows out in full where a
+result names every seller. Peer benchmarks are aggregated per (peer group, offer,
+product) and joined back; a NULL peer group matches nothing, so those sellers keep
+their own zeros.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,7 +82,8 @@ def optimal_price(
 
     Rate = campaigns bought at the price / ordering campaigns in which the
     product was offered at it. Ties: more purchases, then the lower price.
-    Single offers only consider magazine and catalogue prices.
+    Products that a run only offers singly consider magazine and catalogue prices only;
+    ``any_vehicle`` in ``offers`` and both results tells them from the others.
     """
     p = last_closed
     types = current_offer_types.where(
@@ -88,7 +92,7 @@ def optimal_price(
         & ~F.col("codtipooferta").isin(*EXCLUDED_OFFER_TYPES)
     ).select("codtipooferta")
     items = current_items.select(F.col("codsap"), F.trim("cuc").alias("cuc"))
-    kinds = offers.select("cuc", "tipotactica").distinct()
+    kinds = offers.select("cuc", "any_vehicle").distinct()
     priced = (
         catalog.where(
             F.col("aniocampana").between(shift_label(p, -23), p) & (F.col("preciooferta") > 0)
@@ -96,41 +100,69 @@ def optimal_price(
         .join(F.broadcast(types), "codtipooferta", "left_semi")
         .join(items, "codsap")
         .join(F.broadcast(kinds), "cuc")
-        .where(
-            (F.col("tipotactica") == "Bundle")
-            | F.upper(F.trim("vehiculoventa")).isin(*PRINT_VEHICLES)
-        )
-        .select("cuc", "aniocampana", "codsap", "codtipooferta", "codventa",
+        .where(F.col("any_vehicle") | F.upper(F.trim("vehiculoventa")).isin(*PRINT_VEHICLES))
+        .select("cuc", "any_vehicle", "aniocampana", "codsap", "codtipooferta", "codventa",
                 F.col("preciooferta").cast("double").alias("price"))
     )
-    offered_at = priced.select("cuc", "aniocampana", "price").distinct()
+    offered_at = priced.select("cuc", "any_vehicle", "aniocampana", "price").distinct()
     bought_at = (
         sales.join(priced, ["cuc", "aniocampana", "codsap", "codtipooferta", "codventa"])
-        .groupBy("codebelista", "cuc", "price")
+        .groupBy("codebelista", "cuc", "any_vehicle", "price")
         .agg(F.countDistinct("aniocampana").alias("_bought"))
     )
     chances = (
-        bought_at.select("codebelista", "cuc", "price")
+        bought_at.select("codebelista", "cuc", "any_vehicle", "price")
         .join(ordering, "codebelista")
-        .join(offered_at, ["cuc", "aniocampana", "price"], "left_semi")
-        .groupBy("codebelista", "cuc", "price")
+        .join(offered_at, ["cuc", "any_vehicle", "aniocampana", "price"], "left_semi")
+        .groupBy("codebelista", "cuc", "any_vehicle", "price")
         .agg(F.count(F.lit(1)).alias("_chances"))
     )
-    rated = bought_at.join(chances, ["codebelista", "cuc", "price"], "left").withColumn(
+    rated = bought_at.join(chances, ["codebelista", "cuc", "any_vehicle", "price"], "left").withColumn(
         "_rate", F.col("_bought") / F.when(_zero("_chances") > 0, F.col("_chances"))
     )
-    w = Window.partitionBy("codebelista", "cuc").orderBy(
+    w = Window.partitionBy("codebelista", "cuc", "any_vehicle").orderBy(
         F.col("_rate").desc_nulls_last(), F.col("_bought").desc(), F.col("price").asc()
     )
     best = (
         rated.withColumn("_r", F.row_number().over(w))
         .where("_r = 1")
-        .select("codebelista", "cuc", F.col("price").alias("optimal_price"))
+        .select("codebelista", "cuc", "any_vehicle", F.col("price").alias("optimal_price"))
     )
-    floor = bought_at.groupBy("cuc").agg(F.min("price").alias("floor_price"))
+    floor = bought_at.groupBy("cuc", "any_vehicle").agg(F.min("price").alias("floor_price"))
     return best, floor
 
 
+def _sellers_and_offers(cohort: DataFrame, offers: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sparse grid's rows: each of ``pairs``, and per peer group and offer one row for all others."""
+    sellers = cohort.select("codebelista", *PEER_GROUP, "tenure")
+    own = sellers.join(pairs.distinct(), "codebelista").withColumn("weight", F.lit(1).cast("long"))
+    sizes = sellers.groupBy(*PEER_GROUP).agg(F.count(F.lit(1)).alias("weight"))
+    # Groups times offers: both are bounded by the business, not by the number of sellers.
+    everyone = sizes.crossJoin(offers.select("codtactica").distinct())
+    others = (
+        everyone.unionByName(own.select(*PEER_GROUP, "codtactica", (-F.col("weight")).alias("weight")))
+        .groupBy(*PEER_GROUP, "codtactica")
+        .agg(F.sum("weight").alias("weight"))
+        .where("weight > 0")
+    )
+    return own.unionByName(others, allowMissingColumns=True)
+
+
+def per_seller(rows: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Sparse rows written out: every cohort seller gets the rows that stand for it."""
+    own = rows.where(F.col("codebelista").isNotNull()).drop("weight")
+    others = rows.where(F.col("codebelista").isNull()).drop("weight", "codebelista", "tenure")
+    others = others.withColumnsRenamed({c: f"_{c}" for c in PEER_GROUP})
+    # A seller's own offers are bounded by those of the runs.
+    told = own.groupBy("codebelista").agg(F.collect_set("codtactica").alias("_own"))
+    sellers = cohort.select("codebelista", *PEER_GROUP, "tenure").join(told, "codebelista", "left")
+    same_group = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PEER_GROUP])
+    filled = sellers.join(others, same_group).where(
+        ~F.coalesce(F.array_contains("_own", F.col("codtactica")), F.lit(False))
+    )
+    return own.unionByName(filled.select(*own.columns))
+
+
 def feature_grid(
     cohort: DataFrame,
     offers: DataFrame,
@@ -140,16 +172,22 @@ def feature_grid(
     bundle_trigger: DataFrame,
     best_price: DataFrame,
     floor: DataFrame,
+    told_apart: DataFrame | None = None,
 ) -> DataFrame:
-    """Every cohort seller x offered product, zero-filled, with a bought flag.
+    """Cohort sellers x offered products, zero-filled, with a bought flag, as a sparse grid.
+
+    Sellers who bought a product of an offer have rows of their own, and so do the
+    (seller, offer) pairs of ``told_apart``, which later stages treat one by one.
 
     Bundle rows carry per-product totals, cycle and price, and the bundle-level
     frequency, recency, average, trigger and minimum sale. Bundle products with
     no floor price are dropped.
     """
-    sellers = cohort.select("codebelista", *PEER_GROUP, "tenure")
-    run = offers.select("codtactica", "cuc", "tipotactica", "unidades", "preciooferta")
-    grid = sellers.crossJoin(F.broadcast(run))
+    run = offers.select("codtactica", "cuc", "tipotactica", "unidades", "preciooferta", "any_vehicle")
+    pairs = history.select("codebelista", "cuc").join(run.select("codtactica", "cuc"), "cuc").select("codebelista", "codtactica")
+    if told_apart is not None:
+        pairs = pairs.unionByName(told_apart)
+    grid = _sellers_and_offers(cohort, offers, pairs).join(run, "codtactica")
     h = history.withColumnRenamed("frequency", "_freq").withColumnRenamed("recency", "_rec")
     grid = (
         grid.join(h, ["codebelista", "cuc"], "left")
@@ -162,15 +200,15 @@ def feature_grid(
               ["codebelista", "codtactica"], "left")
         .join(bundle_trigger.select("codebelista", "codtactica", F.col("trigger_rate").alias("_b_trig")),
               ["codebelista", "codtactica"], "left")
-        .join(best_price, ["codebelista", "cuc"], "left")
-        .join(F.broadcast(floor), "cuc", "left")
+        .join(best_price, ["codebelista", "cuc", "any_vehicle"], "left")
+        .join(floor, ["cuc", "any_vehicle"], "left")
     )
     is_bundle = F.col("tipotactica") == "Bundle"
     cycle_n = F.when(is_bundle, F.col("_line_count")).otherwise(F.col("_orders"))
     cycle = F.when(cycle_n > 1, (F.col("_last") - F.col("_first")) / (cycle_n - 1)).otherwise(0.0)
     own_freq = F.when(is_bundle, _zero("_b_freq")).otherwise(_zero("_freq"))
     out = grid.select(
-        "codebelista", *PEER_GROUP, "tenure", "codtactica", "cuc", "tipotactica", "unidades",
+        "codebelista", *PEER_GROUP, "tenure", "weight", "codtactica", "cuc", "tipotactica", "unidades",
         F.col("preciooferta").cast("double").alias("offer_price"),
         F.when(own_freq > 0, 1).otherwise(0).alias("bought"),
         own_freq.cast("int").alias("frequency"),
@@ -241,7 +279,6 @@ def peer_benchmarks(
     """
     g = [*group_cols, "codtactica", "cuc"]
     keyed = grid.where(F.col("tipotactica") == "Individual")
-    n = keyed.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
     flagged = (
         keyed.join(active_web.withColumn("_web", F.lit(1)), "codebelista", "left")
         .join(active.withColumn("_act", F.lit(1)), "codebelista", "left")
@@ -249,6 +286,7 @@ def peer_benchmarks(
     buyer = (F.col("bought") == 1) & (F.col("_web") == 1)
     rec = F.when(F.col("recency") == 0, NO_RECENCY).otherwise(F.col("recency"))
     sums = flagged.groupBy(*g).agg(
+        F.sum("weight").alias("_n"),
         F.sum(F.when(buyer, 1).otherwise(0)).alias("_b"),
         F.sum(F.when(buyer, F.col("frequency"))).alias("_sf"),
         F.sum(F.when(buyer, rec)).alias("_sr"),
@@ -259,7 +297,7 @@ def peer_benchmarks(
         F.avg(F.when((F.col("bought") == 1) & (F.col("_act") == 1) & (F.col("purchases") > 1), F.col("cycle"))).alias("_mc"),
         F.first("floor_price", ignorenulls=True).alias("_floor"),
     )
-    b = sums.join(n, g).where(F.col("_b") > 0)
+    b = sums.where((F.col("_b") > 0) & reduce(Column.__and__, [F.col(c).isNotNull() for c in g]))
     has_floor = F.col("_floor").isNotNull()
     has_cycle = F.col("_mc").isNotNull()
     nonbuyers = F.col("_n") - F.col("_b")
@@ -284,6 +322,11 @@ def peer_benchmarks(
     )
 
 
+def _mean(value: Column) -> Column:
+    """Mean over all sellers that the rows stand for; NULLs don't count."""
+    return F.sum(value * F.col("weight")) / F.sum(F.when(value.isNotNull(), F.col("weight")))
+
+
 def _group_means(rows: DataFrame, group_cols: Sequence[str], **means: Column) -> DataFrame:
     return rows.groupBy(*group_cols).agg(*[expr.alias(name) for name, expr in means.items()])
 
@@ -297,7 +340,7 @@ def peer_impute(grid: DataFrame, benchmarks: DataFrame, group_cols: Sequence[str
     """
     g = [*group_cols, "codtactica", "cuc"]
     singles = grid.where(F.col("tipotactica") == "Individual")
-    trig = _group_means(singles, g, peer_trigger=F.avg("trigger_rate"))
+    trig = _group_means(singles, g, peer_trigger=_mean(F.col("trigger_rate")))
     rows = singles.join(benchmarks, g, "left").join(trig, g, "left")
     nb = (F.col("bought") == 0) & F.col("peer_frequency").isNotNull()
 
@@ -306,7 +349,7 @@ def peer_impute(grid: DataFrame, benchmarks: DataFrame, group_cols: Sequence[str
 
     has_peer = F.col("peer_cycle").isNotNull()
     out = rows.select(
-        "codebelista", *group_cols, "tenure", "codtactica", "cuc", "tipotactica", "unidades",
+        "codebelista", *group_cols, "tenure", "weight", "codtactica", "cuc", "tipotactica", "unidades",
         "offer_price", "bought",
         F.col("frequency").alias("own_frequency"),
         take("frequency", "peer_frequency", nb).cast("double").alias("frequency"),
@@ -353,7 +396,7 @@ def bundle_rollup(grid: DataFrame, group_cols: Sequence[str] = PEER_GROUP) -> Da
     """
     g = [*group_cols, "codtactica", "cuc"]
     rows = grid.where(F.col("tipotactica") == "Bundle")
-    cyc = _group_means(rows, g, _gcycle=F.ceil(F.avg("cycle")))
+    cyc = _group_means(rows, g, _gcycle=F.ceil(_mean(F.col("cycle"))))
     rows = rows.join(cyc, g, "left").withColumn("cycle", _zero("_gcycle").cast("double")).withColumn(
         "optimal_price",
         F.when(F.col("optimal_price") == 0, F.coalesce(F.col("floor_price"), F.lit(0.0))).otherwise(
@@ -361,6 +404,7 @@ def bundle_rollup(grid: DataFrame, group_cols: Sequence[str] = PEER_GROUP) -> Da
         ),
     )
     return rows.groupBy("codebelista", *group_cols, "tenure", "codtactica", "tipotactica").agg(
+        F.max("weight").alias("weight"),
         F.sum("unidades").alias("unidades"),
         F.max("bought").alias("bought"),
         F.max("frequency").cast("double").alias("frequency"),
@@ -391,11 +435,11 @@ def bundle_peer_impute(bundles: DataFrame, group_cols: Sequence[str] = PEER_GROU
     g = [*group_cols, "codtactica"]
     means = _group_means(
         bundles, g,
-        _m_min=F.avg("min_sale"),
-        _m_freq=F.avg("frequency"),
-        _m_trig=F.avg("trigger_rate"),
-        _m_rec=F.avg(F.when(F.col("recency") == 0, NO_RECENCY).otherwise(F.col("recency"))),
-        _m_gap=F.avg(F.when(F.col("optimal_price") != 0, F.col("price_gap"))),
+        _m_min=_mean(F.col("min_sale")),
+        _m_freq=_mean(F.col("frequency")),
+        _m_trig=_mean(F.col("trigger_rate")),
+        _m_rec=_mean(F.when(F.col("recency") == 0, NO_RECENCY).otherwise(F.col("recency"))),
+        _m_gap=_mean(F.when(F.col("optimal_price") != 0, F.col("price_gap"))),
     )
     rows = bundles.join(means, g, "left")
 
@@ -415,7 +459,7 @@ def bundle_peer_impute(bundles: DataFrame, group_cols: Sequence[str] = PEER_GROU
 
 
 OFFER_FEATURES = (
-    "codebelista", "codregion", "codcomportamientorolling", "tenure", "codtactica", "tipotactica",
+    "codebelista", "codregion", "codcomportamientorolling", "tenure", "weight", "codtactica", "tipotactica",
     "unidades", "bought", "own_frequency", "frequency", "recency", "total", "average",
     "net_last6", "net_prev6", "net_yoy6", "trigger_rate", "cycle", "min_sale", "repurchase_gap",
     "optimal_price", "offer_price", "price_gap", "sales_gap", "trend",
@@ -428,6 +472,7 @@ def offer_features(singles: DataFrame, bundles: DataFrame) -> DataFrame:
     single_rows = singles.groupBy(
         "codebelista", "codregion", "codcomportamientorolling", "tenure", "codtactica", "tipotactica",
     ).agg(
+        F.max("weight").alias("weight"),
         F.sum("unidades").alias("unidades"),
         F.max("bought").alias("bought"),
         F.max("own_frequency").alias("own_frequency"),

@@ -50,6 +50,21 @@ class Run:
         return cond
 
 
+    @property
+    def offer_prefix(self) -> str:
+        """What tells this run's offer codes from those of runs scored together with it."""
+        return f"{self.lever}-{self.target}-{self.load}{RUN_SEPARATOR}"
+
+
+#: Stands between run and offer code; no code of the parameter tables contains it.
+RUN_SEPARATOR = "\x1f"
+
+
+def run_of(offer: Column) -> Column:
+    """The run part of an offer code, empty where only one run is scored."""
+    return F.when(offer.contains(RUN_SEPARATOR), F.substring_index(offer, RUN_SEPARATOR, 1)).otherwise("")
+
+
 def run_rows(params: DataFrame, run: Run) -> DataFrame:
     return params.where(run.condition())
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from campaignlake.functions.calendar import campaign_ordinal, shift_label
 from campaignlake.functions.stats import sigmoid, standardize, standardize_many
 from campaignlake.operators.offers.cohorts import EXCLUDED_OFFER_TYPES, SALE_PROFIT_TYPE
+from campaignlake.operators.offers.runs import run_of
 
 
 def new_seller_lines(
@@ -108,8 +109,9 @@ def default_offer_score(lift: DataFrame, offers: DataFrame) -> DataFrame:
         .join(lift.select("codtactica", "cuc", "lift"), ["codtactica", "cuc"], "left")
         .fillna({"lift": 0.0})
     )
-    z = standardize(standardize(rows, "lift", "_zl"), "price", "_zp")
-    z = standardize(z.withColumn("_sum", F.col("_zl") + F.col("_zp")), "_sum", "_z")
+    rows = rows.withColumn("_run", run_of(F.col("codtactica")))
+    z = standardize(standardize(rows, "lift", "_zl", by=["_run"]), "price", "_zp", by=["_run"])
+    z = standardize(z.withColumn("_sum", F.col("_zl") + F.col("_zp")), "_sum", "_z", by=["_run"])
     scored = z.withColumn("score", sigmoid(F.col("_z")) * F.col("unidades"))
     return scored.groupBy("codtactica").agg(F.max("score").alias("probability"))
 
@@ -123,7 +125,7 @@ def cannibalization_gap(features: DataFrame, group_cols: tuple[str, ...] = ("cod
         (F.col("own_frequency") > 1) & (F.col("trend") > 0)
     )
     means = features.where(F.col("tipotactica") == "Bundle").groupBy(*group_cols, "codtactica").agg(
-        F.avg("min_sale").alias("_m_min")
+        (F.sum(F.col("min_sale") * F.col("weight")) / F.sum("weight")).alias("_m_min")
     )
     rows = features.join(means, [*group_cols, "codtactica"], "left")
     base = F.when(F.col("tipotactica") == "Bundle", F.col("average")).otherwise(F.col("sales_gap"))
@@ -136,9 +138,9 @@ def cannibalization_gap(features: DataFrame, group_cols: tuple[str, ...] = ("cod
 
 
 def opportunity_score(features: DataFrame, cannibalization: bool = True) -> DataFrame:
-    """Score each (seller, offer) of a run.
+    """Score each (seller, offer) of one or more runs; rows count by their ``weight``.
 
-    Over rows with a non-negative sales gap: z(frequency) - z(recency) + z(gap)
+    Per run, over rows with a non-negative sales gap: z(frequency) - z(recency) + z(gap)
     - z(price gap) + z(trigger), where gap is the plain or the cannibalization
     gap (its -1 values included); that sum is standardized again over rows
     whose chosen gap is non-negative. score = sigmoid(z); probability =
@@ -147,13 +149,15 @@ def opportunity_score(features: DataFrame, cannibalization: bool = True) -> Data
     gap = "cannibalization_gap" if cannibalization else "sales_gap"
     inside = F.col("sales_gap") >= 0
     z = standardize_many(
-        features,
+        features.withColumn("_run", run_of(F.col("codtactica"))),
         {"frequency": "_zf", "recency": "_zr", gap: "_zg", "price_gap": "_zp", "trigger_rate": "_zt"},
         where=inside,
+        by=["_run"],
+        weight="weight",
     )
     z = z.withColumn("_sum", F.col("_zf") - F.col("_zr") + F.col("_zg") - F.col("_zp") + F.col("_zt"))
     chosen = F.col(gap) >= 0
-    z = standardize(z, "_sum", "_z", where=chosen)
+    z = standardize(z, "_sum", "_z", by=["_run"], where=chosen, weight="weight")
     keep = F.coalesce(chosen, F.lit(False))
     return z.select(
         *features.columns,
@@ -171,7 +175,7 @@ def new_seller_score(
     offer grid; a bundle takes the best of its products.
     """
     priced = offers.select("codtactica", "cuc", "unidades", F.col("preciooferta").cast("double").alias("price"))
-    priced = standardize(priced, "price", "_zp")
+    priced = standardize(priced.withColumn("_run", run_of(F.col("codtactica"))), "price", "_zp", by=["_run"])
     grid = (
         cohort.select("codebelista")
         .crossJoin(F.broadcast(priced))
@@ -179,8 +183,7 @@ def new_seller_score(
         .join(recent_frequency, ["codebelista", "cuc"], "left")
         .fillna({"lift": 0.0, "own_frequency": 0})
     )
-    z = standardize(grid, "lift", "_zl", small_groups=True)
-    z = standardize(z, "own_frequency", "_zo", small_groups=True)
-    z = standardize(z.withColumn("_d", F.col("_zl") - F.col("_zo")), "_d", "_zd")
+    z = standardize_many(grid, {"lift": "_zl", "own_frequency": "_zo"}, by=["_run"])
+    z = standardize(z.withColumn("_d", F.col("_zl") - F.col("_zo")), "_d", "_zd", by=["_run"])
     scored = z.withColumn("probability", sigmoid(F.col("_zd") + F.col("_zp")) * F.col("unidades"))
     return scored.groupBy("codebelista", "codtactica").agg(F.max("probability").alias("probability"))

@@ -25,12 +25,8 @@ FINAL_OFFER_POSITIONS = 12
 
 
 def slot_counts(tables: RunTables, run: runs.Run) -> dict[str, int] | None:
-    """The run's slot plan as plain numbers (run-level, one row), or None when the
-    run's slots do not add up and it must stop."""
-    plan = runs.slot_plan(runs.run_rows(tables.params, run), runs.run_rows(tables.rules, run)).first()
-    if plan is None:
-        return None
-    return {k: int(plan[k]) for k in ("total_slots", "top_slots", "forced_slots", "free_slots")}
+    """The run's slot plan as plain numbers, or None when its slots do not add up and it must stop."""
+    return tables.slot_plans.get(run.values())
 
 
 def offer_products(tables: RunTables, run: runs.Run) -> DataFrame:
@@ -143,27 +139,40 @@ def showroom(tables: RunTables, run: runs.Run, scores: DataFrame, established: b
 
 def final_offer_split(
     tables: RunTables, run: runs.Run, scores: DataFrame, positions: tuple[int, ...] | None = None
-) -> DataFrame:
-    """Final-offer positions for established sellers: after overlap resolution,
-    ranks 1-3 take positions in the country's order (the first is moved out of
-    the personalized list, the other two copied); positions 4-12 take the best
-    unused non-zero offers."""
+) -> tuple[DataFrame, DataFrame]:
+    """A run's two linked lists: (personalized offers, final offers).
+
+    After overlap resolution, ranks 1-3 take final-offer positions in the country's
+    order. The first of these offers is moved: it leaves the seller's candidates before
+    any slot is filled. The other two are copied. Positions 4-12 take the best non-zero
+    offers that neither list uses.
+    """
     order = positions or FINAL_OFFER_ORDER.get(run.country, DEFAULT_FINAL_OFFER_ORDER)
+    pair = ["codebelista", "codtactica"]
     kept = allocation.resolve_overlaps(
-        scores.select("codebelista", "codtactica", F.col("probability").alias("score")),
-        offer_products(tables, run),
+        scores.select(*pair, F.col("probability").alias("score")), offer_products(tables, run)
     )
-    cands = scores.join(kept, ["codebelista", "codtactica"], "left_semi")
+    cands = scores.where(F.col("probability") != 0).join(kept, pair, "left_semi").select(*pair, "probability")
     w = Window.partitionBy("codebelista").orderBy(F.col("probability").desc(), "codtactica")
-    ranked = cands.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= FINAL_OFFER_POSITIONS)
-    mapping = F.create_map(*[x for i, r in enumerate(order, start=1) for x in (F.lit(r), F.lit(i))])
-    position = F.when(F.col("_rank") <= len(order), mapping[F.col("_rank")]).otherwise(F.col("_rank"))
-    return ranked.select(
-        "codebelista", "codtactica", "probability",
-        position.cast("int").alias("position"),
-        F.when(F.col("_rank") == order[0], F.lit("moved")).when(F.col("_rank") <= len(order), F.lit("copied"))
-        .otherwise(F.lit("filled")).alias("origin"),
+    ranked = cands.withColumn("_rank", F.row_number().over(w)).checkpoint(eager=True)
+    place = F.create_map(*[x for i, r in enumerate(order, start=1) for x in (F.lit(r), F.lit(i))])
+    first = ranked.where(F.col("_rank").isin(*order)).select(
+        *pair, "probability", place[F.col("_rank")].alias("position"),
+        F.when(F.col("_rank") == order[0], F.lit("moved")).otherwise(F.lit("copied")).alias("origin"),
     )
+    personal = personalized(
+        tables, run, ranked.where(F.col("_rank") != order[0]).select(*pair, "probability"), resolve=False
+    ).checkpoint(eager=True)
+    unused = ranked.where(~F.col("_rank").isin(*order)).join(personal, pair, "left_anti")
+    filled = unused.select(
+        *pair, "probability", (F.row_number().over(w) + len(order)).alias("position"), F.lit("filled").alias("origin")
+    ).where(F.col("position") <= FINAL_OFFER_POSITIONS)
+    return personal, first.unionByName(filled)
+
+
+def copied_final_offers(picks: DataFrame, most: int = 5) -> DataFrame:
+    """Final offers of new sellers: their first ``most`` personalized or default offers again."""
+    return picks.where(F.col("position") <= most)
 
 
 def demand_estimate(tables: RunTables, run: runs.Run, assignments: DataFrame) -> DataFrame:
@@ -179,6 +188,8 @@ def demand_estimate(tables: RunTables, run: runs.Run, assignments: DataFrame) ->
         F.max("destipo").alias("destipo"),
     )
     return rows.join(sellers, "codtactica").join(attrs, "cuc", "left").select(
+        F.lit(run.country).alias("country"), F.lit(run.lever).alias("lever"), F.lit(run.target).alias("campaign"),
+        F.lit(run.cohort).alias("cohort"), F.lit(run.profile).alias("profile"),
         "codtactica", "cuc", "kind", "unidades", "sellers", "desmarca", "descategoria", "destipo"
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,29 +18,48 @@ CEILING_CATEGORIES = (
 )
 
 
-def recommend(tables: RunTables, run: runs.Run, cannibalization: bool = True) -> DataFrame:
-    """Run the recommender for one run key and return its offer feed.
+#: Countries whose personalized runs deliver no final offers.
+WITHOUT_FINAL_OFFERS = ("CL",)
+
+
+def recommend(
+    tables: RunTables, run: runs.Run, cannibalization: bool = True, final_offers: bool = False
+) -> DataFrame:
+    """Run the recommender for one run key.
 
-    The run stops (no rows) when the offer checks find anything or its slots
-    do not add up. Established runs score with purchase-history features, new
-    runs with penetration lift; the lever picks the allocation rules. New-cohort
-    slot-based and daily-offer runs also carry the default list for unscored sellers.
+    A load run returns its offer feed, an estimate run the demand for its offers
+    (:func:`allocate.demand_estimate`). The run stops (no rows) when the offer checks
+    find anything or its slots do not add up. Established runs score with
+    purchase-history features, new runs with penetration lift; the lever picks the
+    allocation rules. New-cohort slot-based and daily-offer runs also carry the default
+    list for unscored sellers. With ``final_offers``, personalized runs deliver final
+    offers too, under lever OF.
     """
-    no_picks = tables.params.limit(0).select(
-        F.lit(None).cast("string").alias("codebelista"), "codtactica", F.lit(1).alias("position")
-    )
-    empty = allocate.offer_feed(tables, run, no_picks)
-    findings = runs.validate_offers(runs.run_rows(tables.params, run), tables.items)
-    if not findings.isEmpty() or allocate.slot_counts(tables, run) is None:
-        return empty
-    if run.cohort == "E":
-        scores = EstablishedScoring(tables, run, cannibalization).scores.select(
-            "codebelista", "codtactica", "probability"
+    return _delivered(tables, _scoring(tables, [run], cannibalization), run, final_offers)
+
+
+def _goes(tables: RunTables, run: runs.Run) -> bool:
+    return run.values() not in tables.stopped and allocate.slot_counts(tables, run) is not None
+
+
+def _scoring(tables: RunTables, group: list[runs.Run], cannibalization: bool) -> EstablishedScoring | NewSellerScoring:
+    """Scores of runs that share country, campaigns, cohort and profile."""
+    if group[0].cohort == "E":
+        return EstablishedScoring(tables, group[0], cannibalization, tuple(group[1:]))
+    return NewSellerScoring(tables, group[0], tuple(group[1:]))
+
+
+def _delivered(
+    tables: RunTables, scoring: EstablishedScoring | NewSellerScoring, run: runs.Run, final_offers: bool = False
+) -> DataFrame:
+    """What a run delivers, given the scores of its group."""
+    if not _goes(tables, run) or (run.lever == "OF" and run.cohort != "E"):
+        no_picks = tables.params.limit(0).select(
+            F.lit(None).cast("string").alias("codebelista"), "codtactica", F.lit(1).alias("position")
         )
-        default = None
-    else:
-        new = NewSellerScoring(tables, run)
-        scores, default = new.scores, new.default_scores
+        return (allocate.offer_feed if run.load else allocate.demand_estimate)(tables, run, no_picks)
+    scores = scoring.scores_of(run)
+    default = scoring.default_scores_of(run) if isinstance(scoring, NewSellerScoring) else None
     if run.lever == "ODD":
         picks = allocate.daily(scores, tables, run)
         if default is not None:
@@ -46,8 +67,6 @@ def recommend(tables: RunTables, run: runs.Run, cannibalization: bool = True) ->
         picks = picks.withColumnRenamed("offer_rank", "position")
         return allocate.offer_feed(tables, run, picks, start_day="start_day")
     if run.lever == "OF":
-        if run.cohort != "E":
-            return empty
         target = tables.catalog.where(
             (F.col("pt_country") == run.lake_country) & (F.col("aniocampana") == run.target)
         )
@@ -57,15 +76,22 @@ def recommend(tables: RunTables, run: runs.Run, cannibalization: bool = True) ->
         )
         picks = allocate.final_offers(tables, run, scores, ceilings)
         return allocate.offer_feed(tables, run, picks, price_ceiling="price_ceiling")
+    final = None
     if run.lever == "SR":
         picks = allocate.showroom(tables, run, scores, established=run.cohort == "E")
+    elif final_offers and run.cohort == "E" and run.country not in WITHOUT_FINAL_OFFERS:
+        picks, final = allocate.final_offer_split(tables, run, scores)
     else:
         picks = allocate.personalized(tables, run, scores)
-    feed = allocate.offer_feed(tables, run, picks)
     if default is not None:
-        feed = feed.unionByName(
-            allocate.offer_feed(tables, run, allocate.default_list(tables, run, default))
-        )
+        picks = picks.unionByName(allocate.default_list(tables, run, default))
+        if final_offers and run.lever != "SR" and run.country not in WITHOUT_FINAL_OFFERS:
+            final = allocate.copied_final_offers(picks)
+    if not run.load:
+        return allocate.demand_estimate(tables, run, picks)
+    feed = allocate.offer_feed(tables, run, picks)
+    if final is not None:
+        feed = feed.unionByName(allocate.offer_feed(tables, run, final).withColumn("lever", F.lit("OF")))
     return feed
 
 
@@ -79,20 +105,42 @@ def run_keys(params: DataFrame) -> list[runs.Run]:
     ]
 
 
+def _all_delivered(tables: RunTables, keys: list[runs.Run], cannibalization: bool) -> DataFrame:
+    """What several runs of one kind deliver. The sales lines are scanned once for all runs at one P, and
+    runs of one country, cohort and profile are scored together."""
+    scanned: dict[str, RunTables] = {}
+    groups: dict[tuple, list[runs.Run]] = {}
+    for key in keys:
+        groups.setdefault((key.last_closed, key.country, key.cohort, key.profile), []).append(key)
+    results = []
+    for (last_closed, *_), group in groups.items():
+        if last_closed not in scanned:
+            scanned[last_closed] = tables.scanned_once(last_closed)
+        shared = scanned[last_closed]
+        going = [run for run in group if _goes(shared, run)] or group[:1]
+        scoring = _scoring(shared, going, cannibalization)
+        results += [_delivered(shared, scoring, run) for run in going]
+    if not results:
+        raise ValueError("no recommender runs to execute")
+    return reduce(DataFrame.unionByName, results)
+
+
 def recommend_all(
     tables: RunTables, keys: list[runs.Run] | None = None, cannibalization: bool = True
 ) -> DataFrame:
-    """The offer feeds of several runs (all runs of the parameters by default).
+    """The offer feeds of several runs (all load runs of the parameters by default).
 
     Runs are independent; each contributes its own feed, and a run that stops
     contributes nothing. Profiles are part of the run key, so profile runs
     1..n are simply n more keys.
     """
     keys = keys if keys is not None else run_keys(tables.params)
-    feeds = [recommend(tables, key, cannibalization) for key in keys]
-    if not feeds:
-        raise ValueError("no recommender runs to execute")
-    out = feeds[0]
-    for feed in feeds[1:]:
-        out = out.unionByName(feed)
-    return out
+    return _all_delivered(tables, [k for k in keys if k.load], cannibalization)
+
+
+def estimate_all(
+    tables: RunTables, keys: list[runs.Run] | None = None, cannibalization: bool = True
+) -> DataFrame:
+    """The demand for the offers of several estimate runs (all of the parameters by default)."""
+    keys = keys if keys is not None else run_keys(tables.params)
+    return _all_delivered(tables, [k for k in keys if not k.load], cannibalization)
