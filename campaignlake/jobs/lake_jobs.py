@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlake.jobs.common import current
+from campaignlake.plans.current import current
 from campaignlake.operators import conform as cf
 from campaignlake.operators import ledger, upserts, versioning
 from campaignlake.operators.dimensions import campaign_calendar as calendar_of

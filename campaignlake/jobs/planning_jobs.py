@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlake.jobs.warehouse_jobs import AS_OF
-from campaignlake.operators import planning
-from campaignlake.operators.versioning import merge_latest
-from campaignlake.sources.feeds import VERSION_COLUMNS
+from campaignlake.operators import planning, seller_facts
+from campaignlake.operators.dimensions import write_once
+from campaignlake.operators.versioning import gated_rows, merge_latest
+from campaignlake.sources import lake
+from campaignlake.sources.feeds import BATCH_COLUMNS, VERSION_COLUMNS
 
 PER_CAMPAIGN = ("pt_country", "aniocampana")
 
@@ -19,6 +21,42 @@ def current_mixed(spark: SparkSession, base_dir: str, feed: str, keys: tuple[str
     return merge_latest(rows.select(*VERSION_COLUMNS, *keys, *columns.split()), keys)
 
 
+def lever_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current lever results: which lever a seller bought through in a campaign, and which were shown."""
+    columns = "expuestaopt expuestaodd expuestaof expuestasr expuestafdc"
+    return current_mixed(spark, base_dir, "lever_result_feed", (*PER_CAMPAIGN, "codebelista", "codpalanca"), columns)
+
+
+def lever_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The digital levers that each seller bought through and was shown, per campaign."""
+    return seller_facts.lever_flags(lever_results(spark, base_dir))
+
+
+def dim_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Countries with their names, placeholders and a zero campaign count."""
+    return planning.dim_country(current_mixed(spark, base_dir, "country_feed", ("codpais",), "despais"))
+
+
+def dim_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Behaviour segments of each country with their labels."""
+    columns = "codpais desnivelcomportamiento descomportamiento desabrcomportamiento flagperiodo"
+    return planning.dim_segment(current_mixed(spark, base_dir, "segment_feed", ("pt_country", "codcomportamiento"), columns))
+
+
+def seed_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the fixed category and brand tables once (a second write is ignored); return both as stored."""
+    root = lake.scratch_dir(spark, "seed")
+    rows = current_mixed(spark, base_dir, "dimension_seed", ("dimension", "code"), "label")
+    stored = []
+    for dimension, code, label in (("category", "codcategoria", "descategoria"), ("brand", "codmarca", "desmarca")):
+        seed = rows.where(F.col("dimension") == dimension).select(F.col("code").alias(code), F.col("label").alias(label))
+        for _ in range(2):
+            write_once(seed, f"{root}/{dimension}")
+        kept = spark.read.schema(seed.schema).parquet(f"{root}/{dimension}")
+        stored.append(kept.select(F.lit(dimension).alias("dimension"), F.col(code).alias("code"), F.col(label).alias("label")))
+    return stored[0].unionByName(stored[1])
+
+
 def fact_web_order_line(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed lines of orders entered on the web portal."""
     keys = (*PER_CAMPAIGN, "codebelista", "pedidoid", "pedidodetalleid")
@@ -51,7 +89,7 @@ def fact_campaign_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actual order totals of each campaign beside planned orders and exchange rates."""
     columns = (
         "codcanalventa pedidominmn realnroclientes realnropedidos realnroordencompra realvtamnnetototal "
-        "realvtamncatalogototal realnroactivastotal"
+        "realvtamncatalogototal realnroactivastotal realtcpromedio"
     )
     actual = current_mixed(spark, base_dir, "order_total_feed", PER_CAMPAIGN, columns)
     return planning.fact_campaign_orders(actual, _order_plan(spark, base_dir))
@@ -61,8 +99,7 @@ def plan_close_control(spark: SparkSession, base_dir: str) -> DataFrame:
     """Planning control codes with the latest planned campaign and the exchange rate that applies."""
     control = current_mixed(spark, base_dir, "plan_control_feed", ("pt_country", "codcontrol"), "descontrol")
     rates = current_mixed(spark, base_dir, "order_total_feed", PER_CAMPAIGN, "realtcpromedio")
-    plan = _order_plan(spark, base_dir).drop("realtc").withColumnRenamed("esttc", "realtc")
-    return planning.plan_close_control(control, plan, rates.withColumnRenamed("realtcpromedio", "realtc"), AS_OF)
+    return planning.plan_close_control(control, _order_plan(spark, base_dir), rates.withColumnRenamed("realtcpromedio", "realtc"), AS_OF)
 
 
 def sales_close_control(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,9 +109,15 @@ def sales_close_control(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_billing_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Billing flag per campaign and zone. Batches sent while a campaign is open carry placeholders, which drop."""
-    rows = current_mixed(spark, base_dir, "billing_status_feed", (*PER_CAMPAIGN, "codregion", "codzona"), "flagstatusfactsc")
-    return planning.dim_billing_status(rows.where(F.col("aniocampana").rlike("^ *[0-9]{6} *$")), AS_OF)
+    """Billing flag per campaign and zone.
+
+    Batches sent while a campaign is open carry placeholder campaigns only and are skipped; a batch that mixes
+    both loads whole.
+    """
+    keys = (*PER_CAMPAIGN, "codregion", "codzona")
+    rows = spark.read.parquet(f"{base_dir}/mixed_feed.parquet").where(F.col("feed") == "billing_status_feed")
+    loaded = gated_rows(rows.select(*dict.fromkeys((*BATCH_COLUMNS, *keys, "flagstatusfactsc"))))
+    return planning.dim_billing_status(merge_latest(loaded, keys), AS_OF)
 
 
 def dim_zone_calendar(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlake.jobs.common import current, current_fact_sales
+from campaignlake.plans.current import SALES_AMOUNTS, current, current_fact_sales
 from campaignlake.operators import dimensions as dims
 from campaignlake.operators.offers import allocation, cohorts, features, peers, runs, scoring
 from campaignlake.operators.sales import typed_sale_lines
 from campaignlake.plans import allocate
-from campaignlake.plans.run import CEILING_BRANDS, CEILING_CATEGORIES, recommend
+from campaignlake.plans.run import CEILING_BRANDS, CEILING_CATEGORIES, recommend, recommend_all
 from campaignlake.plans.recommend import EstablishedScoring, NewSellerScoring, RunTables
 from campaignlake.sources import feeds as fd
 from campaignlake.sources import lake
@@ -51,7 +51,7 @@ class RunInputs:
     def load(cls, spark: SparkSession, base_dir: str, run: runs.Run) -> RunInputs:
         return cls(
             run=run,
-            lines=typed_sale_lines(current(spark, base_dir, fd.SALE_LINES)),
+            lines=typed_sale_lines(current(spark, base_dir, fd.SALE_LINES, SALES_AMOUNTS)),
             sellers=current(spark, base_dir, fd.SELLERS),
             status=current(spark, base_dir, fd.SELLER_STATUS),
             offer_types=current(spark, base_dir, fd.OFFER_TYPES),
@@ -181,7 +181,7 @@ def unit_price_ceiling(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("pt_country") == run.lake_country) & (F.col("aniocampana") == run.target)
     )
     return allocation.unit_price_ceiling(
-        current_fact_sales(spark, base_dir),
+        current_fact_sales(spark, base_dir, SALES_AMOUNTS),
         current(spark, base_dir, fd.PRODUCTS),
         target,
         run.lake_country,
@@ -322,3 +322,42 @@ def recommend_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole established OPT run: checks, cohort, features, scores, slots, feed."""
     tables = RunTables.from_landing(spark, base_dir)
     return recommend(tables, ESTABLISHED_RUN)
+
+
+def recommend_all_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The offer feeds of every load run of the parameters, from one scan of the sales lines."""
+    return recommend_all(RunTables.from_landing(spark, base_dir))
+
+
+def profile_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sellers of every country with the first behaviour profile at the last closed campaign."""
+    t = RunTables.from_landing(spark, base_dir)
+    return cohorts.profile_cohort(t.profiles, t.sellers, t.status, t.territories, ESTABLISHED_RUN.last_closed, 1)
+
+
+# Runs of the digital magazine, whose offers belong to sections.
+
+MAGAZINE_RUN = runs.Run("PE", "202317", "202318", "E", "BPT")
+NEW_MAGAZINE_RUN = runs.Run("PE", "202317", "202318", "N", "BPT")
+
+
+def _sections(tables: RunTables, run: runs.Run) -> DataFrame:
+    """The magazine section of each offer; offers without one are in the general section."""
+    rows = runs.run_rows(tables.params, run)
+    return rows.groupBy("codtactica").agg(F.coalesce(F.max("tiporevistadigital"), F.lit("BPT")).alias("section"))
+
+
+def magazine_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Magazine offers of every established seller of the run's country, by section and without launches."""
+    tables = RunTables.from_landing(spark, base_dir).for_sections(spark, base_dir)
+    e = EstablishedScoring(tables, MAGAZINE_RUN)
+    return allocate.magazine(tables, e.run, e.scores_of(e.run), _sections(tables, e.run), e.cohort)
+
+
+def launch_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launch offers of established and new sellers, and the default list for sellers without a score."""
+    tables = RunTables.from_landing(spark, base_dir).for_sections(spark, base_dir)
+    e, n = EstablishedScoring(tables, MAGAZINE_RUN), NewSellerScoring(tables, NEW_MAGAZINE_RUN)
+    established = allocate.launch(tables, e.run, e.scores_of(e.run), _sections(tables, e.run))
+    new = allocate.launch(tables, n.run, n.scores_of(n.run), _sections(tables, n.run), n.default_scores_of(n.run))
+    return established.withColumn("cohort", F.lit("E")).unionByName(new.withColumn("cohort", F.lit("N")))

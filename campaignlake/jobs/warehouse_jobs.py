@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlake.jobs.common import current, current_fact_sales
+from campaignlake.plans.current import SALES_AMOUNTS, current, current_fact_sales
 from campaignlake.operators import dimensions as dims
 from campaignlake.operators import sales
 from campaignlake.operators import seller_facts as sf
@@ -19,57 +19,58 @@ from campaignlake.sources import lake
 # The clock of the standard warehouse build (ages are computed against it).
 AS_OF = dt.datetime(2024, 1, 15)
 
+# What the seller flags read besides each feed's key.
+UNITS = ("realuuvendidas", "realuufaltantes")
+CLASSES = ("codclase", "codmarca")
+CHANNELS = ("codebelista", "canalingreso", "flagordenanulado")
+
 
 def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_fact_sales(spark, base_dir)
 
 
 def campaign_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.campaign_sales_summary(current_fact_sales(spark, base_dir))
+    return sales.campaign_sales_summary(current_fact_sales(spark, base_dir, SALES_AMOUNTS))
 
 
 def approx_distinct_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales.approx_distinct_buyers(current_fact_sales(spark, base_dir))
+    return sales.approx_distinct_buyers(current_fact_sales(spark, base_dir, SALES_AMOUNTS))
 
 
 def approx_invoice_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    invoices = dims.dim_invoice(current(spark, base_dir, fd.INVOICES))
+    invoices = dims.dim_invoice(current(spark, base_dir, fd.INVOICES, ["realvtamnfactura"]))
     return sales.approx_invoice_quantiles(invoices)
 
 
 def invoice_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sf.invoice_flags(current(spark, base_dir, fd.INVOICES))
+    return sf.invoice_flags(current(spark, base_dir, fd.INVOICES, CHANNELS))
 
 
 def category_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return sf.category_flags(
-        current(spark, base_dir, fd.SALE_LINES), current(spark, base_dir, fd.PRODUCTS)
+        current(spark, base_dir, fd.SALE_LINES, UNITS), current(spark, base_dir, fd.PRODUCTS, CLASSES)
     )
 
 
-def lever_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sf.lever_flags(current(spark, base_dir, fd.SALE_LINES))
-
-
 def status_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     return sf.status_crosswalk(current(spark, base_dir, fd.STATUS_CODES))
 
 
 def email_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sf.email_validation(current(spark, base_dir, fd.PORTAL_LOGINS))
+    return sf.email_validation(current(spark, base_dir, fd.PORTAL_LOGINS, ["correovalidado"]))
 
 
 def first_web_order(spark: SparkSession, base_dir: str) -> DataFrame:
     return sf.first_web_order(
-        current(spark, base_dir, fd.SELLERS), current(spark, base_dir, fd.INVOICES)
+        current(spark, base_dir, fd.SELLERS), current(spark, base_dir, fd.INVOICES, CHANNELS)
     )
 
 
 def dim_seller(spark: SparkSession, base_dir: str) -> DataFrame:
     return sf.dim_seller(
         current(spark, base_dir, fd.SELLERS),
-        current(spark, base_dir, fd.INVOICES),
-        current(spark, base_dir, fd.PORTAL_LOGINS),
+        current(spark, base_dir, fd.INVOICES, CHANNELS),
+        current(spark, base_dir, fd.PORTAL_LOGINS, ["correovalidado"]),
         AS_OF,
     )
 
@@ -78,10 +79,10 @@ def fact_seller_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return sf.fact_seller_status(
         current(spark, base_dir, fd.SELLER_STATUS),
         current(spark, base_dir, fd.STATUS_CODES),
-        current(spark, base_dir, fd.INVOICES),
-        current(spark, base_dir, fd.SALE_LINES),
-        current(spark, base_dir, fd.PRODUCTS),
-        current(spark, base_dir, fd.PORTAL_LOGINS),
+        current(spark, base_dir, fd.INVOICES, CHANNELS),
+        current(spark, base_dir, fd.SALE_LINES, (*UNITS, "codigopalanca")),
+        current(spark, base_dir, fd.PRODUCTS, CLASSES),
+        current(spark, base_dir, fd.PORTAL_LOGINS, ["correovalidado"]),
     )
 
 
@@ -113,14 +114,6 @@ def dim_offer_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return dims.dim_offer_type(current(spark, base_dir, fd.OFFER_TYPES))
 
 
-def dim_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dims.dim_country(current(spark, base_dir, fd.SELLERS))
-
-
-def dim_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dims.dim_segment(current(spark, base_dir, fd.SELLER_STATUS))
-
-
 def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the feeds in two rounds (batches before and from 2023-07-01), build the
     warehouse after the first and refresh it incrementally after the second;
@@ -154,14 +147,3 @@ def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     wh.refresh(spark, work(), f"{root}/warehouse", AS_OF, touched)
     schema = current_fact_sales(spark, base_dir).schema
     return lake.read_table_or_none(spark, f"{root}/warehouse/fact_sales", schema).select(*schema.names)
-
-
-def seed_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the category and brand seed tables once (a second write is ignored);
-    return the brand table as stored."""
-    root = lake.scratch_dir(spark, "seed")
-    brands = dims.dim_brand(current(spark, base_dir, fd.PRODUCTS))
-    for _ in range(2):
-        dims.write_once(dims.dim_category(spark), f"{root}/dim_category")
-        dims.write_once(brands, f"{root}/dim_brand")
-    return spark.read.parquet(f"{root}/dim_brand")

@@ -62,6 +62,11 @@ WEB_ORIGIN_FIELDS = (
     Field("codpopup", "int"), Field("despopup"), Field("flagpersonalizacion", "int"),
 )
 
+SEGMENT_FIELDS = (
+    Field("pt_country"), Field("codpais"), Field("codcomportamiento", "int"), Field("desnivelcomportamiento"),
+    Field("descomportamiento"), Field("desabrcomportamiento"), Field("flagperiodo", "int"),
+)
+
 FORECAST_MONEY = "decimal(18,3)"
 
 
@@ -134,14 +139,13 @@ def fact_campaign_orders(current_actual: DataFrame, current_plan: DataFrame) ->
         "pt_country", "aniocampana", "codcanalventa",
         *[F.trim(c).try_cast("decimal(38,10)").try_cast("int").alias(c) for c in (
             "realnropedidos", "realnroactivastotal", "realnroclientes", "realnroordencompra", "pedidominmn")],
-        *[F.trim(c).try_cast(money).alias(c) for c in ("realvtamnnetototal", "realvtamncatalogototal")],
+        *[F.trim(c).try_cast(money).alias(c) for c in ("realvtamnnetototal", "realvtamncatalogototal", "realtcpromedio")],
     )
     plan = current_plan.select(
         "pt_country", "aniocampana",
         F.trim("estnropedidos").try_cast("decimal(38,10)").try_cast("int").alias("estnropedidos"),
         *[F.trim(c).try_cast(money).alias(a) for c, a in (
-            ("promordenesxped", "promordenesxped"), ("realtc", "realtcpromedio"),
-            ("esttc", "esttcpromedio"), ("tccosto", "tccosto"))],
+            ("promordenesxped", "promordenesxped"), ("esttc", "esttcpromedio"), ("tccosto", "tccosto"))],
     )
     return actual.join(plan, ["pt_country", "aniocampana"], "left").withColumn(
         "codpais", F.col("pt_country")
@@ -163,8 +167,8 @@ def plan_close_control(
 ) -> DataFrame:
     """Each control row with the latest planned campaign and its exchange rate.
 
-    Control code '2' takes the latest actual rate, others the latest planned
-    one; per country, the latest is the greatest campaign (``max_by``). Empty
+    Control code '2' takes the latest rate of the order totals, others the latest
+    one of the plan feed; per country, the latest is the greatest campaign (``max_by``). Empty
     when either rate feed is empty (inner joins).
     """
     latest_plan = current_plan.groupBy("pt_country").agg(
@@ -185,3 +189,14 @@ def plan_close_control(
             F.lit(as_of).cast("timestamp_ntz").alias("fecha_proceso"),
         )
     )
+
+
+def dim_country(current_countries: DataFrame) -> DataFrame:
+    """Country names, with placeholders for what no feed carries and a zero campaign count."""
+    blank = [F.lit("").alias(c) for c in ("desmoneda", "desidioma", "deszonahoraria")]
+    return current_countries.where(F.col("codpais").isNotNull()).select("codpais", "despais", *blank, F.lit(0).alias("nrocampanas"))
+
+
+def dim_segment(current_segments: DataFrame) -> DataFrame:
+    """Behaviour segment labels per country."""
+    return conform(current_segments, SEGMENT_FIELDS)

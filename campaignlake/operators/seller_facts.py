@@ -82,12 +82,19 @@ def category_flags(current_lines: DataFrame, current_items: DataFrame) -> DataFr
     return joined.groupBy(*SELLER_KEY).agg(*flags, multi.alias("flagmultimarca"))
 
 
-def lever_flags(current_lines: DataFrame) -> DataFrame:
-    """Per seller-campaign: bought-through flag for each digital lever, and any.
+def lever_flags(current_results: DataFrame) -> DataFrame:
+    """Per seller-campaign: which digital levers the seller bought through and was shown, and whether any sold."""
+    lever = F.trim("codpalanca")
+    flag = lambda met, name: F.max(F.when(met, 1).otherwise(0)).cast("int").alias(name)
+    return current_results.groupBy(*SELLER_KEY).agg(
+        *[flag(lever == name, f"flagcompra{name.lower()}") for name in LEVERS],
+        *[flag(F.col(f"expuesta{name.lower()}") == "1", f"flagexpuesta{name.lower()}") for name in LEVERS],
+        flag(lever.isin(*LEVERS), "flagcompraalguna"),
+    )
 
-    Sale lines carry the lever they were sold through. Exposure to a lever is
-    not in the sales feed, so only purchase flags are built here.
-    """
+
+def lever_purchases(current_lines: DataFrame) -> DataFrame:
+    """Per seller-campaign: bought-through flag for each digital lever, and any, from the lever of each sale line."""
     lever = F.upper(F.trim("codigopalanca"))
     flags = [
         F.max(F.when(lever == name, 1).otherwise(0)).cast("int").alias(f"flagcompra{name.lower()}")
@@ -247,7 +254,7 @@ def fact_seller_status(
     out = (
         status.join(invoice_flags(current_invoices), key, "left")
         .join(category_flags(current_lines, current_items), key, "left")
-        .join(lever_flags(current_lines), key, "left")
+        .join(lever_purchases(current_lines), key, "left")
         .join(login_counts(current_logins), key, "left")
     )
     return out.select(

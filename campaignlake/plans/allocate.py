@@ -331,11 +331,12 @@ def launch(
     unscored sellers under the placeholder seller."""
     launches = sections.where(F.col("section") == LAUNCH_SECTION).select("codtactica")
     products = offer_products(tables, run).join(F.broadcast(launches), "codtactica", "left_semi")
-    cands = scores.where(F.col("probability") != 0).join(F.broadcast(launches), "codtactica", "left_semi")
+    cands = scores.join(F.broadcast(launches), "codtactica", "left_semi").select("codebelista", "codtactica", "probability")
+    # Zero scores are never kept, but count in the order products are visited.
     kept = allocation.resolve_overlaps(
         cands.select("codebelista", "codtactica", F.col("probability").alias("score")), products
     )
-    ranked = cands.join(kept, ["codebelista", "codtactica"], "left_semi")
+    ranked = cands.where(F.col("probability") != 0).join(kept, ["codebelista", "codtactica"], "left_semi")
     if default_scores is not None:
         ranked = ranked.unionByName(
             default_scores.join(F.broadcast(launches), "codtactica", "left_semi").select(

@@ -21,7 +21,7 @@ from campaignlake.functions.calendar import shift_label
 from campaignlake.operators import dimensions as dims
 from campaignlake.operators.offers import cohorts, features, peers, runs, scoring
 from campaignlake.operators.sales import fact_sales, typed_sale_lines
-from campaignlake.operators.versioning import merge_latest
+from campaignlake.plans.current import SALES_AMOUNTS, current
 from campaignlake.sources import feeds as fd
 
 
@@ -46,19 +46,19 @@ class RunTables:
 
     @classmethod
     def from_landing(cls, spark: SparkSession, base_dir: str) -> RunTables:
-        def cur(feed: fd.Feed) -> DataFrame:
-            return merge_latest(fd.read_landing(spark, base_dir, feed, fd.row_place()), feed.keys, ties=[fd.ROW_PLACE])
+        def cur(feed: fd.Feed, *used: str) -> DataFrame:
+            return current(spark, base_dir, feed, used or None)
 
-        raw_lines, raw_catalog = cur(fd.SALE_LINES), cur(fd.CATALOG)
+        raw_lines, raw_catalog = cur(fd.SALE_LINES, *SALES_AMOUNTS), cur(fd.CATALOG)
         return cls(
             lines=typed_sale_lines(raw_lines),
-            sellers=cur(fd.SELLERS),
+            sellers=cur(fd.SELLERS, "aniocampanaingreso"),
             status=cur(fd.SELLER_STATUS),
             offer_types=cur(fd.OFFER_TYPES),
             territories=cur(fd.TERRITORIES),
             items=cur(fd.PRODUCTS),
             catalog=dims.dim_catalog(raw_catalog),
-            invoices=cur(fd.INVOICES),
+            invoices=cur(fd.INVOICES, "codebelista", "canalingreso"),
             status_codes=cur(fd.STATUS_CODES),
             params=fd.read_table(spark, base_dir, "offer_params"),
             rules=fd.read_table(spark, base_dir, "slot_rules"),

@@ -9,7 +9,7 @@ import pandas as pd
 TABLES = (
     "sale_line_feed", "status_feed", "seller_feed", "invoice_feed", "login_feed",
     "product_feed", "catalog_feed", "territory_feed", "offer_type_feed", "status_code_feed",
-    "offer_params", "slot_rules",
+    "offer_params", "slot_rules", "mixed_feed",
 )
 
 

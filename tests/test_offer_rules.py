@@ -31,12 +31,12 @@ def test_default_daily_offers_rank_every_offer(spark):
 
 
 def _grid_row(product, units, gap):
-    return ("s", "R1", "C1", 30, "T1", product, "Bundle", units, 10.0, 1, 2, 5, 40.0, 50.0, 20.0, 0.0, 5.0, 0.5, 3.0, 2, 8.0, 4.0, 7.0, 100.0, gap)
+    return ("s", "R1", "C1", 30, 1, "T1", product, "Bundle", units, 10.0, 1, 2, 5, 40.0, 50.0, 20.0, 0.0, 5.0, 0.5, 3.0, 2, 8.0, 4.0, 7.0, 100.0, gap)
 
 
 def test_bundle_sums_units_and_each_products_own_gap(spark):
     columns = (
-        "codebelista string, codregion string, codcomportamientorolling string, tenure int, codtactica string, cuc string, "
+        "codebelista string, codregion string, codcomportamientorolling string, tenure int, weight long, codtactica string, cuc string, "
         "tipotactica string, unidades int, offer_price double, bought int, frequency int, recency int, total double, "
         "average double, net_last6 double, net_prev6 double, net_yoy6 double, trigger_rate double, cycle double, "
         "purchases int, min_sale double, optimal_price double, floor_price double, bundle_total double, product_gap double"

@@ -6,13 +6,18 @@ from table_compare import data_dir
 
 from campaignlake.jobs import planning_jobs as jobs
 
+# A batch is skipped only if it carries nothing but placeholder campaigns.
+REAL_BATCHES = (
+    "(pt_country, pt_year, pt_month, pt_day, pt_secs) in (select (pt_country, pt_year, pt_month, pt_day, pt_secs) "
+    "from mixed where feed = 'billing_status_feed' and upper(trim(aniocampana)) <> 'XXXXXX')"
+)
 KEYS = {
     "web_order_feed": (jobs.fact_web_order_line, "pt_country, aniocampana, codebelista, pedidoid, pedidodetalleid", "true"),
     "sales_forecast_feed": (jobs.fact_sales_forecast, "pt_country, aniocampana, aniocontable, mes, codproducto, codtipooferta", "true"),
     "order_total_feed": (jobs.fact_campaign_orders, "pt_country, aniocampana", "true"),
     "campaign_close_feed": (jobs.sales_close_control, "pt_country, aniocampana", "true"),
     "plan_control_feed": (jobs.plan_close_control, "pt_country, codcontrol", "true"),
-    "billing_status_feed": (jobs.dim_billing_status, "pt_country, aniocampana, codregion, codzona", "upper(trim(aniocampana)) <> 'XXXXXX'"),
+    "billing_status_feed": (jobs.dim_billing_status, "pt_country, aniocampana, codregion, codzona", REAL_BATCHES),
     "zone_calendar_feed": (jobs.dim_zone_calendar, "pt_country, aniocampana, codzona, codregion, codactividad", "true"),
     "commission_tier_feed": (jobs.dim_commission_tiers, "pt_country, codprograma, codnivel, tipovalor, codrango", "true"),
     "web_origin_feed": (jobs.dim_web_origin, "pt_country, codorigenpedidoweb", "true"),
@@ -29,7 +34,7 @@ KEYS = {
 def test_one_current_row_for_each_key(spark, feed):
     job, keys, kept = KEYS[feed]
     path = f"{data_dir('sf0.001')}/mixed_feed.parquet"
-    want = duckdb.sql(f"select count(*) from (select distinct {keys} from '{path}' where feed = '{feed}' and {kept})").fetchall()[0][0]
+    want = duckdb.sql(f"with mixed as (from '{path}') select count(*) from (select distinct {keys} from mixed where feed = '{feed}' and {kept})").fetchall()[0][0]
     assert job(spark, data_dir("sf0.001")).count() == want > 0
 
 

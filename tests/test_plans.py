@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -92,3 +93,13 @@ def test_load_order_and_replay_do_not_matter(spark):
     want = merge_latest(rows, fd.INVOICES.keys).toPandas()
     cols = list(rows.columns)
     assert rows_of(got_a, cols) == rows_of(got_b, cols) == rows_of(want, cols)
+
+
+def test_sales_summary_reads_only_what_it_uses(spark):
+    plan = plan_text(warehouse_jobs.campaign_sales_summary(spark, data_dir("sf0.001")))
+    read = [set(re.findall(r"(\w+):", line.split("<", 1)[1])) for line in plan.splitlines() if line.startswith("ReadSchema")]
+    stamp = set(fd.BATCH_COLUMNS)
+    assert read == [
+        stamp | set(fd.SALE_LINES.keys) | {"realuuvendidas", "realvtamnneto"},
+        stamp | set(fd.CATALOG.keys) | {"preciooferta"},
+    ]

@@ -5,7 +5,7 @@ import random
 import tempfile
 
 from campaignlake.jobs import stream_jobs
-from campaignlake.jobs.common import current
+from campaignlake.plans.current import current
 from campaignlake.jobs.reference_sql import reference_sql
 from campaignlake.plans.ingest import text_schema
 from campaignlake.sources import feeds as fd
