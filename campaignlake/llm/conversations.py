@@ -37,14 +37,14 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
 
     Of equal conversations the one with the smallest id stays. Turns are compared by number, role and
     text. A turn without a number comes first; repeated rows count once; rows without a conversation id
-    belong to none and are left out; other columns are ignored.
+    belong to none and are left out; other columns are ignored; an empty table gives an empty result.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     turns = (
         conversations.where(F.col("conv_id").isNotNull())
         .select("conv_id", number.alias("turn"), F.col("role").cast("string"), F.col("text").cast("string"))
         .distinct()
-        .withColumn("part", F.floor(F.col("turn") / PART_TURNS))
+        .withColumn("part", F.floor(F.greatest("turn", F.lit(0)) / PART_TURNS))
     )
     prefixes = _with_prefixes(turns).checkpoint()
     last = prefixes.groupBy("conv_id").agg(F.max("turn").alias("last"))
@@ -58,12 +58,20 @@ def render_chat(turns: DataFrame, opening: str = "<|im_start|>", closing: str =
     """Write conversations as text: ``(conv_id, part, n_turns, text)``, parts being consecutive pieces of one.
 
     Each turn is ``opening``, the role, a line break, the text and ``closing``. A missing role is ``user``,
-    a missing text empty. Both marks are taken out of the texts themselves, so no turn can forge another.
+    a missing text empty. Marks are taken out of texts and roles, so that no turn can forge another. Where the rest
+    joins up to a new mark, that one becomes a space, which no mark contains. Roles take one line.
     """
-    text = F.coalesce("text", F.lit(""))
-    for mark in (opening, closing):
-        text = F.replace(text, F.lit(mark), F.lit(""))
-    turn = F.concat(F.lit(opening), F.coalesce("role", F.lit("user")), F.lit("\n"), text, F.lit(closing + "\n"))
+    if " " in opening + closing:
+        raise ValueError("marks must not contain spaces")
+
+    def unmarked(value: Column) -> Column:
+        for mark, left in ((opening, ""), (closing, ""), (opening, " "), (closing, " ")):
+            value = F.replace(value, F.lit(mark), F.lit(left))
+        return value
+
+    role = F.translate(unmarked(F.coalesce("role", F.lit("user"))), "\r\n", "  ")
+    text = unmarked(F.coalesce("text", F.lit("")))
+    turn = F.concat(F.lit(opening), role, F.lit("\n"), text, F.lit(closing + "\n"))
     ordered = F.array_sort(F.collect_list(F.struct("turn", turn.alias("rendered"))))
     return (
         turns.groupBy("conv_id", "part")
