@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps, with the columns of
 ``documents``; the last returns the packed pieces. A stage's Parquet output is the next one's input, so a
 stopped run loses one stage at most.
+
+Stages judge rows, not ids: a row without an id and rows that share one are each judged by their own text.
+Further columns are carried along whatever their names, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -16,33 +19,49 @@ from campaignlake.llm import decontamination, near_duplicates, packing, quality,
 from campaignlake.llm.jobs import SEQUENCE_TOKENS, tokenizer_file
 
 
+#: Name of the number that stands for a row within a stage.
+ROW = "_row_in_stage"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row; it is the same whenever the stage's input is read again."""
+    return docs.select(F.monotonically_increasing_id().alias(ROW), "*")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and those learned from labels."""
     rules = quality.learn_from_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    kept = quality.judge_quality(quality.text_statistics(docs), rules).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = _numbered(docs)
+    kept = quality.judge_quality(quality.text_statistics(rows, ROW), rules).where("kept")
+    return rows.join(kept.select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates: the one with the smallest id."""
-    first = near_duplicates.near_duplicates(docs).where("doc_id = component_id")
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of every group of near duplicates, the one with the smallest id; texts without words all stay."""
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows, id_col=ROW).select(ROW, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
+    return rows.join(first.select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark items."""
-    matches = decontamination.find_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    rows = _numbered(docs)
+    matches = decontamination.find_matches(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW)
     contaminated = decontamination.judge_contamination(matches).where("contaminated")
-    return docs.join(contaminated.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return rows.join(contaminated.select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in the place of each secret."""
-    spans = secrets.find_secrets(docs).where("size(spans) > 0").dropDuplicates(["doc_id"])
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.redact(F.col("text"), F.col("spans")))
-    n_chars = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
-    clean = docs.join(spans, "doc_id", "left").withColumn("text", text).withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+    rows = _numbered(docs)
+    found = secrets.find_secrets(rows, id_col=ROW).where("size(spans) > 0").select(ROW, F.col("spans").alias("_secrets_in_stage"))
+    spans = F.col("_secrets_in_stage")
+    text = F.when(spans.isNull(), F.col("text")).otherwise(secrets.redact(F.col("text"), spans))
+    clean = rows.join(found, ROW, "left").withColumn("text", text)
+    n_chars = F.when(spans.isNull(), F.col("n_chars")).otherwise(F.char_length("text")).cast(docs.schema["n_chars"].dataType)
+    return clean.withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
