@@ -7,6 +7,8 @@ comparisons:
 * Equal sets are one set.
 * The sets of an index list are compared with a few leaders of the list only. Sets that are linked to the
   same leader are in one group and need no comparison with each other.
+* Sets around one leader that are not linked to it are told from their neighbours by their differences from the
+  leader. Similar sets must share differences, so an index of a few rare ones finds them, however many sets there are.
 * For the pairs that remain, an answer follows from the leader's where that settles it: what two sets
   share with a third bounds what they share.
 * Lists are cut into blocks of like set sizes, and blocks too far apart are never joined; within them, a
@@ -106,7 +108,7 @@ def near_duplicates(
     A document's set holds its different sequences of ``words`` lower-cased words, or all its words as one
     sequence if it has fewer. Two documents are linked if their sets share ``percent`` of their union.
     ``component_id`` is the smallest id that links lead to. A null, empty or wordless text has an empty
-    set and is linked with nothing; so is a row without an id. Repeated rows are in one group, other
+    set and is linked with nothing. A row without an id has no component. Repeated rows are in one group, other
     columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -136,8 +138,8 @@ def near_duplicates(
                 ids = batch.column(0).slice(part.first_row, part.n_rows)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(n), first], ["id", "n", "first"])
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        """Add ``shared``, the number of elements that the sets of ``a`` and ``b`` have in common.
+    def spelled_out(pairs: DataFrame) -> DataFrame:
+        """Add the sets of ``a`` and ``b`` as ``_a`` and ``_b``, rarest shingles first.
 
         Within a pair, 32 bits of each element are enough: of 20,000 pairs with sets of 500, about one
         counts a further shared element by chance.
@@ -160,8 +162,42 @@ def near_duplicates(
 
         sets = texts.select("id", "text", slot).mapInArrow(spell_out, f"id {kind}, shingles array<int>")
         first, second = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"_{c}")) for c in "ab")
-        joined = pairs.join(first, "a").join(second, "b").withColumn("shared", F.size(F.array_intersect("_a", "_b")))
-        return joined.drop("_a", "_b").distinct()
+        return pairs.join(first, "a").join(second, "b")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        """Add ``shared``, the number of elements that the sets of ``a`` and ``b`` have in common."""
+        return spelled_out(pairs).withColumn("shared", F.size(F.array_intersect("_a", "_b"))).drop("_a", "_b").distinct()
+
+    def links_by_differences(homes: DataFrame, component: DataFrame) -> DataFrame:
+        """Links between sets of one home that are in different components, from what tells each from its home.
+
+        Sets that remove r and add k elements of a home of m share m - r1 - r2 + o elements, where o counts the
+        differences they have in common. If one of them isn't linked to the home, similar sets must share more than a
+        (100 r + percent k) / (100 + percent) of the other's differences, so one of its first few is among them
+        whatever their order. Rare additions come first: edits made at random then meet nobody.
+        """
+        linked = _enough(F.col("shared"), percent, F.col("n"), F.col("home_n"))
+        homes = homes.withColumn("linked", linked)
+        open_homes = homes.where(~F.col("linked")).select("home").distinct()
+        members = homes.where("id != home").join(open_homes, "home", "left_semi")
+        spelled = spelled_out(members.select(F.col("id").alias("a"), F.col("home").alias("b"), "n", "home_n", "linked").distinct())
+        added, removed = F.array_except("_a", "_b"), F.array_except("_b", "_a")
+        told = spelled.select(
+            F.col("a").alias("id"), F.col("b").alias("home"), "n", "home_n", "linked",
+            F.size(removed).alias("n_removed"), F.concat(added, removed).alias("apart"),
+        ).join(component, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+        d, r = F.size("apart"), F.col("n_removed")
+        least = F.floor((100 * r + percent * (d - r)) / (100 + percent)) + 1
+        asking = told.select("home", F.col("id").alias("a"), F.col("component").alias("_of_a"), "home_n", F.explode(F.slice("apart", 1, (d - least + 1).cast("int"))).alias("element"))
+        held = told.where(~F.col("linked")).select("home", F.col("id").alias("b"), F.col("component").alias("_of_b"), F.explode("apart").alias("element"))
+        pairs = asking.join(held, ["home", "element"]).where("_of_a != _of_b").select("a", "b", "home_n").distinct()
+        first, second = (
+            told.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("n_removed").alias(f"r_{c}"), F.col("apart").alias(f"_{c}"))
+            for c in "ab"
+        )
+        both = pairs.join(first, "a").join(second, "b")
+        in_common = F.col("home_n") - F.col("r_a") - F.col("r_b") + F.size(F.array_intersect("_a", "_b"))
+        return both.where(_enough(in_common, percent, F.col("n_a"), F.col("n_b"))).select("a", "b")
 
     signed = texts.mapInArrow(sign, f"id {kind}, n long, key1 long, key2 long").checkpoint()
     same = ["n", "key1", "key2"]
@@ -206,26 +242,35 @@ def near_duplicates(
     links = answers.where(linked).select("a", "b")
     groups = components(links)
 
+    # The sets around one leader are settled through their differences from it. All choose by the same order, so
+    # that most sets of a large group have one home.
+    home = F.struct(F.xxhash64(F.lit(0), "home").alias("order"), "home", "home_n", "n", "shared")
+    close = answers.where(3 * F.col("shared") >= F.col("n") + F.col("m")).select(
+        F.col("a").alias("id"), "n", F.col("b").alias("home"), F.col("m").alias("home_n"), "shared"
+    )
+    of_leaders = close.select(F.col("home").alias("id"), F.col("home_n").alias("n"), "home", "home_n", F.col("home_n").alias("shared"))
+    homes = close.unionAll(of_leaders).groupBy("id").agg(F.min(home).alias("_home")).select("id", "_home.*").drop("order").checkpoint()
+    by_differences = links_by_differences(homes, groups)
+
     # What each set shares with its closest leader; a leader is its own.
     nearest = answers.select(F.col("a").alias("id"), "shared", F.col("b").alias("leader"), F.col("m").alias("leader_n"))
     nearest = nearest.unionAll(answers.select("b", "m", "b", "m").distinct())
     nearest = nearest.groupBy("id").agg(F.max(F.struct("shared", "leader", "leader_n")).alias("near"))
-    members = groups.groupBy("component").agg(F.count("*").alias("members"))
-    placed = nearest.join(groups.join(members, "component"), "id", "left")
+    cells = homes.select("id", F.col("home").alias("cell"))
+    placed = nearest.join(groups, "id", "left").join(cells, "id", "left")
     grouped = index.join(placed, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = grouped.withColumn("cell", F.coalesce("cell", "component"))
 
-    # In each list, members of its largest group need comparing with the others only.
-    split = grouped.groupBy("shingle").agg(
-        F.max(F.struct(F.coalesce("members", F.lit(1)), "component")).alias("largest"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-    )
-    open_lists = grouped.join(split.where("low != high").select("shingle", F.col("largest.component").alias("main")), "shingle")
-    others = open_lists.where("component != main").select(
+    # In each list, members of its largest cell need comparing with the others only.
+    sizes = grouped.groupBy("shingle", "cell").agg(F.count("*").alias("n"))
+    split = sizes.groupBy("shingle").agg(F.max_by("cell", F.struct("n", "cell")).alias("main"), F.count("*").alias("cells"))
+    open_lists = grouped.join(split.where("cells > 1").select("shingle", "main"), "shingle")
+    others = open_lists.where("cell != main").select(
         "shingle", F.explode(F.array([F.col("block") + k for k in (-1, 0, 1)])).alias("block"),
-        F.col("id").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"), F.col("component").alias("component_b"), F.col("near").alias("near_b"),
+        F.col("id").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"), F.col("component").alias("component_b"), F.col("cell").alias("cell_b"), F.col("near").alias("near_b"),
     )
-    apart = (F.col("component") != F.col("component_b")) & ((F.col("component") == F.col("main")) | (F.col("id") < F.col("b")))
+    apart = (F.col("component") != F.col("component_b")) & (F.col("cell") != F.col("cell_b"))
+    apart &= (F.col("cell") == F.col("main")) | (F.col("id") < F.col("b"))
     left = open_lists.join(others, ["shingle", "block"]).where(apart & may_follow(F.col("n"), F.col("place"), F.col("m"), F.col("place_b")))
     same_leader = F.col("near.leader") == F.col("near_b.leader")
     one, other = F.col("near.shared"), F.col("near_b.shared")
@@ -239,11 +284,11 @@ def near_duplicates(
     known_pairs = answers.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     asked = possible(rest.where(~F.col("follows"))).join(known_pairs, ["a", "b"], "left_anti")
     further = rest.where("follows").select("a", "b").unionAll(compared(asked).where(linked).select("a", "b"))
-    groups = components(links.unionAll(further))
+    groups = components(links.unionAll(further).unionAll(by_differences))
 
     members = signed.join(classes.select(*same, F.col("one").alias("_class")), same, "left").join(
         groups.select(F.col("id").alias("_class"), "component"), "_class", "left"
     )
     return members.select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "_class", "id").alias("component_id")
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "_class", "id")).alias("component_id")
     )

@@ -48,6 +48,25 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, leaders, seed):
     assert found == expected(texts)
 
 
+def test_one_large_group_of_near_copies(spark):
+    """Copies so different that many are linked with few others or none, some of them copies of copies."""
+    rng = random.Random(9)
+    original = [f"w{k}" for k in range(150)]
+    texts = [original]
+    for k in range(260):
+        copy = list(original if k % 3 else rng.choice(texts))
+        for _ in range(rng.randint(1, 7)):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = rng.choice([[f"x{rng.randrange(40)}"], [f"y{k}"], []])
+        texts.append(copy)
+    texts = [" ".join(t) for t in texts]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)] + [(None, texts[0])], "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in module.near_duplicates(docs).collect()}
+    assert found.pop(None)[1] is None
+    want = expected(texts)
+    assert found == want and 5 < len({c for _, c in want.values()}) < 200
+
+
 def test_empty_table(spark):
     assert module.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
