@@ -100,6 +100,13 @@ def _enough(shared: Column, percent: int, n: Column, m: Column) -> Column:
     return (100 + percent) * shared >= percent * (n + m)
 
 
+def _bits(elements: str, word: int) -> Column:
+    """One of two words of 64 bits, of which each element sets one bit."""
+    mine = F.filter(elements, lambda x: x.bitwiseAND(64) == 64 * word)
+    bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(63))
+    return F.aggregate(mine, F.lit(0).cast("long"), lambda all_, x: all_.bitwiseOR(bit(x)))
+
+
 def near_duplicates(
     docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -177,20 +184,26 @@ def near_duplicates(
         whatever their order. Rare additions come first: edits made at random then meet nobody.
         """
         linked = _enough(F.col("shared"), percent, F.col("n"), F.col("home_n"))
-        homes = homes.withColumn("linked", linked)
-        open_homes = homes.where(~F.col("linked")).select("home").distinct()
-        members = homes.where("id != home").join(open_homes, "home", "left_semi")
-        spelled = spelled_out(members.select(F.col("id").alias("a"), F.col("home").alias("b"), "n", "home_n", "linked").distinct())
+        homes = homes.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        several = homes.groupBy("home").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        members = homes.withColumn("linked", linked).where("id != home").join(several.select("home"), "home", "left_semi")
+        spelled = spelled_out(members.select(F.col("id").alias("a"), F.col("home").alias("b"), "n", "home_n", "linked", "component"))
         added, removed = F.array_except("_a", "_b"), F.array_except("_b", "_a")
         told = spelled.select(
-            F.col("a").alias("id"), F.col("b").alias("home"), "n", "home_n", "linked",
+            F.col("a").alias("id"), F.col("b").alias("home"), "n", "home_n", "linked", "component",
             F.size(removed).alias("n_removed"), F.concat(added, removed).alias("apart"),
-        ).join(component, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+        )
+        # Each difference sets one of 128 bits: bits that only one of two sets has stand for differences not in common.
+        told = told.select("*", _bits("apart", 0).alias("bits0"), _bits("apart", 1).alias("bits1")).checkpoint()
         d, r = F.size("apart"), F.col("n_removed")
         least = F.floor((100 * r + percent * (d - r)) / (100 + percent)) + 1
-        asking = told.select("home", F.col("id").alias("a"), F.col("component").alias("_of_a"), "home_n", F.explode(F.slice("apart", 1, (d - least + 1).cast("int"))).alias("element"))
-        held = told.where(~F.col("linked")).select("home", F.col("id").alias("b"), F.col("component").alias("_of_b"), F.explode("apart").alias("element"))
-        pairs = asking.join(held, ["home", "element"]).where("_of_a != _of_b").select("a", "b", "home_n").distinct()
+        known = ("component", "n", "n_removed", "bits0", "bits1")
+        asking = told.select("home", "home_n", F.col("id").alias("a"), d.alias("d"), *known, F.explode(F.slice("apart", 1, (d - least + 1).cast("int"))).alias("element"))
+        held = told.where(~F.col("linked")).select("home", F.col("id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in known], F.explode("apart").alias("element"))
+        not_in_b = [F.bit_count(F.col(f"bits{k}").bitwiseAND(F.bitwise_not(f"bits{k}_b"))) for k in (0, 1)]
+        most = F.col("home_n") - F.col("n_removed") - F.col("n_removed_b") + F.col("d") - not_in_b[0] - not_in_b[1]
+        possible_pair = (F.col("component") != F.col("component_b")) & _enough(most, percent, F.col("n"), F.col("n_b"))
+        pairs = asking.join(held, ["home", "element"]).where(possible_pair).select("a", "b", "home_n").distinct()
         first, second = (
             told.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("n_removed").alias(f"r_{c}"), F.col("apart").alias(f"_{c}"))
             for c in "ab"
