@@ -6,7 +6,6 @@ table (partitioned as the feed declares) and returns the table read back.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,6 @@ from campaignlake.plans import ingest
 from campaignlake.sources import feeds as fd
 from campaignlake.sources import lake
 
-log = logging.getLogger(__name__)
 
 LAST_CLOSED_CAMPAIGN = "202317"
 LEDGER_FEEDS = (
@@ -163,13 +161,10 @@ def replace_scope(spark: SparkSession, base_dir: str) -> DataFrame:
 def conform_sale_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current sales lines projected onto their declared typed schema.
 
-    The number of lines that lost a value to a failed cast is logged, so dirty
-    loads show up in the job log rather than only as NULLs in the table.
+    Lines that lose a value to a failed cast are counted as the result is read: the observed
+    metric ``cast_failures`` of ``sale_lines`` shows dirty loads to the session's query listeners.
     """
-    lines = current(spark, base_dir, fd.SALE_LINES)
-    failed = cf.count_cast_failures(lines, cf.SALE_LINE_FIELDS)
-    log.info("sales lines with a value lost to a failed cast: %d", failed)
-    return cf.conform(lines, cf.SALE_LINE_FIELDS)
+    return cf.conform_observed(current(spark, base_dir, fd.SALE_LINES), cf.SALE_LINE_FIELDS, "sale_lines")
 
 
 def _ledger(spark: SparkSession, base_dir: str) -> DataFrame:

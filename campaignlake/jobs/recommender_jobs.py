@@ -315,7 +315,7 @@ def offer_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     for _ in range(2):
         lake.replace_scope_table(feed, path, scope)
-    return spark.read.schema(feed.schema).parquet(path)
+    return spark.read.schema(feed.schema).parquet(path).select(*feed.columns)
 
 
 def recommend_run(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from campaignlake.functions import parse
@@ -63,6 +63,14 @@ def cast_failures(rows: DataFrame, fields: Sequence[Field]) -> Column:
     return F.when(any_failed, 1).otherwise(0)
 
 
+def conform_observed(rows: DataFrame, fields: Sequence[Field], metrics: str | Observation) -> DataFrame:
+    """:func:`conform`, with the rows that lose a value to a failed cast counted while they are read.
+
+    The count is the metric ``cast_failures`` of the observation ``metrics``; it takes no pass of its own.
+    """
+    return conform(rows.observe(metrics, F.coalesce(F.sum(cast_failures(rows, fields)), F.lit(0)).alias("cast_failures")), fields)
+
+
 def count_cast_failures(rows: DataFrame, fields: Sequence[Field]) -> int:
     """Rows of ``rows`` with at least one value lost to a failed cast."""
     return rows.select(F.sum(cast_failures(rows, fields)).alias("n")).first()["n"] or 0

@@ -1,4 +1,4 @@
-"""Parquet tables of the lake: partition-scoped overwrite, append, scoped replace.
+"""Parquet tables of the lake: partition-scoped overwrite, append, scoped and whole replacement.
 
 All writes go to paths, not catalog tables, and every overwrite names its mode
 as a writer option, so correctness never depends on session settings. Scratch
@@ -8,6 +8,7 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from campaignlake.operators.upserts import replace_scope as _replace_scope
+from campaignlake.operators.upserts import scope_condition
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -33,10 +34,11 @@ def read_table_or_none(
     spark: SparkSession, path: str, schema: StructType | None = None
 ) -> DataFrame | None:
     """The table at ``path`` read with ``schema`` (partition columns keep their
-    declared types instead of inferred ones), or None when nothing is there."""
+    declared types instead of inferred ones), or None when nothing is there. Of a
+    table that was replaced as a whole, that is its current version."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        df = reader.parquet(path)
+        df = reader.parquet(_current_version(spark, path) or path)
         df.schema  # resolves the file listing
         return df
     except AnalysisException:
@@ -74,25 +76,58 @@ def append(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:
     writer.parquet(path)
 
 
+# A replaced table keeps its versions in folders of their own. Names with an underscore are hidden from readers
+# of the table's folder. The pointer lists the versions in the order they became current.
+VERSIONS, POINTER = "_versions", "_current"
+
+
+def _pointed(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    try:
+        pointer = spark.read.schema("number long, version string").parquet(f"{path}/{POINTER}")
+        last = pointer.agg(F.max(F.struct("number", "version")).alias("last")).first()["last"]
+    except AnalysisException:
+        return None
+    return None if last is None else (last["number"], last["version"])
+
+
+def _current_version(spark: SparkSession, path: str) -> str | None:
+    last = _pointed(spark, path)
+    return None if last is None else f"{path}/{VERSIONS}/{last[1]}"
+
+
 def replace_table(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:
-    """Truncate and reload. The input is checkpointed first (cutting lineage to
-    the old files), so it may be computed from the table it replaces."""
-    staged = df.checkpoint(eager=True)
-    writer = _rebalanced(staged, partitions).write.mode("overwrite")
-    if partitions:
-        writer = writer.partitionBy(*partitions).option("partitionOverwriteMode", "static")
-    writer.parquet(path)
+    """Reload a whole table. Readers see the old rows until the new ones are complete.
+
+    The rows go to a new version's folder, and a pointer switches to it last: a run that stops
+    in between leaves the old table in place. So ``df`` may be computed from the table it
+    replaces. Old versions stay for readers that still use them. One writer at a time.
+    """
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    append(df, f"{path}/{VERSIONS}/{version}", partitions)
+    last = _pointed(spark, path)
+    entry = [(1 if last is None else last[0] + 1, version)]
+    spark.createDataFrame(entry, "number long, version string").coalesce(1).write.mode("append").parquet(f"{path}/{POINTER}")
+
+
+def _partition_folder(path: str, scope: dict[str, object]) -> str:
+    """Where Spark keeps the partition of these values; it writes special characters as ``%`` and their code."""
+    special = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+    names = [f"{c}={special.sub(lambda m: f'%{ord(m[0]):02X}', str(v))}" for c, v in scope.items()]
+    return "/".join([path, *names])
 
 
 def replace_scope_table(df: DataFrame, path: str, scope: dict[str, object]) -> None:
-    """Delete one scope (e.g. a recommender run key) from the table at ``path`` and
-    insert ``df`` as its new rows; an empty ``df`` clears the scope.
+    """Replace one scope (e.g. a recommender run key) of the table at ``path`` with ``df``; an empty ``df`` clears it.
 
-    Unlike a dynamic partition overwrite, the deletion also happens when the
-    new rows are empty. The table is staged through a checkpoint and rewritten.
+    The table is partitioned by the scope's columns, so that other scopes keep their files.
     """
-    old = read_table_or_none(df.sparkSession, path, df.schema)
-    if old is None:
-        append(df, path)
-        return
-    replace_table(_replace_scope(old.select(*df.columns), df, scope), path)
+    if not scope or any(v is None or v == "" for v in scope.values()):
+        raise ValueError("a scope needs a value for each of its columns")
+    if read_table_or_none(df.sparkSession, path, df.schema) is not None:
+        if not df.where(~scope_condition(scope)).isEmpty():
+            raise ValueError("rows outside the scope would replace other scopes")
+        if df.isEmpty():
+            # A dynamic overwrite leaves partitions without new rows alone.
+            df.drop(*scope).coalesce(1).write.mode("overwrite").parquet(_partition_folder(path, scope))
+            return
+    overwrite_partitions(df, path, list(scope))

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from campaignlake.functions import calendar, parse
@@ -192,5 +193,42 @@ def test_replace_scope_table_round_trip(spark):
     lake.replace_scope_table(rows, path, {"c": "PE", "l": "OPT"})
     lake.replace_scope_table(rows.where("c = 'PE'").limit(1), path, {"c": "PE", "l": "OPT"})
     lake.replace_scope_table(rows.limit(0), path, {"c": "BO", "l": "OF"})
-    got = sorted(tuple(r) for r in spark.read.schema(rows.schema).parquet(path).collect())
+    got = sorted(tuple(r) for r in spark.read.schema(rows.schema).parquet(path).select(*rows.columns).collect())
     assert got == [("PE", "OPT", 1)]
+
+
+def test_cast_failures_are_observed_in_the_same_pass(spark):
+    # Made-up sales lines, as above.
+    rows = spark.createDataFrame([("12.50", "2"), ("N/A", "x"), (None, None)], "realvtamnneto string, realuuvendidas string")
+    seen = Observation("lines")
+    typed = conform.conform_observed(rows, (conform.Field("realvtamnneto", "money"), conform.Field("realuuvendidas", "units")), seen)
+    assert typed.count() == 3 and len(typed.collect()) == 3 and seen.get == {"cast_failures": 1}
+
+
+def test_a_stop_before_the_switch_leaves_the_old_table(spark, monkeypatch):
+    path = lake.scratch_dir(spark, "test-replace")
+    rows = spark.createDataFrame([(1,), (2,)], "v int")
+    lake.replace_table(rows, path)
+    monkeypatch.setattr(lake, "_pointed", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):  # the new rows are written, the pointer isn't
+        lake.replace_table(rows.limit(0), path)
+    monkeypatch.undo()
+    old = lake.read_table_or_none(spark, path, rows.schema)
+    assert sorted(r.v for r in old.collect()) == [1, 2]
+    lake.replace_table(old.where("v = 2"), path)
+    assert [r.v for r in lake.read_table_or_none(spark, path, rows.schema).collect()] == [2]
+
+
+def test_other_scopes_keep_their_files(spark):
+    path = lake.scratch_dir(spark, "test-scopes")
+    rows = spark.createDataFrame([("PE", "O/T", 1), ("BO", "OF", 3)], "c string, l string, v int")
+    lake.replace_scope_table(rows, path, {"c": "PE", "l": "O/T"})
+    table = lambda: spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    files = lambda country: {f for f in table().inputFiles() if f"/c={country}/" in f}
+    other, own = files("BO"), files("PE")
+    lake.replace_scope_table(rows.where("c = 'PE'"), path, {"c": "PE", "l": "O/T"})
+    assert files("BO") == other and not own & files("PE")
+    lake.replace_scope_table(rows.limit(0), path, {"c": "PE", "l": "O/T"})
+    assert [tuple(r) for r in table().collect()] == [("BO", "OF", 3)]
+    with pytest.raises(ValueError):
+        lake.replace_scope_table(rows, path, {"c": "PE", "l": "O/T"})
