@@ -127,7 +127,7 @@ def refresh_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     old = stamp < F.lit(20230701)
     landing = {f.name: fd.read_landing(spark, base_dir, f) for f in fd.FEEDS.values()}
 
-    def load(cond) -> dict[str, list[str]]:
+    def load(cond) -> dict[str, list[tuple]]:
         loads = {name: rows.where(cond) for name, rows in landing.items()}
         return ingest.ingest_system(spark, loads, fd.FEEDS, f"{root}/work", f"{root}/ledger")
 

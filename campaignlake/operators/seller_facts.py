@@ -56,18 +56,23 @@ def invoice_flags(current_invoices: DataFrame) -> DataFrame:
     )
 
 
-def category_flags(current_lines: DataFrame, current_items: DataFrame) -> DataFrame:
-    """Per seller-campaign: which product classes were ordered, and multi-brand.
-
-    Qualifying lines are normal documents ('N') with sold plus short units above
-    zero and no reference campaign. Items join on their trimmed code.
-    """
+def category_lines(current_lines: DataFrame) -> DataFrame:
+    """Lines whose items set category flags: normal documents ('N') with sold plus
+    short units above zero and no reference campaign."""
     units = parse.to_units("realuuvendidas") + parse.to_units("realuufaltantes")
-    lines = current_lines.where(
+    return current_lines.where(
         (F.col("codtipodocumento") == "N")
         & F.coalesce(units > 0, F.lit(False))
         & F.col("aniocampanaref").isNull()
     ).select(*SELLER_KEY, "codproducto")
+
+
+def category_flags(current_lines: DataFrame, current_items: DataFrame) -> DataFrame:
+    """Per seller-campaign: which product classes were ordered, and multi-brand.
+
+    Items join on their trimmed code.
+    """
+    lines = category_lines(current_lines)
     items = current_items.select(
         F.trim("codsap").alias("_item"),
         F.trim("codclase").alias("_class"),

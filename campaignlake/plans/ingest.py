@@ -26,28 +26,14 @@ def text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType()) for c in columns])
 
 
-def _touched_filter(df: DataFrame, touched: list[tuple], partitions: tuple[str, ...]):
-    # A static OR of null-safe equalities on the partition columns: Spark prunes
-    # partitions with it at planning time. The list is bounded by the campaigns
-    # one load carries.
-    cond = None
-    for values in touched:
-        term = None
-        for c, v in zip(partitions, values):
-            t = F.col(c).isNull() if v is None else F.col(c) == F.lit(v)
-            term = t if term is None else term & t
-        cond = term if cond is None else cond | term
-    return df.where(cond) if cond is not None else df.limit(0)
-
-
 def merge_into_work(
     spark: SparkSession, rows: DataFrame, feed: Feed, work_path: str, gate: bool = False
-) -> int:
+) -> list[tuple]:
     """Merge new landing rows of ``feed`` into its work table at ``work_path``.
 
     With ``gate``, batches of a gated feed that carry no real campaign (the
-    campaign-end predicate) write nothing. Returns the number of partitions
-    rewritten (0 for a no-op load).
+    campaign-end predicate) write nothing. Returns the partitions rewritten:
+    none for a no-op load, one empty tuple for a table without partitions.
     """
     if gate and feed.gated:
         rows = gated_rows(rows, feed.campaign_column or "aniocampana")
@@ -55,19 +41,19 @@ def merge_into_work(
     # only what they need (a limit, two partition columns), which costs less
     # than keeping a large backfill in executor storage.
     if rows.isEmpty():
-        return 0
+        return []
     schema = text_schema(rows.columns)
     current = lake.read_table_or_none(spark, work_path, schema)
     if not feed.partitions:
         merged = rows if current is None else current.unionByName(rows)
         lake.replace_table(merge_latest(merged, feed.keys), work_path)
-        return 1
+        return [()]
     touched = [tuple(r) for r in rows.select(*feed.partitions).distinct().collect()]
     merged = rows
     if current is not None:
-        merged = _touched_filter(current, touched, feed.partitions).unionByName(rows)
+        merged = current.where(lake.in_partitions(feed.partitions, touched)).unionByName(rows)
     lake.overwrite_partitions(merge_latest(merged, feed.keys), work_path, feed.partitions)
-    return len(touched)
+    return touched
 
 
 def record_loads(
@@ -109,25 +95,19 @@ def ingest_system(
     work_dir: str,
     ledger_path: str | None = None,
     gate: bool = False,
-) -> dict[str, list[str]]:
+) -> dict[str, list[tuple]]:
     """Merge one load of every feed of a source system into its work table.
 
     ``loads`` maps feed name -> the load's landing rows. Feeds with an empty
     load (or a load the gate skips) are left alone. Returns, per touched feed,
-    the campaigns its load carried (empty for feeds without a campaign
-    column): the refresh scope of the warehouse. With ``ledger_path``, the
-    campaigns are also appended to the ledger once per batch.
+    the partitions its load rewrote: the scope of the warehouse refresh. With
+    ``ledger_path``, the campaigns of the loads are also appended to the ledger
+    once per batch.
     """
-    touched: dict[str, list[str]] = {}
-    for name, rows in loads.items():
-        feed = feeds[name]
-        if not merge_into_work(spark, rows, feed, f"{work_dir}/{name}", gate=gate):
-            continue
-        if feed.campaign_column:
-            values = rows.select(feed.campaign_column).distinct().collect()
-            touched[name] = sorted((r[0] for r in values), key=lambda c: (c is None, c))
-        else:
-            touched[name] = []
+    touched = {
+        name: merge_into_work(spark, rows, feeds[name], f"{work_dir}/{name}", gate=gate) for name, rows in loads.items()
+    }
+    touched = {name: partitions for name, partitions in touched.items() if partitions}
     if ledger_path is not None:
         campaign_loads = {n: r for n, r in loads.items() if feeds[n].campaign_column and n in touched}
         if campaign_loads:

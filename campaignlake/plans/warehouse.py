@@ -1,13 +1,14 @@
-"""Work -> warehouse: rebuild the typed tables a load touched, for touched campaigns only.
-
-Every warehouse table declares its input feeds, its partitioning and whether
-it is campaign-scoped. After a load, a table is rebuilt only if one of its
-feeds was touched, and a campaign-scoped table only for the campaigns the load
-carried (the ledger's campaigns). Its replace key is its partitioning
-(country, campaign), so the upsert is a dynamic partition overwrite: touched
-partitions are rewritten whole, every other partition keeps its files. The
-campaign list is short (bounded by the campaign calendar) and becomes a static
-partition filter on every input scan.
+"""Work -> warehouse: rebuild the typed tables a load touched, and of these only the partitions it reaches.
+
+Every warehouse table declares the feeds it is built from and its partitions. Most feeds are
+partitioned like the table, so the partitions a load rewrote are the ones to rebuild. Other
+feeds are looked up: an item, a status code or a catalogue price can matter to any campaign.
+Their values as of the last refresh are kept beside the warehouse. A refresh compares them with
+the current ones and finds the partitions whose rows refer to a changed value, so a corrected
+item rebuilds the campaigns that sold it and no others.
+
+The partitions to rebuild are a short list, bounded by countries times campaigns. It becomes a
+static partition filter on the input scans, and all other partitions keep their files.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import datetime as dt
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlake.operators import dimensions as dims
@@ -26,15 +27,27 @@ from campaignlake.sources import feeds as fd
 from campaignlake.sources import lake
 
 Inputs = Mapping[str, DataFrame]
+COUNTRY_CAMPAIGN = ("pt_country", "aniocampana")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A feed that a table looks values up in: the columns it uses, and which rows refer to changed ones."""
+
+    feed: fd.Feed
+    used: tuple[str, ...]
+    referring: Callable[[Inputs, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class WarehouseTable:
+    """``feeds`` carry the table's partition columns; ``lookups`` needn't."""
+
     name: str
     feeds: tuple[fd.Feed, ...]
     build: Callable[[Inputs], DataFrame]
-    partitions: tuple[str, ...] = ("pt_country", "aniocampana")
-    campaign_scoped: bool = True
+    partitions: tuple[str, ...] = COUNTRY_CAMPAIGN
+    lookups: tuple[Lookup, ...] = ()
 
 
 def _seller_dimension(as_of: dt.datetime) -> Callable[[Inputs], DataFrame]:
@@ -44,12 +57,34 @@ def _seller_dimension(as_of: dt.datetime) -> Callable[[Inputs], DataFrame]:
     return build
 
 
+def lines_priced_by(work: Inputs, catalog: DataFrame) -> DataFrame:
+    """Sale lines valued in the campaigns of these catalogue rows, late corrections included."""
+    priced = catalog.select("pt_country", F.col("aniocampana").alias("_priced")).distinct()
+    lines = work[fd.SALE_LINES.name].select(
+        *COUNTRY_CAMPAIGN, sales.resolved_ref_campaign(F.col("aniocampana"), F.col("aniocampanaref")).alias("_priced")
+    )
+    return lines.join(priced, ["pt_country", "_priced"], "left_semi")
+
+
+def lines_with_items(work: Inputs, items: DataFrame) -> DataFrame:
+    """Sale lines whose category flags come from these items."""
+    codes = items.select(F.trim("codsap").alias("codproducto")).distinct()
+    return sf.category_lines(work[fd.SALE_LINES.name]).join(codes, "codproducto", "left_semi")
+
+
+def sellers_with_status(work: Inputs, codes: DataFrame) -> DataFrame:
+    """Status rows that carry one of these status codes."""
+    key = ["pt_country", "codstatus"]
+    return work[fd.SELLER_STATUS.name].join(codes.select(*key).distinct(), key, "left_semi")
+
+
 def warehouse_tables(as_of: dt.datetime) -> tuple[WarehouseTable, ...]:
     """The warehouse: each table, the feeds it reads and how it is written."""
     return (
         WarehouseTable(
-            "fact_sales", (fd.SALE_LINES, fd.CATALOG),
+            "fact_sales", (fd.SALE_LINES,),
             lambda i: sales.fact_sales(i["sale_line_feed"], i["catalog_feed"]),
+            lookups=(Lookup(fd.CATALOG, (*fd.CATALOG.keys, "preciooferta"), lines_priced_by),),
         ),
         WarehouseTable("dim_catalog", (fd.CATALOG,), lambda i: dims.dim_catalog(i["catalog_feed"])),
         WarehouseTable("dim_geography", (fd.TERRITORIES,), lambda i: dims.dim_geography(i["territory_feed"])),
@@ -57,45 +92,58 @@ def warehouse_tables(as_of: dt.datetime) -> tuple[WarehouseTable, ...]:
         WarehouseTable("fact_portal_login", (fd.PORTAL_LOGINS,), lambda i: dims.fact_portal_login(i["login_feed"])),
         WarehouseTable(
             "fact_seller_status",
-            (fd.SELLER_STATUS, fd.STATUS_CODES, fd.INVOICES, fd.SALE_LINES, fd.PRODUCTS, fd.PORTAL_LOGINS),
+            (fd.SELLER_STATUS, fd.INVOICES, fd.SALE_LINES, fd.PORTAL_LOGINS),
             lambda i: sf.fact_seller_status(
                 i["status_feed"], i["status_code_feed"], i["invoice_feed"], i["sale_line_feed"],
                 i["product_feed"], i["login_feed"],
             ),
+            lookups=(
+                Lookup(fd.PRODUCTS, ("codsap", "codclase", "codmarca"), lines_with_items),
+                Lookup(
+                    fd.STATUS_CODES, ("pt_country", "codstatus", "codstatuscorp", "desstatuscorp"), sellers_with_status
+                ),
+            ),
         ),
         WarehouseTable(
-            "dim_seller", (fd.SELLERS, fd.INVOICES, fd.PORTAL_LOGINS), _seller_dimension(as_of),
-            partitions=("pt_country",), campaign_scoped=False,
-        ),
-        WarehouseTable(
-            "dim_status", (fd.STATUS_CODES,), lambda i: dims.dim_status(i["status_code_feed"]),
-            partitions=("pt_country",), campaign_scoped=False,
+            "dim_seller", (fd.SELLERS, fd.INVOICES, fd.PORTAL_LOGINS), _seller_dimension(as_of), ("pt_country",)
         ),
         WarehouseTable(
-            "dim_offer_type", (fd.OFFER_TYPES,), lambda i: dims.dim_offer_type(i["offer_type_feed"]),
-            partitions=("pt_country",), campaign_scoped=False,
+            "dim_status", (fd.STATUS_CODES,), lambda i: dims.dim_status(i["status_code_feed"]), ("pt_country",)
         ),
         WarehouseTable(
-            "dim_product", (fd.PRODUCTS,), lambda i: dims.dim_product(i["product_feed"]),
-            partitions=(), campaign_scoped=False,
+            "dim_offer_type", (fd.OFFER_TYPES,), lambda i: dims.dim_offer_type(i["offer_type_feed"]), ("pt_country",)
         ),
+        WarehouseTable("dim_product", (fd.PRODUCTS,), lambda i: dims.dim_product(i["product_feed"]), ()),
     )
 
 
-def in_campaigns(column: Column, campaigns: list[str | None]) -> Column:
-    """Whether a row belongs to one of ``campaigns``; None stands for rows without a campaign."""
-    named = column.isin([c for c in campaigns if c is not None])
-    return F.coalesce(named, F.lit(False)) | column.isNull() if None in campaigns else named
+def _last_values(warehouse_dir: str, table: WarehouseTable, lookup: Lookup) -> str:
+    return f"{warehouse_dir}/_looked_up/{table.name}/{lookup.feed.name}"
 
 
-def referring_campaigns(lines: DataFrame, catalog_campaigns: list[str]) -> list[str]:
-    """Campaigns of lines that refer to one of ``catalog_campaigns``: a catalogue
-    change reprices them, so their fact partitions are rebuilt too."""
-    if not catalog_campaigns:
-        return []
-    ref = sales.resolved_ref_campaign(F.col("aniocampana"), F.col("aniocampanaref"))
-    rows = lines.where(in_campaigns(ref, catalog_campaigns)).select("aniocampana").distinct().collect()
-    return [r[0] for r in rows]
+def _changed(current: DataFrame, last: DataFrame) -> DataFrame:
+    """Rows that only one of the two has: new, corrected (old and new values) and removed ones."""
+    return current.subtract(last).unionByName(last.subtract(current))
+
+
+def partitions_to_rebuild(
+    spark: SparkSession, work: Inputs, warehouse_dir: str, table: WarehouseTable, touched: Mapping[str, list[tuple]]
+) -> list[tuple] | None:
+    """The partitions of ``table`` that a load reaches, or None if all of them may be."""
+    found = set()
+    for feed in table.feeds:
+        places = [feed.partitions.index(c) for c in table.partitions]
+        found |= {tuple(values[p] for p in places) for values in touched.get(feed.name, [])}
+    for lookup in table.lookups:
+        if lookup.feed.name not in touched:
+            continue
+        current = work[lookup.feed.name].select(*lookup.used)
+        last = lake.read_table_or_none(spark, _last_values(warehouse_dir, table, lookup), current.schema)
+        if last is None:
+            return None
+        rows = lookup.referring(work, _changed(current, last.select(*lookup.used)))
+        found |= {tuple(r) for r in rows.select(*table.partitions).distinct().collect()}
+    return list(found)
 
 
 def refresh(
@@ -103,47 +151,47 @@ def refresh(
     work: Inputs,
     warehouse_dir: str,
     as_of: dt.datetime,
-    touched: Mapping[str, list[str]] | None = None,
-) -> list[str]:
+    touched: Mapping[str, list[tuple]] | None = None,
+) -> dict[str, list[tuple] | None]:
     """Rebuild the warehouse tables under ``warehouse_dir`` from current work rows.
 
-    ``touched`` maps feed name -> campaigns the load carried (feeds without a
-    campaign column map to an empty list but still count as touched); None
-    means a full build. Returns the names of the tables written.
+    ``touched`` maps feed name -> the work partitions the load rewrote, as
+    :func:`campaignlake.plans.ingest.ingest_system` returns them; None means a full build. A
+    refresh that was stopped is repeated with the same ``touched``. Ages in the seller dimension
+    are those of a country's last refresh.
+
+    Returns, per table written, the partitions it rebuilt (None: the whole table).
     """
-    written = []
+    written: dict[str, list[tuple] | None] = {}
     for table in warehouse_tables(as_of):
-        names = [f.name for f in table.feeds]
-        if touched is not None and not any(n in touched for n in names):
+        sources = [*table.feeds, *[lookup.feed for lookup in table.lookups]]
+        if touched is not None and not any(f.name in touched for f in sources):
             continue
         path = f"{warehouse_dir}/{table.name}"
-        inputs = dict(work)
+        inputs, scope = dict(work), None
+        if touched is not None and table.partitions:
+            scope = partitions_to_rebuild(spark, work, warehouse_dir, table, touched)
+        if scope is not None:
+            for f in table.feeds:
+                inputs[f.name] = work[f.name].where(lake.in_partitions(table.partitions, scope))
         if table.name == "dim_seller":
             previous = lake.read_table_or_none(spark, path)
             if previous is not None:
                 inputs["_previous"] = previous.select("pt_country", "codebelista", "aniocampanaprimerpedidoweb")
-        campaigns: list[str] | None = None
-        # A change of items or codes carries no campaign but can reach any, so the table is rebuilt whole.
-        whole = any(f.name in touched and not f.campaign_column for f in table.feeds) if touched is not None else True
-        if not whole and table.campaign_scoped:
-            campaigns = list({c for f in table.feeds if f.campaign_column for c in touched.get(f.name, [])})
-            if table.name == "fact_sales":
-                referring = referring_campaigns(work[fd.SALE_LINES.name], touched.get(fd.CATALOG.name, []))
-                campaigns = list({*campaigns, *referring})
-            if not campaigns:
-                continue
-            for f in table.feeds:
-                # The sales fact reads catalogue rows of any campaign its lines
-                # refer to, so only its lines are cut to the touched campaigns.
-                scoped = f.campaign_column and (table.name != "fact_sales" or f is fd.SALE_LINES)
-                if scoped:
-                    inputs[f.name] = work[f.name].where(in_campaigns(F.col(f.campaign_column), campaigns))
-        rows = table.build(inputs)
-        if table.partitions:
-            rows = rows.checkpoint(eager=True) if table.name == "dim_seller" else rows
-            lake.overwrite_partitions(rows, path, table.partitions)
-        elif not rows.isEmpty():
-            # A global table is replaced whole; an empty rebuild keeps the old one.
-            lake.replace_table(rows, path)
-        written.append(table.name)
+        if scope != []:
+            rows = table.build(inputs)
+            if table.name == "dim_seller":
+                rows = rows.checkpoint(eager=True)
+            if scope is not None:
+                lake.refill_partitions(rows, path, table.partitions, scope)
+            elif table.partitions:
+                lake.overwrite_partitions(rows, path, table.partitions)
+            elif not rows.isEmpty():
+                # A global table is replaced whole; an empty rebuild keeps the old one.
+                lake.replace_table(rows, path)
+            written[table.name] = scope
+        # Last, so that a run stopped before this point compares with the same values again.
+        for lookup in table.lookups:
+            if touched is None or lookup.feed.name in touched:
+                lake.replace_table(work[lookup.feed.name].select(*lookup.used), _last_values(warehouse_dir, table, lookup))
     return written

@@ -12,8 +12,9 @@ import re
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,6 +70,48 @@ def overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str]) ->
     )
 
 
+def in_partitions(partitions: Sequence[str], values: Sequence[tuple]) -> Column:
+    """Whether a row belongs to one of the partitions ``values`` (tuples in the order of ``partitions``).
+
+    A static filter on partition columns, with which Spark prunes folders while planning.
+    Spark stores blank values as NULL, so the two stand for the same partition.
+    """
+    if not partitions:
+        return F.lit(bool(values))
+    name, below = partitions[0], {}
+    for value, *rest in values:
+        below.setdefault(value or None, set()).add(tuple(rest))
+    found = F.lit(False)
+    # Values that lead to the same partitions of the next column share one list.
+    shared = {}
+    for value, rest in below.items():
+        shared.setdefault(frozenset(rest), []).append(value)
+    for rest, mine in shared.items():
+        named = F.coalesce(F.col(name).isin([v for v in mine if v is not None]), F.lit(False))
+        here = named | F.col(name).isNull() | (F.col(name) == "") if None in mine else named
+        found |= here & in_partitions(partitions[1:], sorted(rest, key=str)) if partitions[1:] else here
+    return found
+
+
+def refill_partitions(df: DataFrame, path: str, partitions: Sequence[str], values: Sequence[tuple]) -> None:
+    """Replace the partitions ``values`` of the table at ``path`` with ``df``, which holds rows of these only.
+
+    Partitions that ``df`` has no rows for are cleared. Which ones it has is observed while the
+    rows are written, so they are computed once.
+    """
+    filled = Observation()
+    present = F.collect_set(F.struct(*partitions)).alias("partitions")
+    overwrite_partitions(df.observe(filled, present), path, partitions)
+    try:
+        rows = filled.get["partitions"]
+    except Py4JJavaError:
+        # Spark observes nothing where it finds out beforehand that there are no rows. Asking again is cheap then.
+        rows = df.select(*partitions).distinct().collect()
+    stored = lambda row: tuple(v or None for v in row)
+    for row in {stored(row) for row in values} - {stored(row) for row in rows}:
+        _clear_partition(df, path, dict(zip(partitions, row)))
+
+
 def append(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:
     writer = _rebalanced(df, partitions).write.mode("append")
     if partitions:
@@ -112,8 +155,13 @@ def replace_table(df: DataFrame, path: str, partitions: Sequence[str] = ()) -> N
 def _partition_folder(path: str, scope: dict[str, object]) -> str:
     """Where Spark keeps the partition of these values; it writes special characters as ``%`` and their code."""
     special = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
-    names = [f"{c}={special.sub(lambda m: f'%{ord(m[0]):02X}', str(v))}" for c, v in scope.items()]
-    return "/".join([path, *names])
+    value = lambda v: "__HIVE_DEFAULT_PARTITION__" if v is None else special.sub(lambda m: f"%{ord(m[0]):02X}", str(v))
+    return "/".join([path, *[f"{c}={value(v)}" for c, v in scope.items()]])
+
+
+def _clear_partition(df: DataFrame, path: str, scope: dict[str, object]) -> None:
+    # A dynamic overwrite leaves partitions without new rows alone.
+    df.limit(0).drop(*scope).coalesce(1).write.mode("overwrite").parquet(_partition_folder(path, scope))
 
 
 def replace_scope_table(df: DataFrame, path: str, scope: dict[str, object]) -> None:
@@ -127,7 +175,6 @@ def replace_scope_table(df: DataFrame, path: str, scope: dict[str, object]) -> N
         if not df.where(~scope_condition(scope)).isEmpty():
             raise ValueError("rows outside the scope would replace other scopes")
         if df.isEmpty():
-            # A dynamic overwrite leaves partitions without new rows alone.
-            df.drop(*scope).coalesce(1).write.mode("overwrite").parquet(_partition_folder(path, scope))
+            _clear_partition(df, path, scope)
             return
     overwrite_partitions(df, path, list(scope))
