@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlake.functions import parse
+from campaignlake.functions.calendar import campaign_ordinal, label_ordinal
 from campaignlake.operators.sales import SUM_MONEY
 from campaignlake.operators.seller_facts import LEVERS
 
@@ -136,3 +137,34 @@ def forecast_accuracy(forecast: DataFrame, typed_lines: DataFrame) -> DataFrame:
         )
         .select(*key, "forecast_units", "actual_units", (F.col("actual_units") - F.col("forecast_units")).alias("unit_error"), "forecast_net", "actual_net")
     )
+
+
+def seller_retention(current_sellers: DataFrame, current_status: DataFrame, first: str, last: str) -> DataFrame:
+    """Of the sellers who joined in a campaign, how many order in it and in each later one, up to ``last``.
+
+    A cohort is the sellers of a country with the same joining campaign, from ``first`` to
+    ``last``. It keeps its size: sellers who retire stay in it, and those who pause count again
+    when they return. Campaigns in which nobody ordered have a row too.
+    """
+    cohort = ["pt_country", "aniocampanaingreso"]
+    joined = campaign_ordinal("aniocampanaingreso")
+    sellers = current_sellers.where(
+        F.col("codebelista").isNotNull() & joined.between(label_ordinal(first), label_ordinal(last))
+    ).select(*cohort, "codebelista", joined.alias("_joined"))
+    sizes = sellers.groupBy(*cohort, "_joined").agg(F.count(F.lit(1)).alias("sellers"))
+    followed = sizes.select(
+        *cohort, "sellers", F.explode(F.sequence(F.lit(0), label_ordinal(last) - F.col("_joined"))).alias("campaigns_since")
+    )
+    orders = current_status.where(F.col("flagpasopedido") == "1").select(
+        "pt_country", "codebelista", campaign_ordinal("aniocampana").alias("_ordered")
+    )
+    ordering = (
+        sellers.join(orders, ["pt_country", "codebelista"])
+        .groupBy(*cohort, (F.col("_ordered") - F.col("_joined")).alias("campaigns_since"))
+        .agg(F.count(F.lit(1)).alias("ordering"))
+    )
+    return followed.join(ordering, [*cohort, "campaigns_since"], "left").select(
+        *cohort, "campaigns_since", "sellers",
+        _zero("ordering").alias("ordering"),
+        (_zero("ordering") / F.col("sellers")).alias("retention"),
+    )
