@@ -63,6 +63,40 @@ def test_optimal_price_has_the_best_purchase_rate(spark):
         assert [r["floor_price"] for r in floor.collect()] == ([8.0] if want else [])
 
 
+def test_sellers_without_a_purchase_take_their_peers_values(spark):
+    own = "weight long, bought int, frequency int, recency int, total double, average double, net_last6 double, " \
+        "net_prev6 double, net_yoy6 double, trigger_rate double, cycle double, min_sale double, optimal_price double"
+    rows = [
+        ("R", "C", "1", "p", "Individual", 10.0, 1, 30, "a", 1, 1, 4, 2, 40.0, 10.0, 0.0, 0.0, 0.0, 0.4, 3.0, 8.0, 9.0),
+        ("R", "C", "1", "p", "Individual", 10.0, 1, None, None, 3, 0, *[0] * 2, *[0.0] * 9),
+    ]
+    grid = spark.createDataFrame(
+        rows, GROUP + ", codtactica string, cuc string, tipotactica string, offer_price double, unidades int, tenure int, codebelista string, " + own
+    )
+    benchmarks = spark.createDataFrame(
+        [("R", "C", "1", "p", 1.2, 19.6, 6.6, 6.0, 5.0)],
+        GROUP + ", codtactica string, cuc string, peer_frequency double, peer_recency double, peer_price double, "
+        "peer_min_sale double, peer_cycle double",
+    )
+    got = {r["codebelista"]: r for r in peers.peer_impute(grid, benchmarks).collect()}
+    names = ("frequency", "recency", "trigger_rate", "cycle", "min_sale", "repurchase_gap", "price_gap")
+    assert [got["a"][n] for n in names] == pytest.approx([4.0, 2.0, 0.4, 5.0, 6.0, 2 - 5, 10 - 9])
+    # The mean trigger counts the three sellers without a purchase.
+    assert [got[None][n] for n in names] == pytest.approx([1.2, 19.6, 0.4 / 4, 5.0, 6.0, 19.6 - 5, 10 - 6.6])
+
+
+def test_opportunity_scores_leave_out_offers_without_a_gap(spark):
+    features = spark.createDataFrame(
+        [("low", 1, 1, 1.0, 5.0, 10.0, 2.0, 0.1), ("high", 1, 2, 3.0, 1.0, 30.0, 4.0, 0.3), ("none", 1, 1, 99.0, 0.0, -1.0, 0.0, 0.9)],
+        "codtactica string, weight long, unidades int, frequency double, recency double, sales_gap double, price_gap double, trigger_rate double",
+    )
+    got = {r["codtactica"]: (r["score"], r["probability"]) for r in scoring.opportunity_score(features, cannibalization=False).collect()}
+    # Each feature of the first two deviates by one either way: their sums are -3 and 3, standardized -1 and 1.
+    assert got == {
+        "low": pytest.approx((sigmoid(-1), sigmoid(-1))), "high": pytest.approx((sigmoid(1), sigmoid(2))), "none": (0.0, 0.0),
+    }
+
+
 def test_zeros_of_bundles_take_their_groups_means(spark):
     columns = GROUP + (
         ", codtactica string, codebelista string, weight long, min_sale double, frequency double, trigger_rate double, "
