@@ -100,6 +100,26 @@ class RunTables:
             )
         return members.where((F.col("pt_country") == run.lake_country) & (F.col("cohort") == run.cohort))
 
+    def merged_once(self) -> RunTables:
+        """The same tables with each feed but the sales lines merged once, for several runs to read.
+
+        Otherwise every step of every run merges the landing batches anew.
+        """
+        merged = {
+            "sellers": self.sellers.select("pt_country", "codebelista", "aniocampanaingreso"),
+            "status": self.status.select(
+                "pt_country", "aniocampana", "codebelista", "codterritorio", "codstatus", "flagpasopedido",
+                "codcomportamientorolling", "descomportamientorolling",
+            ),
+            "invoices": self.invoices.select("pt_country", "aniocampana", "codebelista", "canalingreso"),
+            "offer_types": self.offer_types,
+            "territories": self.territories,
+            "items": self.items,
+            "catalog": self.catalog,
+            "status_codes": self.status_codes,
+        }
+        return replace(self, **{name: rows.checkpoint(eager=True) for name, rows in merged.items()})
+
     def scanned_once(self, last_closed: str) -> RunTables:
         """The same tables for runs at one P, with what they read of the sales lines materialized in one scan."""
         lines = self.fact.where(F.col("aniocampana").between(shift_label(last_closed, -23), last_closed)).select(

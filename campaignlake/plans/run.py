@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ CEILING_CATEGORIES = (
 )
 
 
+#: Groups of runs that are scored side by side.
+GROUPS_AT_ONCE = 4
 #: Countries whose personalized runs deliver no final offers.
 WITHOUT_FINAL_OFFERS = ("CL",)
 
@@ -106,22 +110,34 @@ def run_keys(params: DataFrame) -> list[runs.Run]:
 
 
 def _all_delivered(tables: RunTables, keys: list[runs.Run], cannibalization: bool) -> DataFrame:
-    """What several runs of one kind deliver. The sales lines are scanned once for all runs at one P, and
-    runs of one country, cohort and profile are scored together."""
+    """What several runs of one kind deliver. Feeds are merged and the sales lines scanned once for all runs at
+    one P, and runs of one country, cohort and profile are scored together.
+
+    Such groups don't depend on each other. Their jobs are short next to the time it takes to plan them, so
+    a few groups go side by side, and each run's rows are stored before they are put together.
+    """
+    if not keys:
+        raise ValueError("no recommender runs to execute")
+    tables = tables.merged_once()
     scanned: dict[str, RunTables] = {}
     groups: dict[tuple, list[runs.Run]] = {}
     for key in keys:
         groups.setdefault((key.last_closed, key.country, key.cohort, key.profile), []).append(key)
-    results = []
+    pending = []
     for (last_closed, *_), group in groups.items():
         if last_closed not in scanned:
             scanned[last_closed] = tables.scanned_once(last_closed)
         shared = scanned[last_closed]
-        going = [run for run in group if _goes(shared, run)] or group[:1]
+        pending.append((shared, [run for run in group if _goes(shared, run)] or group[:1]))
+
+    def deliver(shared: RunTables, going: list[runs.Run]) -> list[DataFrame]:
         scoring = _scoring(shared, going, cannibalization)
-        results += [_delivered(shared, scoring, run) for run in going]
-    if not results:
-        raise ValueError("no recommender runs to execute")
+        return [_delivered(shared, scoring, run).checkpoint(eager=True) for run in going]
+
+    inherited = inheritable_thread_target(tables.params.sparkSession)
+    with ThreadPoolExecutor(GROUPS_AT_ONCE) as pool:
+        started = [pool.submit(inherited(deliver), *group) for group in pending]
+        results = [rows for group in started for rows in group.result()]
     return reduce(DataFrame.unionByName, results)
 
 

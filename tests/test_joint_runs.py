@@ -1,5 +1,6 @@
 """Runs scored together, the sparse grid behind them, and a run's two linked lists."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from table_compare import data_dir, rows_of
 
 from campaignlake.operators.offers import peers, runs
 from campaignlake.plans import allocate
+from campaignlake.plans import run as run_plans
 from campaignlake.plans.recommend import EstablishedScoring, RunTables
 from campaignlake.plans.run import estimate_all, recommend, recommend_all
 
@@ -44,6 +46,18 @@ def test_runs_scored_together_deliver_what_each_delivers_alone(tables):
     assert demand and {r.lever for r in demand} == {"SR"} and all(r.sellers > 0 for r in demand)
 
 
+def test_runs_read_feeds_merged_once_and_deliver_stored_rows(tables, monkeypatch):
+    read = []
+    monkeypatch.setattr(run_plans, "_scoring", lambda shared, going, cannibalization: read.append(shared))
+    monkeypatch.setattr(run_plans, "_delivered", lambda shared, scoring, run: shared.items)
+    delivered = recommend_all(tables, [OPT, replace(OPT, country="BO")])
+    assert len(read) == 2 and delivered.inputFiles() == []
+    for shared in read:
+        merged = (shared.sellers, shared.status, shared.invoices, shared.territories, shared.catalog, shared.status_codes)
+        assert all(rows.inputFiles() == [] for rows in merged)
+    assert rows_of(read[0].items.toPandas(), tables.items.columns) == rows_of(tables.items.toPandas(), tables.items.columns)
+
+
 def test_moved_final_offer_leaves_the_personalized_list(spark):
     key = dict(zip(runs.RUN_KEY, OPT.values()))
     offers = spark.createDataFrame([(str(k), f"p{k}", 10.0, 0) for k in range(1, 8)], "codtactica string, codcuc string, preciooferta double, flagtop int")
