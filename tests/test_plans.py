@@ -103,3 +103,12 @@ def test_sales_summary_reads_only_what_it_uses(spark):
         stamp | set(fd.SALE_LINES.keys) | {"realuuvendidas", "realvtamnneto"},
         stamp | set(fd.CATALOG.keys) | {"preciooferta"},
     ]
+
+
+def before_first_shuffle(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+
+
+def test_merge_sorts_no_whole_input_splits(spark):
+    plan = before_first_shuffle(merge_latest(fd.read_landing(spark, data_dir("sf0.001"), fd.SALE_LINES), fd.SALE_LINES.keys))
+    assert "FileScan" in plan and "Sort" not in plan and "Window" not in plan
