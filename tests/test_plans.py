@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from campaignlake.jobs import recommender_jobs, warehouse_jobs
+from campaignlake.operators.ledger import record_campaigns
 from campaignlake.operators.offers import allocation
 from campaignlake.operators.versioning import merge_latest
 from campaignlake.plans import ingest
@@ -112,3 +113,8 @@ def before_first_shuffle(df) -> str:
 def test_merge_sorts_no_whole_input_splits(spark):
     plan = before_first_shuffle(merge_latest(fd.read_landing(spark, data_dir("sf0.001"), fd.SALE_LINES), fd.SALE_LINES.keys))
     assert "FileScan" in plan and "Sort" not in plan and "Window" not in plan
+
+
+def test_ledger_holds_no_whole_input_splits(spark):
+    plan = before_first_shuffle(record_campaigns({"lines": fd.read_landing(spark, data_dir("sf0.001"), fd.SALE_LINES)}))
+    assert "FileScan" in plan and "Aggregate" not in plan
