@@ -8,6 +8,7 @@ from campaignlake.plans.current import SALES_AMOUNTS, current
 from campaignlake.jobs.planning_jobs import PER_CAMPAIGN, current_mixed, fact_sales_forecast, fact_web_order_line, lever_results
 from campaignlake.operators import integrity, reports
 from campaignlake.operators.sales import typed_sale_lines
+from campaignlake.operators.versioning import merge_latest
 from campaignlake.sources import feeds as fd
 from campaignlake.sources import lake
 
@@ -58,9 +59,14 @@ def sales_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
         "seller": fd.SELLERS, "item": fd.PRODUCTS, "offer_type": fd.OFFER_TYPES,
         "catalog": fd.CATALOG, "territory": fd.TERRITORIES, "invoice": fd.INVOICES,
     }
-    orphans = integrity.orphan_lines(
-        current(spark, base_dir, fd.SALE_LINES),
-        {name: current(spark, base_dir, feed, ()) for name, feed in masters.items()},
+    # The checks compare key columns only, which merging leaves as they are: landing rows serve as
+    # masters, and only the orphans among the lines need merging.
+    orphans = merge_latest(
+        integrity.orphan_lines(
+            fd.read_landing(spark, base_dir, fd.SALE_LINES),
+            {name: fd.read_landing(spark, base_dir, feed) for name, feed in masters.items()},
+        ),
+        fd.SALE_LINES.keys,
     )
     quarantine = lake.scratch_dir(spark, "sales-quarantine")
     lake.append(orphans, quarantine)

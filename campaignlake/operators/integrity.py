@@ -32,19 +32,23 @@ def _matches(masters: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, dic
     }
 
 
-def orphan_lines(current_lines: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
+def orphan_lines(lines: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
     """Lines that miss at least one master row, once each, with the names of the ``failed_checks``.
 
-    ``masters`` maps each of ``CHECKS`` to the current rows of its feed. A NULL matches nothing.
-    Masters are cut to their distinct keys first, so a line never multiplies, and joined by
-    equality, so that adaptive execution can broadcast small ones and split hot keys.
+    ``masters`` maps each of ``CHECKS`` to the rows of its feed. A NULL matches nothing.
+    Only the distinct keys of the lines are compared with the masters. Those without a match are
+    few, so finding their lines seldom moves the lines themselves, and never multiplies them.
     """
-    rows = current_lines
+    rows = lines
     for name, (master, key) in _matches(masters).items():
-        known = master.select(*[F.col(c).alias(f"_{name}_{c}") for c in key]).distinct().withColumn(f"_{name}", F.lit(True))
-        rows = rows.join(known, reduce(Column.__and__, [F.col(f"_{name}_{c}") == value for c, value in key.items()]), "left")
-    failed = F.array_compact(F.array(*[F.when(F.col(f"_{name}").isNull(), F.lit(name)) for name in CHECKS]))
-    return rows.select(*current_lines.columns, failed.alias("failed_checks")).where(F.size("failed_checks") > 0)
+        names = {c: f"_{name}_{c}" for c in key}
+        known = master.select(*[F.col(c).alias(names[c]) for c in key])
+        wanted = lines.select(*[value.alias(names[c]) for c, value in key.items()]).distinct()
+        missing = wanted.join(known, list(names.values()), "left_anti").withColumn(f"_{name}", F.lit(True))
+        same = reduce(Column.__and__, [F.col(names[c]).eqNullSafe(value) for c, value in key.items()])
+        rows = rows.join(missing, same, "left")
+    failed = F.array_compact(F.array(*[F.when(F.col(f"_{name}"), F.lit(name)) for name in CHECKS]))
+    return rows.select(*lines.columns, failed.alias("failed_checks")).where(F.size("failed_checks") > 0)
 
 
 def orphan_counts(current_lines: DataFrame, orphans: DataFrame) -> DataFrame:

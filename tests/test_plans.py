@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from campaignlake.jobs import recommender_jobs, warehouse_jobs
+from campaignlake.jobs import recommender_jobs, report_jobs, warehouse_jobs
 from campaignlake.operators.ledger import record_campaigns
 from campaignlake.operators.offers import allocation
 from campaignlake.operators.versioning import merge_latest
@@ -118,3 +118,12 @@ def test_merge_sorts_no_whole_input_splits(spark):
 def test_ledger_holds_no_whole_input_splits(spark):
     plan = before_first_shuffle(record_campaigns({"lines": fd.read_landing(spark, data_dir("sf0.001"), fd.SALE_LINES)}))
     assert "FileScan" in plan and "Aggregate" not in plan
+
+
+def test_only_orphans_are_merged_with_all_their_columns(spark, monkeypatch):
+    merged = []
+    monkeypatch.setattr(report_jobs, "merge_latest", lambda rows, keys: merged.append(rows) or merge_latest(rows, keys))
+    report = report_jobs.sales_integrity(spark, data_dir("sf0.01"))
+    assert merged[0].where("size(failed_checks) = 0").isEmpty()
+    missing, lines = report.groupBy().sum("missing", "line_count").first()
+    assert 0 < missing < lines and merged[0].count() < lines / 6
