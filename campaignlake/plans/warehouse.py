@@ -25,6 +25,7 @@ from campaignlake.operators import sales
 from campaignlake.operators import seller_facts as sf
 from campaignlake.sources import feeds as fd
 from campaignlake.sources import lake
+from campaignlake.sources.side_by_side import side_by_side
 
 Inputs = Mapping[str, DataFrame]
 COUNTRY_CAMPAIGN = ("pt_country", "aniocampana")
@@ -163,10 +164,11 @@ def refresh(
     Returns, per table written, the partitions it rebuilt (None: the whole table).
     """
     written: dict[str, list[tuple] | None] = {}
-    for table in warehouse_tables(as_of):
+
+    def rebuild(table: WarehouseTable) -> None:
         sources = [*table.feeds, *[lookup.feed for lookup in table.lookups]]
         if touched is not None and not any(f.name in touched for f in sources):
-            continue
+            return
         path = f"{warehouse_dir}/{table.name}"
         inputs, scope = dict(work), None
         if touched is not None and table.partitions:
@@ -194,4 +196,7 @@ def refresh(
         for lookup in table.lookups:
             if touched is None or lookup.feed.name in touched:
                 lake.replace_table(work[lookup.feed.name].select(*lookup.used), _last_values(warehouse_dir, table, lookup))
+
+    # Tables are built from work rows only, not from each other.
+    side_by_side(spark, rebuild, warehouse_tables(as_of))
     return written

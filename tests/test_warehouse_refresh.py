@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import threading
 
 from pyspark.sql import functions as F
 
@@ -111,3 +112,14 @@ def test_blank_and_missing_partition_values_are_one_partition(spark):
     assert {r.k for r in table.where(lake.in_partitions(["p"], [("",)])).collect()} == {"a", "b"}
     lake.refill_partitions(rows.limit(0), path, ["p"], [("",)])
     assert [r.k for r in spark.read.schema("k string, p string").parquet(path).collect()] == ["c"]
+
+
+def test_feeds_of_a_load_are_merged_side_by_side(spark, monkeypatch):
+    met = threading.Barrier(2, timeout=20)
+
+    def merge(spark, rows, feed, path, gate=False):
+        met.wait()
+        return [(feed.name,)] if rows else []
+
+    monkeypatch.setattr(ingest, "merge_into_work", merge)
+    assert ingest.ingest_system(spark, {"seller_feed": 1, "invoice_feed": 0}, fd.FEEDS, "") == {"seller_feed": [("seller_feed",)]}
