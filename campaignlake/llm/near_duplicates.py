@@ -5,8 +5,9 @@ each set, rarest first, of which similar sets must share one. Relations between
 comparisons:
 
 * Equal sets are one set.
-* The sets of an index list are compared with a few leaders of the list only. Sets that are linked to the
-  same leader are in one group and need no comparison with each other.
+* The sets of an index list are compared with a few leaders of the list only: the one that looks most like an
+  original, and some chosen by chance. Sets that are linked to the same leader are in one group and need no
+  comparison with each other.
 * For the pairs that remain, an answer follows from the leader's where that settles it: what two sets
   share with a third bounds what they share.
 * Lists are cut into blocks of like set sizes, and blocks too far apart are never joined; within them, a
@@ -178,8 +179,10 @@ def near_duplicates(
     index = index.join(different.select("shingle"), "shingle", "left_semi").select("*", block).checkpoint()
 
     entry = F.struct("id", "n", "place")
+    # A set with few rarer shingles before the list's own is nearest to what copies have in common, so it leads first.
+    central, by_chance = F.struct("place", "id"), [F.xxhash64(F.lit(k), "id") for k in range(1, LEADERS)]
     leaders = index.groupBy("shingle", "block").agg(
-        F.array_distinct(F.array(*[F.min_by(entry, F.xxhash64(F.lit(k), "id")) for k in range(LEADERS)])).alias("leaders")
+        F.array_distinct(F.array(*[F.min_by(entry, order) for order in (central, *by_chance)])).alias("leaders")
     )
 
     def possible(pairs: DataFrame) -> DataFrame:

@@ -67,6 +67,31 @@ def test_one_large_group_of_near_copies(spark):
     assert found == want and 5 < len({c for _, c in want.values()}) < 200
 
 
+@pytest.mark.parametrize("n_words", [150])
+def test_comparisons_follow_the_size_of_a_group(spark, monkeypatch, n_words):
+    """Most copies are linked to the original and the others to nothing."""
+    rng = random.Random(5)
+    texts = [[f"w{k}" for k in range(n_words)]]
+    for k in range(400):
+        copy = list(texts[0])
+        for at in rng.sample(range(n_words), rng.randint(1, 7)):
+            copy[at] = f"x{k}.{at}"
+        texts.append(copy[: n_words - rng.randint(0, 3)])
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    compared, checkpoint = [], type(docs).checkpoint
+
+    def counted(self, *args):
+        kept = checkpoint(self, *args)
+        if kept.columns == ["a", "b", "n", "m"]:
+            compared.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(type(docs), "checkpoint", counted)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in module.near_duplicates(docs).collect()}
+    assert found == expected([" ".join(t) for t in texts])
+    assert len(compared) == 2 and sum(compared) < 10 * len(texts), compared
+
+
 def test_empty_table(spark):
     assert module.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
