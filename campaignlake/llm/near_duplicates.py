@@ -181,7 +181,8 @@ def near_duplicates(
     entry = F.struct("id", "n", "place")
     # A set with few rarer shingles before the list's own is nearest to what copies have in common, so it leads first.
     central, by_chance = F.struct("place", "id"), [F.xxhash64(F.lit(k), "id") for k in range(1, LEADERS)]
-    leaders = index.groupBy("shingle", "block").agg(
+    lists = index.repartition("shingle")  # one shuffle for the leaders and the join with them
+    leaders = lists.groupBy("shingle", F.col("block").alias("block_b")).agg(
         F.array_distinct(F.array(*[F.min_by(entry, order) for order in (central, *by_chance)])).alias("leaders")
     )
 
@@ -199,10 +200,14 @@ def near_duplicates(
         """Whether a shingle at these places can be among the first ``WITNESSES`` that similar sets share."""
         return _enough(F.least(n - place, m - place_b) + (WITNESSES - 1), percent, n, m)
 
+    # Copies of one text may fall into two blocks, so the first leader of a long list leads the blocks beside it too.
+    blocks_between = F.abs(F.col("block") - F.col("block_b"))
+    near_by = (blocks_between == 0) | ((blocks_between == 1) & (F.size("leaders") > LEADERS // 2))
     suited = F.filter(
-        "leaders", lambda b: (b["id"] != F.col("id")) & may_follow(F.col("n"), F.col("place"), b["n"], b["place"])
+        F.when(blocks_between == 0, F.col("leaders")).otherwise(F.slice("leaders", 1, 1)),
+        lambda b: (b["id"] != F.col("id")) & may_follow(F.col("n"), F.col("place"), b["n"], b["place"]),
     )
-    led = index.join(leaders, ["shingle", "block"]).select(F.col("id").alias("a"), "n", "place", F.explode(suited).alias("leader"))
+    led = lists.join(leaders, "shingle").where(near_by).select(F.col("id").alias("a"), "n", "place", F.explode(suited).alias("leader"))
     led = led.select("a", "n", "place", F.col("leader.id").alias("b"), F.col("leader.n").alias("m"), F.col("leader.place").alias("place_b"))
     answers = compared(possible(led)).checkpoint()
     linked = _enough(F.col("shared"), percent, F.col("n"), F.col("m"))

@@ -67,9 +67,9 @@ def test_one_large_group_of_near_copies(spark):
     assert found == want and 5 < len({c for _, c in want.values()}) < 200
 
 
-@pytest.mark.parametrize("n_words", [150])
+@pytest.mark.parametrize("n_words", [150, 141])
 def test_comparisons_follow_the_size_of_a_group(spark, monkeypatch, n_words):
-    """Most copies are linked to the original and the others to nothing."""
+    """Most copies are linked to the original and the others to nothing; 141 words put them into two classes of size."""
     rng = random.Random(5)
     texts = [[f"w{k}" for k in range(n_words)]]
     for k in range(400):
